@@ -19,8 +19,10 @@ from plaintscope.sources import filesystem
 from plaintscope.sources.scratch import materialize
 from plaintscope.sources.tables import StoredTable
 
-# Every task returns a dense gradient in every iteration, so it should have enough texts to pay for that.
-_TEXTS_PER_TASK = 20_000
+# In every iteration, each task and each block within it fills a dense gradient as long as the
+# vocabulary, so both should hold enough texts to pay for that.
+_TEXTS_PER_TASK = 4_000
+_BLOCK_MEGABYTES = 16.0
 
 
 @dataclass(frozen=True)
@@ -32,9 +34,9 @@ class TrainingSet:
     labels: tuple[str, ...]
     vocabulary: Vocabulary
 
-    def penalty(self, c: float) -> float:
-        """MLlib's `regParam` for minimising `c` times the summed loss plus half the squared coefficients."""
-        return 1 / (c * self.size)
+    def fit_options(self, c: float) -> dict:
+        """MLlib's options for minimising `c` times the summed loss plus half the squared, unscaled coefficients."""
+        return {"regParam": 1 / (c * self.size), "standardization": False, "maxBlockSizeInMB": _BLOCK_MEGABYTES}
 
 
 def prepare_training(
@@ -63,9 +65,7 @@ class LogisticClassifier:
     @classmethod
     def fit(cls, training: TrainingSet, c: float = 1.0, max_iterations: int = 1_000) -> "LogisticClassifier":
         """Train on unweighted, unscaled examples; a smaller `c` penalises coefficients more."""
-        estimator = LogisticRegression(
-            family="multinomial", regParam=training.penalty(c), standardization=False, maxIter=max_iterations
-        )
+        estimator = LogisticRegression(family="multinomial", maxIter=max_iterations, **training.fit_options(c))
         return cls(training.vocabulary, training.labels, estimator.fit(training.examples))
 
     def predict(self, texts: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ class SupportVectorClassifier:
         """Train all machines side by side, with hinge loss."""
 
         def fit_one(label: int) -> LinearSVCModel:
-            estimator = LinearSVC(regParam=training.penalty(c), standardization=False, maxIter=max_iterations, tol=tolerance)
+            estimator = LinearSVC(maxIter=max_iterations, tol=tolerance, **training.fit_options(c))
             return estimator.fit(training.examples.withColumn("label", (F.col("label") == label).cast("double")))
 
         fits = [partial(fit_one, label) for label in range(len(training.labels))]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plaintscope.domain import CATEGORIES, CREDIT_REPORTING
 from plaintscope.operators import duplicates, metrics
 from plaintscope.operators.classify import LogisticClassifier, SupportVectorClassifier, TrainingSet, prepare_training
+from plaintscope.operators.prepare import drop_empty_text
 from plaintscope.operators.sampling import TEST, TRAIN, SplitSettings, in_balanced_sample, split_and_balance
 from plaintscope.plans.workspace import Workspace
 from plaintscope.session import run_together
@@ -36,6 +37,13 @@ def train_and_save(narratives: DataFrame, stop_words: Sequence[str], workspace:
     classifier.save(workspace.spark, workspace.model_folder)
 
 
+def score_narratives(narratives: DataFrame, workspace: Workspace) -> DataFrame:
+    """Label every non-empty narrative with the saved classifier, and say whether that `agrees` with its category."""
+    labelled = LogisticClassifier.load(workspace.spark, workspace.model_folder).predict(drop_empty_text(narratives))
+    agrees = (F.col("predicted") == F.col("category")).alias("agrees")
+    return labelled.select("record_no", "complaint_id", "category", "predicted", agrees)
+
+
 def train_and_evaluate(
     narratives: DataFrame,
     stop_words: Sequence[str],

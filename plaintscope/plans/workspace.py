@@ -34,11 +34,12 @@ class Workspace:
         self.spark = spark
         self.folder = folder
         self.subset = StoredTable(spark, self.path("subset"), schemas.SUBSET)
-        self.facts = StoredTable(spark, self.path("facts"), schemas.FACTS, partition_by=("year",))
+        self.facts = StoredTable(spark, self.path("facts"), schemas.FACTS)
         self.narratives = StoredTable(spark, self.path("narratives"), schemas.NARRATIVES)
         self.dashboard_facts = StoredTable(spark, self.path("dashboard_facts"), schemas.DASHBOARD_FACTS, ("year",))
         self.templated_cube = StoredTable(spark, self.path("templated_cube"), schemas.TEMPLATED_CUBE)
         self.templated_flag = StoredTable(spark, self.path("templated_flag"), schemas.TEMPLATED_FLAG)
+        self.predictions = StoredTable(spark, self.path("predictions"), schemas.PREDICTIONS)
         self.current_complaints = KeyedTable(spark, self.path("current"), schemas.CURRENT_COMPLAINTS, ("complaint_id",))
         self.current_status = KeyedTable(spark, self.path("current_status"), schemas.CURRENT_STATUS, ("complaint_id",))
         self.export_quarantine = StoredTable(spark, self.path("quarantine", "export"), schemas.EXPORT_QUARANTINE)

@@ -7,7 +7,6 @@ from plaintscope.operators import features
 from plaintscope.operators.classify import LogisticClassifier, SupportVectorClassifier
 from plaintscope.operators.duplicates import dedup_with_weight
 from plaintscope.operators.features import Vocabulary
-from plaintscope.operators.prepare import drop_empty_text
 from plaintscope.operators.sampling import TEST, TRAIN, in_balanced_sample
 from plaintscope.operators.updates import new_texts
 from plaintscope.plans import training
@@ -79,9 +78,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     data, workspace = Dataset(spark, data_dir), Workspace.temporary(spark)
     narratives = _stored_narratives(data, workspace)
     training.train_and_save(narratives, data.stop_words, workspace)
-    labelled = LogisticClassifier.load(spark, workspace.model_folder).predict(drop_empty_text(narratives))
-    agrees = (F.col("predicted") == F.col("category")).alias("agrees")
-    return labelled.select("record_no", "complaint_id", "category", "predicted", agrees)
+    return training.score_narratives(narratives, workspace)
 
 
 def train_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,7 @@ TEMPLATED_CUBE = "year bigint, category string, company string, is_templated boo
 TEMPLATED_FLAG = "record_no bigint, complaint_id bigint, templated_status string"
 
 VOCABULARY = "term string, term_index int, doc_count bigint, total_count bigint, idf double"
+PREDICTIONS = "record_no bigint, complaint_id bigint, category string, predicted string, agrees boolean"
 
 CURRENT_COMPLAINTS = f"complaint_id bigint, update_no bigint, action string, {_texts(EXPORT_COLUMNS[1:])}"
 CURRENT_STATUS = "complaint_id bigint, update_no bigint, text_key binary, status string, previous_status string"

@@ -9,6 +9,7 @@ from plaintscope import domain, schemas
 from plaintscope.domain import ProductRule, ResponseCode
 from plaintscope.operators import prepare
 from plaintscope.sources import filesystem
+from plaintscope.sources.tables import read_parquet
 
 # Lookup tables are configuration and become literals in query plans, so their size is capped.
 MAX_LOOKUP_ROWS = 5_000
@@ -96,7 +97,7 @@ class Dataset(Lookups):
     @cached_property
     def export_files(self) -> DataFrame:
         """An archive of unparsed CSV files, one per row."""
-        return self._table("export_files", schemas.EXPORT_FILES)
+        return self.on_all_cores(self._table("export_files", schemas.EXPORT_FILES), "export_files")
 
     @cached_property
     def holdout_log(self) -> DataFrame:
@@ -118,16 +119,16 @@ class Dataset(Lookups):
         """The narratives in original and cleaned wording."""
         return prepare.clean_narratives(self.on_all_cores(self.subset))
 
-    def on_all_cores(self, complaints: DataFrame) -> DataFrame:
-        """Spread rows of `complaints` over all cores if that table is too small to be scanned by all of them.
+    def on_all_cores(self, rows: DataFrame, table: str = "complaints") -> DataFrame:
+        """Spread rows of an input table over all cores, if it is too small to be scanned by all of them.
 
-        It pays before text is cleaned, which costs far more than reading. A large table is not shuffled.
+        That pays before work which costs far more than reading, such as cleaning text. A large
+        table is not shuffled. The rows' first column must be the table's row number.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        if filesystem.size_in_bytes(self.spark, self._path("complaints")) < cores * _BYTES_PER_BUSY_CORE:
-            return complaints.repartition(cores, "record_no")
-        return complaints
+        if filesystem.size_in_bytes(self.spark, self._path(table)) < cores * _BYTES_PER_BUSY_CORE:
+            return rows.repartition(cores, rows.columns[0])
+        return rows
 
     def _table(self, name: str, schema: str) -> DataFrame:
-        filesystem.require(self.spark, self._path(name), f"table {name}")
-        return self.spark.read.schema(schema).parquet(self._path(name))
+        return read_parquet(self.spark, self._path(name), schema)

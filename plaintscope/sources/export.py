@@ -51,10 +51,11 @@ class CsvExport:
         if numbered:
             blocks = running_total(blocks, F.col("rows"), ["file_no", "path", "block"], "rows_through", self._scratch)
             numbering = [(F.col("rows_through") - F.col("rows") + _index_in_block()).alias("record_no")]
+        markers = F.lit(list(MISSING_MARKERS))
 
         def value(column: str) -> Column:
-            field = F.get("fields", F.col("positions")[column])
-            return F.when(~field.isin(*MISSING_MARKERS), field).alias(column)
+            field = F.get("fields", f"positions.{column}")
+            return F.when(~F.array_contains(markers, field), field).alias(column)
 
         sound = self._parsed.join(blocks, ["path", "block"]).where(F.col("accepted") & ~_is_header() & ~_is_too_long())
         return sound.select(*numbering, "file_no", *map(value, columns))

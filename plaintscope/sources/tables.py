@@ -37,8 +37,13 @@ class StoredTable:
     def write(self, rows: DataFrame) -> None:
         """Replace the table by the declared columns of `rows`; a missing column is an error."""
         schema = StructType.fromDDL(self.schema)
+        rows = rows.select(schema.fieldNames()).to(schema)
+        if self.partition_by:
+            # Without this every task would leave a small file in every partition. A rebalance,
+            # unlike a repartition, still spreads a large partition over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
         (
-            rows.select(schema.fieldNames()).to(schema).write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .parquet(self.path, partitionBy=list(self.partition_by) or None, compression="snappy")
@@ -48,8 +53,8 @@ class StoredTable:
         """Scan the table. Missing and half-written tables raise `MissingInputError`."""
         if not self.exists():
             raise MissingInputError(f"no complete table at {self.path}; run the stage that writes it first")
-        schema = StructType.fromDDL(self.schema)
-        return self.spark.read.schema(schema).parquet(self.path).select(schema.fieldNames())
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        return rows.select(StructType.fromDDL(self.schema).fieldNames()) if self.partition_by else rows
 
 
 @dataclass(frozen=True)
@@ -81,6 +86,12 @@ class BatchedTable:
         return completed_numbers(self.spark, self.path, "batch")
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Scan a Parquet file or folder that someone else wrote."""
+    filesystem.require(spark, path, "input table")
+    return spark.read.schema(schema).parquet(path)
+
+
 def completed_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
     """The numbers of the subfolders `<name>=<number>` in which a write has completed."""
     markers = filesystem.glob(spark, filesystem.join(folder, f"{name}=*", SUCCESS_MARKER))
