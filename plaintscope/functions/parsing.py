@@ -46,7 +46,7 @@ def parse_timestamp(text: Column) -> Column:
     with_hyphens = F.regexp_replace(text, "(....)(..)(..)", "$1-$2-$3")
     return (
         F.when(~F.substring(text, 1, 4).between(_FIRST_YEAR, _LAST_YEAR), None)
-        .when(text.rlike(rf"\A{_DAY}(?:{_TIME}Z?)?\z"), text.try_cast("timestamp_ntz"))
+        .when(text.rlike(rf"\A{_DAY}(?:{_TIME}Z?)?\z"), F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz"))
         .when(text.rlike(rf"\A{_DAY}{_TIME}[+-]{_HOUR_MINUTE}\z"), wall_clock - offset)
         .when(text.rlike(r"\A[0-9]{8}\z"), with_hyphens.try_cast("timestamp_ntz"))
     )

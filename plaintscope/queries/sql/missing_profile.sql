@@ -1,4 +1,3 @@
-SELECT column_name, count(*) FILTER (is_missing) AS missing, 100 * missing / count(*) AS missing_pct
-FROM (SELECT COLUMNS(* EXCLUDE (record_no, has_narrative, narrative_length)) IS NULL FROM facts)
-UNPIVOT (is_missing FOR column_name IN (COLUMNS(*)))
-GROUP BY column_name
+SELECT column_name, record_no - filled AS missing, 100 * missing / nullif(record_no, 0) AS missing_pct
+FROM (SELECT count(COLUMNS(* EXCLUDE (has_narrative, narrative_length))) FROM facts)
+UNPIVOT (filled FOR column_name IN (COLUMNS(* EXCLUDE (record_no))))

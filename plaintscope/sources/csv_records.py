@@ -86,7 +86,8 @@ def to_records(scanned: DataFrame, csv: CsvFormat) -> DataFrame:
     *leading, last = _USUAL_FIELDS
     unusual = F.regexp_replace("unusual_record", r"\A[\r\n]+|\r\z", "")
     fields = F.when(F.col("unusual_record").isNull(), F.array(*leading, _without_carriage_return(F.col(last))))
-    return scanned.where(~unusual.eqNullSafe("")).select(
+    is_empty_line = F.col(leading[0]).eqNullSafe("\r") & unusual.eqNullSafe("")
+    return scanned.where(~is_empty_line).select(
         "path",
         F.lit(0).cast("bigint").alias("block"),
         F.monotonically_increasing_id().alias("place"),

@@ -70,9 +70,12 @@ class BatchedTable:
         return max(self._batches(), default=None)
 
     def append(self, rows: DataFrame, number: int) -> None:
-        """Add `rows` as batch `number`, unless that batch is already there."""
-        if not self._batch(number).exists():
+        """Add `rows` as batch `number`. Repeating the latest batch changes nothing; an earlier number is an error."""
+        latest = self.version()
+        if latest is None or number > latest:
             self._batch(number).write(rows)
+        elif number < latest:
+            raise ValueError(f"{self.path} is already at batch {latest}")
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
