@@ -46,12 +46,20 @@ def parse_timestamp(text: Column) -> Column:
     with_hyphens = F.regexp_replace(text, "(....)(..)(..)", "$1-$2-$3")
     return (
         F.when(~F.substring(text, 1, 4).between(_FIRST_YEAR, _LAST_YEAR), None)
-        .when(text.rlike(rf"\A{_DAY}(?:{_TIME}Z?)?\z"), F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz"))
+        .when(_looks_like_a_day(text), text.try_cast("date").cast("timestamp_ntz"))
+        .when(text.rlike(rf"\A{_DAY}(?:{_TIME}Z?)?\z"), F.substring_index(text, "Z", 1).try_cast("timestamp_ntz"))
         .when(text.rlike(rf"\A{_DAY}{_TIME}[+-]{_HOUR_MINUTE}\z"), wall_clock - offset)
         .when(text.rlike(r"\A[0-9]{8}\z"), with_hyphens.try_cast("timestamp_ntz"))
     )
 
 
+def _looks_like_a_day(text: Column) -> Column:
+    # Most dates are a plain day. These tests leave the cast no other shape to accept, and they
+    # cost a fraction of a regular expression.
+    has_hyphens = (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
+    return (F.octet_length(text) == 10) & has_hyphens & F.substring(text, 10, 1).between("0", "9")
+
+
 def written_year(text: Column) -> Column:
     """The year that a date text starts with, whether or not the rest of it makes a date."""
     prefix = F.substring(text, 1, 4)

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from plaintscope import schemas
 from plaintscope.functions import tfidf
 from plaintscope.functions.text import content_words, words_and_pairs
-from plaintscope.session import run_together
+from plaintscope.session import run_together, shuffle_partitions
 from plaintscope.sources import filesystem
 from plaintscope.sources.tables import StoredTable
 
+# Each partition hands a shortlist of `max_terms` to the task that picks the vocabulary, so their number is capped.
+_MAX_SHORTLISTS = 256
+
 
 @dataclass(frozen=True)
 class VocabularySettings:
@@ -95,12 +98,16 @@ def fit_vocabulary(
         "ahead", F.posexplode("both").alias("index", "term")
     )
     is_first, doc_count = F.col("index") < F.col("ahead"), F.col("doc_count")
-    kept = (
+    eligible = (
         mentions.groupBy("term")
         .agg(F.count_if(is_first).alias("doc_count"), F.count_if(~is_first).alias("total_count"))
         .where(doc_count >= settings.min_documents)
         .where(doc_count <= F.lit(settings.max_document_share).cast("decimal(10,9)") * corpus_size)
-        .orderBy(F.desc("total_count"), "term")
+    )
+    if shuffle_partitions(documents.sparkSession) > _MAX_SHORTLISTS:
+        eligible = eligible.repartition(_MAX_SHORTLISTS, "term")
+    kept = (
+        eligible.orderBy(F.desc("total_count"), "term")
         .limit(settings.max_terms)
         .withColumn("idf", F.log((1 + corpus_size) / (1 + doc_count)) + 1)
         .toArrow()

@@ -24,12 +24,17 @@ def select_categories(records: DataFrame, rules: Sequence[ProductRule] = PRODUCT
     return kept.withColumn("category", codes.product_category(product, rules))
 
 
-def typed_facts(subset: DataFrame) -> DataFrame:
-    """One typed fact per record, without the narrative. Bad values become null; no row is dropped."""
+def typed_facts(subset: DataFrame, filtered_by_date: bool = False) -> DataFrame:
+    """One typed fact per record, without the narrative. Bad values become null; no row is dropped.
+
+    Pass `filtered_by_date` if the facts will be filtered by period without being stored first.
+    The date is then parsed once per row instead of once more in every filter.
+    """
     received = F.col("date_received")
+    parsed = parse_timestamp(received)
     typed = subset.withColumns({
         "complaint_id": parse_id(F.col("complaint_id")),
-        "date_received": parse_timestamp(received),
+        "date_received": _evaluated_once(parsed) if filtered_by_date else parsed,
         "date_sent": parse_timestamp(F.col("date_sent")),
     })
     return typed.select(
@@ -76,5 +81,5 @@ def in_years(first: int | None = None, last: int | None = None) -> Column:
 
 def _evaluated_once(costly: Column) -> Column:
     # The optimiser copies a projected expression into every filter on it, but it cannot move a
-    # filter through a generator. A generator of one row keeps the cleaning to one pass per text.
+    # filter through a generator. A generator of one row keeps it to one evaluation.
     return F.explode(F.array(costly))

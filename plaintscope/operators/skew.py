@@ -16,7 +16,7 @@ from plaintscope.sources.scratch import Scratch
 MAX_HOT_KEYS = 1_000
 _MIN_SALTS = 64
 _PROBE_FRACTION = 0.01
-_MIN_PROBE_HITS = 10
+_MIN_ROWS_PER_SALT = 250
 
 Scopes = Mapping[str, Sequence[str]]
 
@@ -45,7 +45,7 @@ def _count_through_delegates(rows: DataFrame, scopes: Scopes, row_id: str) -> Da
     """
     slices = _slices(scopes)
     is_delegate = F.col(row_id) == F.min(row_id).over(slices)
-    sliced = rows.withColumn("_salt", _salt(rows, row_id)).withColumns({
+    sliced = rows.withColumn("_salt", _salt(row_id, _salts(rows))).withColumns({
         "_slice_size": F.count("*").over(slices),
         "_lane": F.when(is_delegate, -1).otherwise(F.col("_salt")),
     })
@@ -66,19 +66,21 @@ def _salts(rows: DataFrame) -> int:
     return max(_MIN_SALTS, shuffle_partitions(rows.sparkSession))
 
 
-def _salt(rows: DataFrame, row_id: str) -> Column:
+def _salt(row_id: str, salts: Column | int) -> Column:
     # A hash, unlike rand(), sends a row the same way when a lost task is run again.
-    return F.pmod(F.xxhash64(row_id), F.lit(_salts(rows))).cast("int")
+    return F.pmod(F.xxhash64(row_id), F.lit(salts)).cast("int")
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The commonest values of `key` among those that seem to have a thousand rows or more.
+def hot_keys(rows: DataFrame, key: str) -> dict:
+    """The commonest values of `key`, each with the number of tasks that its rows should be spread over.
 
     They are estimated from a sample. They only decide how work is spread, never what comes out.
     """
-    probe = rows.select(key).sample(_PROBE_FRACTION, seed=0).groupBy(key).agg(F.count(key).alias("hits"))
-    hottest = probe.where(F.col("hits") >= _MIN_PROBE_HITS).orderBy(F.desc("hits"), key)
-    return [row[key] for row in hottest.take(MAX_HOT_KEYS)]
+    probe = rows.select(key).sample(_PROBE_FRACTION, seed=0).groupBy(key)
+    sized = probe.agg(F.floor(F.count(key) / _PROBE_FRACTION / _MIN_ROWS_PER_SALT).alias("salts"))
+    hottest = sized.where(F.col("salts") > 1).orderBy(F.desc("salts"), key).take(MAX_HOT_KEYS)
+    most = _salts(rows)
+    return {value: min(salts, most) for value, salts in hottest}
 
 
 def salted_join(
@@ -90,10 +92,13 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    is_hot = F.col(key).isin(hot_keys(left, key))
-    salt = F.when(F.col(key).isNull() | is_hot, _salt(left, row_id)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _salts(left) - 1).otherwise(0)))
-    return left.withColumn("_salt", salt).join(right.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
+    salts = F.lit(1)
+    if hot := hot_keys(left, key):
+        by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        salts = F.when(F.col(key).isin(*hot), F.element_at(by_key, F.col(key))).otherwise(1)
+    left = left.withColumn("_salt", _salt(row_id, F.when(F.col(key).isNull(), _salts(left)).otherwise(salts)))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return left.join(right, [key, "_salt"], how).drop("_salt")
 
 
 def running_total(rows: DataFrame, value: Column, order: Sequence[Column | str], name: str, scratch: Scratch) -> DataFrame:

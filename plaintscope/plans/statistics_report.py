@@ -1,6 +1,6 @@
 """The statistics stage: what the outcome depends on, and how much of the growth is seasonal."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaintscope.domain import CREDIT_REPORTING
@@ -52,7 +52,13 @@ def write_statistics_reports(workspace: Workspace, lookups: Lookups) -> DataFram
             outcome_by_templated=cells(by_templated, "template_label", "outcome3"),
             outcome_grouping=effects.grouping_robustness(templated).select("coding", *TEST_COLUMNS, "strength"),
             sample_size_study=sample_study.select("sample_name", *TEST_COLUMNS),
-            decomposition=components,
-            seasonal_factors=seasonal.seasonal_factors(components, series_key),
+            decomposition=components.withColumns(
+                {"seasonal_pct": _percent_off("seasonal_factor"), "residual_pct": _percent_off("residual_factor")}
+            ),
+            seasonal_factors=seasonal.seasonal_factors(components, series_key).withColumn("pct", _percent_off("factor")),
             growth_and_swing=seasonal.trend_summary(components, series_key),
         )["summary"]
+
+
+def _percent_off(factor: str) -> Column:
+    return 100 * (F.col(factor) - 1)

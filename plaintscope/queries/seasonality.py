@@ -8,17 +8,17 @@ from plaintscope.sources.dataset import Dataset
 
 def monthly_log_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly volume and its logarithm: the series that are decomposed."""
-    return seasonal.monthly_series(Dataset(spark, data_dir).facts, ["category"])
+    return seasonal.monthly_series(Dataset(spark, data_dir).dated_facts, ["category"])
 
 
 def decompose_category_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly volume as trend times season times remainder."""
-    return _components(Dataset(spark, data_dir).facts, ["category"])
+    return _components(Dataset(spark, data_dir).dated_facts, ["category"])
 
 
 def decompose_company_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's monthly volume as trend times season times remainder."""
-    return _components(Dataset(spark, data_dir).facts, ["company"])
+    return _components(Dataset(spark, data_dir).dated_facts, ["company"])
 
 
 def seasonal_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def seasonal_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-run growth against seasonal swing, for the series of all categories and companies."""
     keys = ["series_kind", "series_name"]
-    facts = Dataset(spark, data_dir).facts.unpivot(["year", "year_month"], ["category", "company"], *keys)
+    facts = Dataset(spark, data_dir).dated_facts.unpivot(["year", "year_month"], ["category", "company"], *keys)
     return seasonal.trend_summary(_components(facts, keys), keys)
 
 

@@ -9,12 +9,12 @@ from plaintscope.sources.dataset import Dataset
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct companies and texts per category and year, with totals."""
     data = Dataset(spark, data_dir)
-    return sketches.approx_distinct_counts(data.facts, data.narratives)
+    return sketches.approx_distinct_counts(data.dated_facts, data.narratives)
 
 
 def approx_length_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of narrative length per category and year."""
-    return sketches.approx_length_quartiles(Dataset(spark, data_dir).facts)
+    return sketches.approx_length_quartiles(Dataset(spark, data_dir).dated_facts)
 
 
 def approx_heavy_templates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,27 +22,27 @@ def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints per year, with a column per category."""
-    return trends.volume_by_category(Dataset(spark, data_dir).facts, "year")
+    return trends.volume_by_category(Dataset(spark, data_dir).dated_facts, "year")
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints per category and month, with each month's share of its year."""
-    return trends.monthly_volume(Dataset(spark, data_dir).facts)
+    return trends.monthly_volume(Dataset(spark, data_dir).dated_facts)
 
 
 def monthly_volume_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints per month, with a column per category, as a line chart takes them."""
-    return trends.volume_by_category(Dataset(spark, data_dir).facts, "year_month")
+    return trends.volume_by_category(Dataset(spark, data_dir).dated_facts, "year_month")
 
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean share of a year's complaints that falls in each calendar month, per category."""
-    return trends.seasonal_profile(Dataset(spark, data_dir).facts)
+    return trends.seasonal_profile(Dataset(spark, data_dir).dated_facts)
 
 
 def year_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit reporting volume as a grid of years by months, for a heat map."""
-    return trends.year_month_matrix(Dataset(spark, data_dir).facts)
+    return trends.year_month_matrix(Dataset(spark, data_dir).dated_facts)
 
 
 def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:

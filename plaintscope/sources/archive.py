@@ -1,15 +1,48 @@
 """CSV deliveries that were archived as rows of a table."""
 
+import uuid
+from collections.abc import Iterator
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plaintscope.sources import filesystem
+
 
 def unpack(archive: DataFrame, folder: str, *subfolders: str) -> None:
-    """Write each row's `csv_text` as a file below `folder/file_no=<number>`, within any `subfolders` columns.
+    """Have the executors write each row's `csv_text` as a file named after its `file_no`.
 
-    Spark's own writer does it, so a task that is lost or run twice leaves no partial file. It ends
-    every file with a line feed, which changes neither the file's lines nor its records.
+    The files go below `folder`, into a subfolder `<column>=<value>` for each of the `subfolders`
+    columns. A task that is lost or run twice leaves no partial or second file.
     """
-    text = F.col("csv_text")
-    content = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
-    archive.select(*subfolders, "file_no", content).write.partitionBy(*subfolders, "file_no").text(folder, lineSep="\n")
+    files = archive.select(*subfolders, "file_no", "csv_text")
+    if mounted := filesystem.mounted_path(archive.sparkSession, folder):
+        _write_directly(files, Path(mounted), subfolders)
+    else:
+        _write_through_hadoop(files, folder, subfolders)
+
+
+def _write_through_hadoop(files: DataFrame, folder: str, subfolders: tuple[str, ...]) -> None:
+    # The text writer ends every file with a line feed, which changes neither its lines nor its records.
+    content = F.regexp_replace("csv_text", r"\n\z", "")
+    files.withColumn("csv_text", content).write.partitionBy(*subfolders, "file_no").text(folder, lineSep="\n")
+
+
+def _write_directly(files: DataFrame, folder: Path, subfolders: tuple[str, ...]) -> None:
+    """On a mounted share Hadoop may start several processes per file to set permissions, so it is bypassed."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                parent = folder.joinpath(*[f"{column}={row[column]}" for column in subfolders])
+                parent.mkdir(exist_ok=True, parents=True)
+                # Readers skip hidden files. They also skip empty ones, so those get an empty line.
+                draft = parent / f".{uuid.uuid4().hex}"
+                draft.write_bytes(row["csv_text"].encode() or b"\n")
+                draft.rename(parent / f"file_no={row['file_no']}.csv")
+            yield batch.select(["file_no"])
+
+    folder.mkdir(parents=True)
+    files.mapInArrow(write, "file_no bigint").write.format("noop").mode("append").save()

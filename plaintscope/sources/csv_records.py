@@ -16,6 +16,9 @@ from plaintscope.session import temporary_settings
 from plaintscope.sources import filesystem
 from plaintscope.sources.scratch import Scratch
 
+# The parser allocates its buffers anew for every file, and its default of a million dwarfs small files.
+READ_BUFFER_CHARACTERS = 64 * 1024
+
 _USUAL_FIELDS = [f"field_{index}" for index in range(len(EXPORT_COLUMNS))]
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 
@@ -47,7 +50,7 @@ def read_records(spark: SparkSession, folder: str, csv: CsvFormat, scratch: Scra
 
 def scan_csv(reader: DataFrameReader | DataStreamReader, folder: str, csv: CsvFormat) -> DataFrame:
     """A batch or streaming CSV scan by position. Headers stay in as records, as each file has its own."""
-    return reader.csv(
+    return reader.option("inputBufferSize", READ_BUFFER_CHARACTERS).csv(
         folder,
         schema=", ".join(f"{name} string" for name in [*_USUAL_FIELDS, "unusual_record"]),
         columnNameOfCorruptRecord="unusual_record",

@@ -114,6 +114,11 @@ class Dataset(Lookups):
         """The typed facts."""
         return prepare.typed_facts(self.subset)
 
+    @cached_property
+    def dated_facts(self) -> DataFrame:
+        """The same rows as `facts`, planned for views that filter by year or month."""
+        return prepare.typed_facts(self.subset, filtered_by_date=True)
+
     @cached_property
     def narratives(self) -> DataFrame:
         """The narratives in original and cleaned wording."""

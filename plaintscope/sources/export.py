@@ -51,14 +51,13 @@ class CsvExport:
         if numbered:
             blocks = running_total(blocks, F.col("rows"), ["file_no", "path", "block"], "rows_through", self._scratch)
             numbering = [(F.col("rows_through") - F.col("rows") + _index_in_block()).alias("record_no")]
-        markers = F.lit(list(MISSING_MARKERS))
-
-        def value(column: str) -> Column:
-            field = F.get("fields", f"positions.{column}")
-            return F.when(~F.array_contains(markers, field), field).alias(column)
-
-        sound = self._parsed.join(blocks, ["path", "block"]).where(F.col("accepted") & ~_is_header() & ~_is_too_long())
-        return sound.select(*numbering, "file_no", *map(value, columns))
+        values = F.transform("fields", lambda field: F.when(~field.isin(*MISSING_MARKERS), field))
+        return (
+            self._parsed.join(blocks, ["path", "block"])
+            .where(F.col("accepted") & ~_is_header() & ~_is_too_long())
+            .withColumn("values", values)
+            .select(*numbering, "file_no", *[F.get("values", f"positions.{name}").alias(name) for name in columns])
+        )
 
     def quarantine(self) -> DataFrame:
         """Everything that `records` leaves out, with the `reason`. `record_in_file` is 0 for a header."""
@@ -101,11 +100,23 @@ def line_reconciliation(spark: SparkSession, folder: str, export: CsvExport) ->
     return counts.select("path", "file_no", "data_lines", "records", (F.col("data_lines") - F.col("records")).alias("extra_lines"))
 
 
+def standardize_columns(records: DataFrame) -> DataFrame:
+    """Bind an export that was loaded some other way, under its published headers, to the sixteen text columns."""
+    present = {_header_key(name): name for name in reversed(records.columns)}
+    expected = _expected_keys()
+    if expected["product"] not in present:
+        raise ValueError(f"there is no Product column among {records.columns}")
+    return records.select([
+        (F.col(present[key]) if key in present else F.lit(None)).cast("string").alias(column)
+        for column, key in expected.items()
+    ])
+
+
 def file_number(path: Column) -> Column:
-    """A file's number: from a `file_no=` folder around it, else the last digits of its name, else null."""
-    from_folder = F.regexp_extract(path, "/file_no=(-?[0-9]+)/[^/]*$", 1)
-    from_name = F.regexp_extract(path, "([0-9]+)[^0-9/]*$", 1)
-    return F.when(from_folder != "", from_folder).when(from_name != "", from_name).try_cast("bigint")
+    """A file's number: from `file_no=` in its name or folder, else the last digits of its name, else null."""
+    labelled = F.regexp_extract(path, "/file_no=(-?[0-9]++)/?[^/]*$", 1)
+    last_digits = F.regexp_extract(path, "([0-9]+)[^0-9/]*$", 1)
+    return F.when(labelled != "", labelled).when(last_digits != "", last_digits).try_cast("bigint")
 
 
 def _describe_blocks(parsed: DataFrame) -> DataFrame:
@@ -123,14 +134,18 @@ def _describe_blocks(parsed: DataFrame) -> DataFrame:
             "rows_before": F.sum("rows").over(in_order) - F.col("rows"),
             "records": F.sum("rows").over(Window.partitionBy("path")) - 1,
         })
-        .withColumn("positions", F.struct(*positions))
+        .withColumns({"header_fields": F.size("header"), "positions": F.struct(*positions)})
         .withColumn("accepted", F.col("positions.product") >= 0)
         .drop("first_record")
     )
 
 
 def _expected_keys() -> dict[str, str]:
-    return {column: re.sub(_IGNORED_IN_HEADERS, "", header).lower() for column, header in EXPORT_HEADERS.items()}
+    return {column: _header_key(header) for column, header in EXPORT_HEADERS.items()}
+
+
+def _header_key(name: str) -> str:
+    return re.sub(_IGNORED_IN_HEADERS, "", name).lower()
 
 
 def _header_keys(header: Column) -> Column:
@@ -150,4 +165,4 @@ def _is_header() -> Column:
 
 
 def _is_too_long() -> Column:
-    return F.size("fields") > F.size("header")
+    return F.size("fields") > F.col("header_fields")

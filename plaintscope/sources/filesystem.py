@@ -18,6 +18,13 @@ def resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for `path`, or None if it lies on HDFS or in an object store."""
+    fs, location = resolve(spark, path)
+    uri = fs.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     fs, location = resolve(spark, path)

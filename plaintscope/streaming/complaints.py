@@ -21,7 +21,8 @@ def monthly_volume(complaints: DataFrame, folder: str, rules: Sequence[ProductRu
     """Keep the complaints, narratives and timely answers of each category and month current."""
     spark, key = complaints.sparkSession, ("category", "year_month")
     table = KeyedTable(spark, filesystem.join(folder, "monthly_volume"), _MONTHLY_VOLUME, key)
-    counts = typed_facts(select_categories(complaints, rules)).where(in_years()).groupBy(*key).agg(
+    facts = typed_facts(select_categories(complaints, rules), filtered_by_date=True)
+    counts = facts.where(in_years()).groupBy(*key).agg(
         F.count("*").alias("complaints"),
         F.count_if("has_narrative").alias("with_narrative"),
         F.count_if(F.col("timely") == "Yes").alias("timely_yes"),
@@ -56,28 +57,33 @@ def _filing_counters(narratives: DataFrame) -> DataFrame:
     is stamped with the start time of its batch, which Spark keeps in the checkpoint.
     """
     cell = F.struct("category", year_of(F.col("date_received")).alias("year"))
-    filings = narratives.select(
-        cell.alias("cell"),
-        F.unix_millis(F.current_timestamp()).cast("decimal(19,0)").alias("stamp"),
-        F.explode(F.array("text_key", F.lit(None))).alias("text_key"),
-    )
-    return filings.groupBy("text_key", F.when(F.col("text_key").isNull(), F.col("cell")).alias("counted_cell")).agg(
-        F.count("*").alias("filings"),
-        F.min(F.struct("stamp", "cell")).alias("first"),
-        F.max("stamp").alias("last_stamp"),
-        F.sum("stamp").alias("stamp_sum"),
+    stamp = F.unix_millis(F.current_timestamp()).cast("decimal(19,0)")
+    filing = F.struct("stamp", "cell")
+    return (
+        narratives.select(cell.alias("cell"), stamp.alias("stamp"), "text_key")
+        .withColumn("text_key", F.explode(F.array("text_key", F.lit(None))))
+        .groupBy("text_key", F.when(F.col("text_key").isNull(), F.col("cell")).alias("counted_cell"))
+        .agg(
+            F.count("*").alias("filings"),
+            F.min(filing).alias("lowest"),
+            F.max(filing).alias("highest"),
+            F.sum("stamp").alias("stamp_sum"),
+        )
+        .withColumn("now", stamp)
     )
 
 
 def _advance_shares(shares: DataFrame, touched: DataFrame) -> DataFrame:
     """The shares after a batch, from those before it and the counters that it touched."""
-    filings, first_stamp, last_stamp = F.col("filings"), F.col("first.stamp"), F.col("last_stamp")
-    # The text was a single until now if its first filing is older than this batch and all others
-    # came with it. No stamp exceeds the last, so their sum shows whether they all equal it.
-    was_single = (first_stamp < last_stamp) & (F.col("stamp_sum") - first_stamp == (filings - 1) * last_stamp)
+    filings, lowest, highest, now = F.col("filings"), F.col("lowest"), F.col("highest"), F.col("now")
+    # A text was a single until this batch if just one of its filings has another stamp. That one
+    # then lies at one extreme and `now` at the other, even if the clock was set back, and the sum
+    # shows whether all filings in between equal `now`.
+    other = F.when(highest["stamp"] == now, lowest).when(lowest["stamp"] == now, highest)
+    was_single = (other["stamp"] != now) & (F.col("stamp_sum") - other["stamp"] == (filings - 1) * now)
     is_text = F.col("text_key").isNotNull()
-    changes = touched.select(
-        "first.cell.*",
+    changes = touched.withColumn("cell", F.coalesce("counted_cell", other["cell"])).select(
+        "cell.*",
         F.when(~is_text, filings).alias("narratives"),
         F.when(is_text & (filings == 1), 1).when(is_text & was_single, -1).alias("singles"),
     )

@@ -17,7 +17,8 @@ def replay_table(
 ) -> DataFrame:
     """Deal all rows out into deliveries, stream them through `make_job(stream, folder)`, and return its result."""
     spark, scratch = rows.sparkSession, Scratch(rows.sparkSession, "replay")
-    _dealt(rows, deliveries).write.partitionBy("delivery").parquet(scratch.path("waiting"))
+    dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+    dealt.write.partitionBy("delivery").parquet(scratch.path("waiting"))
     return _deliver(spark, scratch, lambda landing, folder: make_job(parquet_stream(spark, landing, schema), folder))
 
 
@@ -26,14 +27,11 @@ def replay_archive(
 ) -> DataFrame:
     """As `replay_table` for archived CSV files, with `make_job(csv_folder, folder)`."""
     spark, scratch = export_files.sparkSession, Scratch(export_files.sparkSession, "replay")
-    archive.unpack(_dealt(export_files, deliveries), scratch.path("waiting"), "delivery")
+    dealt = export_files.withColumn("delivery", F.pmod("file_no", F.lit(deliveries)))
+    archive.unpack(dealt, scratch.path("waiting"), "delivery")
     return _deliver(spark, scratch, make_job)
 
 
-def _dealt(rows: DataFrame, deliveries: int) -> DataFrame:
-    return rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-
-
 def _deliver(spark: SparkSession, scratch: Scratch, make_job: Callable[[str, str], StreamJob]) -> DataFrame:
     """Move the deliveries into the landing folder one by one. The job resumes from its checkpoint for each."""
     landing = scratch.path("landing")

@@ -6,12 +6,16 @@ import io
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from plaintscope.domain import EXPORT_HEADERS, MISSING_MARKERS
 from plaintscope.session import temporary_settings
+from plaintscope.sources import archive, csv_records, filesystem
 from plaintscope.sources.csv_records import CsvFormat, read_records
-from plaintscope.sources.export import NO_PRODUCT_COLUMN, TOO_MANY_FIELDS, CsvExport, line_reconciliation
+from plaintscope.sources.export import (
+    NO_PRODUCT_COLUMN, TOO_MANY_FIELDS, CsvExport, line_reconciliation, standardize_columns,
+)
 from plaintscope.sources.filesystem import MissingInputError
 from plaintscope.sources.scratch import Scratch
 from tests import awkward
@@ -69,6 +73,15 @@ def test_fields_of_quotes_and_line_breaks(spark, tmp_path, split_above, width):
     assert [row[1:] for row in rows(export.records(numbered=True))] == records_by_python(texts)
 
 
+@pytest.mark.parametrize("characters", [13, 128])
+def test_records_across_the_ends_of_the_read_buffer(spark, tmp_path, monkeypatch, characters):
+    monkeypatch.setattr(csv_records, "READ_BUFFER_CHARACTERS", characters)
+    draw = random.Random(characters)
+    texts = {number: awkward.csv_text(draw, 40) for number in range(150)}
+    export = CsvExport.read(spark, write_files(tmp_path, texts))
+    assert [row[1:] for row in rows(export.records(numbered=True))] == records_by_python(texts)
+
+
 def test_records_longer_than_the_read_buffer(spark, tmp_path):
     narratives = [f"{number} " + 'long "line",\n' * 120_000 for number in range(3)]
     out = io.StringIO()
@@ -114,6 +127,25 @@ def test_quarantine_and_lines(spark, tmp_path, split_above):
     assert rows(line_reconciliation(spark, folder, export).drop("path")) == [(1, 5, 3, 2), (2, 1, 1, 0), (3, 0, 0, 0)]
 
 
+@pytest.mark.parametrize("mounted", [True, False], ids=["mounted share", "remote storage"])
+def test_an_archive_unpacks_to_the_same_records(spark, tmp_path, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(filesystem, "mounted_path", lambda *_: None)
+    texts, folder = awkward.csv_texts() | {-5: "Product\nA", 2**50: "Product\nB\n\n"}, str(tmp_path / "csv")
+    archive.unpack(spark.createDataFrame(pa.table({"file_no": list(texts), "csv_text": list(texts.values())})), folder)
+    export = CsvExport.read(spark, folder)
+    assert [row[1:] for row in rows(export.records(numbered=True))] == records_by_python(texts)
+    data_lines = {number: text.removesuffix("\n").count("\n") for number, text in texts.items()}
+    assert dict(rows(line_reconciliation(spark, folder, export), "file_no", "data_lines")) == data_lines
+
+
+def test_standardize_columns(spark):
+    loaded = spark.createDataFrame(pa.table({"PRODUCT": ["Mortgage"], "complaint-id": [7], "Other": ["x"]}))
+    assert rows(standardize_columns(loaded)) == [("7", None, None, "Mortgage", *[None] * 12)]
+    with pytest.raises(ValueError, match="no Product column"):
+        standardize_columns(loaded.drop("PRODUCT"))
+
+
 def test_bad_arguments(spark, tmp_path):
     with pytest.raises(MissingInputError, match="CSV export not found"):
         CsvExport.read(spark, str(tmp_path / "nowhere"))

@@ -71,6 +71,22 @@ def test_timestamps(spark):
     assert apply(spark, parse_timestamp, expected) == expected
 
 
+def test_no_damaged_day_slips_through(spark):
+    def day(value: str) -> datetime | None:
+        try:
+            is_plain = re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", value) and "1678" <= value[:4] <= "2261"
+            return datetime.strptime(value, "%Y-%m-%d") if is_plain else None
+        except ValueError:
+            return None
+
+    values = set()
+    for places in itertools.combinations(range(10), 3):
+        for characters in itertools.product("03 T-+:\t", repeat=3):
+            damage = dict(zip(places, characters))
+            values.add("".join(damage.get(place, each) for place, each in enumerate("2024-11-15")))
+    assert apply(spark, parse_timestamp, values) == {value: day(value) for value in values}
+
+
 def test_month_follows_utc(spark):
     expected = {"2024-12-31T23:30:00-05:00": "2025-01", "2024-03-01": "2024-03", "unknown": None}
     assert apply(spark, lambda value: year_month_of(parse_timestamp(value)), expected) == expected
