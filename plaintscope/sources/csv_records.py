@@ -1,6 +1,6 @@
 """The records of a folder of CSV files, as arrays of fields that are not yet bound to columns.
 
-Both readers give `path`, `block`, `place` and `fields`. Within a file, (`block`, `place`) is the
+A record has `path`, `block`, `place` and `fields`. Within a file, (`block`, `place`) is the
 order of the records, the header first.
 """
 
@@ -19,6 +19,9 @@ from plaintscope.sources.scratch import Scratch
 # The parser allocates its buffers anew for every file, and its default of a million dwarfs small files.
 READ_BUFFER_CHARACTERS = 64 * 1024
 
+# Pieces are hashed to tasks. With spare tasks, few of them have to write more than one.
+_TASKS_PER_PIECE = 4
+
 _USUAL_FIELDS = [f"field_{index}" for index in range(len(EXPORT_COLUMNS))]
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 
@@ -32,8 +35,8 @@ class CsvFormat:
     split_above_bytes: int = 256 * 1024 * 1024
 
     def __post_init__(self):
-        if len(self.delimiter) != 1 or self.delimiter in '"\r\n':
-            raise ValueError(f"the delimiter must be one character other than a quote or line end: {self.delimiter!r}")
+        if len(self.delimiter.encode()) != 1 or self.delimiter in '"\r\n':
+            raise ValueError(f"the delimiter must be one ASCII character, no quote or line end: {self.delimiter!r}")
         if self.encoding.upper() not in ("UTF-8", "ISO-8859-1", "US-ASCII"):
             raise ValueError(f"the encoding must be UTF-8, ISO-8859-1 or US-ASCII, not {self.encoding!r}")
 
@@ -41,11 +44,10 @@ class CsvFormat:
 def read_records(spark: SparkSession, folder: str, csv: CsvFormat, scratch: Scratch) -> DataFrame:
     """All records of all files below a folder."""
     is_large = F.col("_metadata.file_size") > csv.split_above_bytes
-    with _brief_listing(spark):
-        records = to_records(with_path(scan_csv(spark.read, folder, csv).where(~is_large)), csv)
+    records = _read_whole(spark, folder, csv, ~is_large)
     if filesystem.size_in_bytes(spark, folder) <= csv.split_above_bytes:
         return records
-    return records.unionByName(_records_from_lines(scan_lines(spark, folder).where(is_large), csv, scratch))
+    return records.unionByName(_read_in_pieces(scan_lines(spark, folder).where(is_large), csv, scratch))
 
 
 def scan_csv(reader: DataFrameReader | DataStreamReader, folder: str, csv: CsvFormat) -> DataFrame:
@@ -98,47 +100,59 @@ def to_records(scanned: DataFrame, csv: CsvFormat) -> DataFrame:
     )
 
 
-def _records_from_lines(scan: DataFrame, csv: CsvFormat, scratch: Scratch) -> DataFrame:
-    """The records of files that are too large for one task.
+def _read_whole(spark: SparkSession, folder: str, csv: CsvFormat, wanted: Column | None = None) -> DataFrame:
+    with _brief_listing(spark):
+        scanned = scan_csv(spark.read, folder, csv)
+    return to_records(with_path(scanned if wanted is None else scanned.where(wanted)), csv)
+
+
+def _read_in_pieces(lines: DataFrame, csv: CsvFormat, scratch: Scratch) -> DataFrame:
+    """The records of files that are too large for one task, after cutting them between records.
 
     Spark cannot split a CSV file with multi-line fields, because a task that starts in the middle
-    cannot know whether it is inside quotes. It can split the file into lines, though. A line feed
+    cannot know whether it is inside quotes. It can split the file's lines, though, and a line feed
     is inside quotes exactly if an odd number of the lines so far open or close a quoted field.
     """
-    line = F.col("value") if csv.encoding.upper() == "UTF-8" else F.decode(F.col("value").cast("binary"), csv.encoding)
     # Stored once, so that both passes see the same blocks even if the cluster changes in between.
-    lines = scratch.materialize(with_path(scan).select(
+    lines = scratch.materialize(with_path(lines).select(
         "path",
-        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
-        line.alias("line"),
-        _crosses_quotes(line, csv).alias("crosses"),
+        _crosses_quotes(F.col("value"), csv).alias("crosses"),
+        "value",
     ))
-    crosses, before = F.col("crosses"), (Window.unboundedPreceding, -1)
-
-    # A split that starts inside quotes passes its first lines to the split where their record began.
-    # Which lines those are depends on how it starts, so the first crossing is noted for that case.
-    earlier_splits = Window.partitionBy("path").orderBy("split").rowsBetween(*before)
-    splits = lines.groupBy("path", "split").agg(
-        F.count_if(crosses).alias("crossings"), F.min(F.when(crosses, F.col("line_no"))).alias("first_crossing")
+    blocks = scratch.materialize(_quoting_at_blocks(lines))
+
+    # Every block becomes a piece, but for its first lines if they finish a record of an earlier block.
+    finishes_record = F.col("starts_inside") & (F.col("line_no") <= F.coalesce("first_crossing", "line_no"))
+    folder = scratch.path("pieces")
+    (
+        lines.join(blocks, ["path", "block"])
+        .withColumn("piece", F.when(finishes_record, F.col("opened_in")).otherwise(F.col("piece")))
+        .repartition(_TASKS_PER_PIECE * blocks.count() + 1, "piece")
+        .sortWithinPartitions("piece", "block", "line_no")
+        .select("piece", "value")
+        .write.partitionBy("piece")
+        .options(maxRecordsPerFile=0, lineSep="\n")
+        .text(folder)
     )
-    splits = scratch.materialize(splits.withColumns({
-        "starts_inside": F.sum("crossings").over(earlier_splits) % 2 == 1,
-        "opened_in": F.max(F.when(F.col("crossings") > 0, F.col("split"))).over(earlier_splits),
-    }))
-    continues = F.col("starts_inside") & (F.col("line_no") <= F.coalesce("first_crossing", "line_no"))
-    placed = lines.join(splits, ["path", "split"]).withColumn("block", F.when(continues, F.col("opened_in")).otherwise(F.col("split")))
-
-    in_order = Window.partitionBy("path", "block").orderBy("split", "line_no")
-    starts_record = F.count_if(crosses).over(in_order.rowsBetween(*before)) % 2 == 0
-    text = F.array_join(F.array_sort(F.collect_list(F.struct("split", "line_no", "line")))["line"], "\n")
-    return (
-        placed.withColumn("starts_record", starts_record)
-        .where(~(F.col("starts_record") & F.col("line").isin("", "\r")))
-        .withColumn("place", F.count_if("starts_record").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("path", "block", "place")
-        .agg(_split_fields(_without_carriage_return(text), csv).alias("fields"))
+    records = _read_whole(scratch.spark, folder, csv)
+    piece = F.regexp_extract("path", "/piece=([0-9]+)/[^/]*$", 1).cast("bigint").alias("piece")
+    return records.select(piece, "place", "fields").join(blocks, "piece").select(records.columns)
+
+
+def _quoting_at_blocks(lines: DataFrame) -> DataFrame:
+    """Per block of lines: its `piece` number, whether it `starts_inside` quotes, and in which piece they opened."""
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("path", "block").agg(
+        F.min("line_no").alias("piece"),
+        F.count_if("crosses").alias("crossings"),
+        F.min(F.when(F.col("crosses"), F.col("line_no"))).alias("first_crossing"),
     )
+    return blocks.withColumns({
+        "starts_inside": F.sum("crossings").over(earlier) % 2 == 1,
+        "opened_in": F.last(F.when(F.col("crossings") > 0, F.col("piece")), ignorenulls=True).over(earlier),
+    })
 
 
 def _crosses_quotes(line: Column, csv: CsvFormat) -> Column:
@@ -147,7 +161,8 @@ def _crosses_quotes(line: Column, csv: CsvFormat) -> Column:
     field = f'(?:"{_INSIDE_QUOTES}"|[^"{delimiter}]*+)'
     opens = f'(?:{field}{delimiter})*+"{_INSIDE_QUOTES}'
     closes = rf'{_INSIDE_QUOTES}"(?:{delimiter}{field})*+\r?'
-    return line.contains('"') & line.rlike(rf"\A(?:{opens}|{closes})\z")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return (quotes % 2 == 1) & line.rlike(rf"\A(?:{opens}|{closes})\z")
 
 
 def _split_fields(record: Column, csv: CsvFormat) -> Column:
