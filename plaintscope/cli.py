@@ -72,7 +72,8 @@ def _dashboard_tables(options: Options, workspace: Workspace, lookups: Lookups)
 
 def _rebuild(options: Options, workspace: Workspace, lookups: Lookups) -> DataFrame:
     """Build every table from a CSV export, skipping the stages that are up to date."""
-    return rebuild.rebuild(options.csv, workspace, lookups.product_rules, _csv_format(options)).orderBy("year", "category")
+    overview = rebuild.rebuild(options.csv, workspace, lookups.product_rules, _csv_format(options))
+    return overview.orderBy("year", "category")
 
 
 def _trends(options: Options, workspace: Workspace, lookups: Lookups) -> DataFrame:
@@ -87,7 +88,8 @@ def _statistics(options: Options, workspace: Workspace, lookups: Lookups) -> Dat
 
 def _train(options: Options, workspace: Workspace, lookups: Lookups) -> DataFrame:
     """Train, save and evaluate the category classifiers."""
-    scores = training.train_and_evaluate(workspace.narratives.read(), lookups.stop_words, workspace, labels=lookups.categories)
+    narratives = workspace.narratives.read()
+    scores = training.train_and_evaluate(narratives, lookups.stop_words, workspace, labels=lookups.categories)
     return scores.orderBy("test_view", "model_name")
 
 
@@ -106,7 +108,9 @@ def _view(options: Options, workspace: Workspace, lookups: Lookups) -> DataFrame
         "overview": lambda: dashboard.overview(facts, chosen),
         "volumes": lambda: dashboard.volume_views(facts, chosen, options.top).orderBy("view_name", "category", "item"),
         "companies": lambda: dashboard.top_companies(facts, chosen, lookups.bureaus, options.top).orderBy("position"),
-        "templated": lambda: dashboard.templated_share(workspace.templated_cube.read(), chosen, options.include_incomplete),
+        "templated": lambda: dashboard.templated_share(
+            workspace.templated_cube.read(), chosen, options.include_incomplete
+        ).orderBy("category", "year"),
         "outcomes": lambda: dashboard.outcome_shares(facts, chosen, lookups.response_codes),
         "timely": lambda: dashboard.timely_rate(facts, chosen),
     }
@@ -171,8 +175,11 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, run in {"inspect": _inspect, "coverage": _coverage, "subset": _subset, "rebuild": _rebuild}.items():
         command(name, run, reads_csv=True).add_argument("csv", help="a CSV file or a folder of them")
-    for name, run in {"prepare": _prepare, "trends": _trends, "statistics": _statistics, "train": _train, "score": _score}.items():
-        command(name, run)
+    command("prepare", _prepare)
+    command("trends", _trends)
+    command("statistics", _statistics)
+    command("train", _train)
+    command("score", _score)
     command("dashboard-tables", _dashboard_tables).add_argument("--source", help="another workspace to read from")
     command("start-current", _start_current).add_argument("complaints", help="Parquet table of raw complaints")
     command("merge", _merge).add_argument("updates", help="Parquet table of updates")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from plaintscope.operators.features import Vocabulary, VocabularySettings, fit_vocabulary
 from plaintscope.operators.ranking import top_per_group
+from plaintscope.operators.shaping import constant_rows
 from plaintscope.session import run_together
 from plaintscope.sources import filesystem
 from plaintscope.sources.scratch import materialize
@@ -90,7 +91,7 @@ class LogisticClassifier:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store vocabulary, labels and model in a folder, replacing earlier ones."""
-        labels = spark.range(1, numPartitions=1).select(F.posexplode(F.lit(list(self.labels))).alias("label", "category"))
+        labels = constant_rows(spark, [{"label": index, "category": name} for index, name in enumerate(self.labels)])
         run_together(
             spark,
             lambda: self.vocabulary.save(spark, filesystem.join(folder, "vocabulary")),
@@ -140,9 +141,9 @@ class SupportVectorClassifier:
 
         MLlib's one-vs-rest model would pass every row through Python once per category to find it.
         """
-        scored, margins = self.vocabulary.vectorize(texts), []
-        for label, model in enumerate(self.models):
-            scored = model.transform(scored, {model.rawPredictionCol: f"raw_{label}", model.predictionCol: ""})
-            margins.append(vector_to_array(F.col(f"raw_{label}"))[1])
-        candidates = [F.struct(margin.alias("margin"), F.lit(name).alias("name")) for margin, name in zip(margins, self.labels)]
+        scored, candidates = self.vocabulary.vectorize(texts), []
+        for index, (name, model) in enumerate(zip(self.labels, self.models)):
+            scored = model.transform(scored, {model.rawPredictionCol: f"raw_{index}", model.predictionCol: ""})
+            margin = vector_to_array(F.col(f"raw_{index}"))[1]
+            candidates.append(F.struct(margin.alias("margin"), F.lit(name).alias("name")))
         return scored.select(*texts.columns, F.array_max(F.array(*candidates))["name"].alias("predicted"))

@@ -60,10 +60,13 @@ def dedup_with_weight(narratives: DataFrame) -> DataFrame:
 
 def dedup_report(narratives: DataFrame) -> DataFrame:
     """Per category and in total, the non-empty narratives that repeat an earlier one of any category."""
-    filings = _filings(drop_empty_text(narratives), "category")
-    removed = filings.withColumn("removed", _repeats())
-    counts = with_total(removed.groupBy("category").agg(F.sum("n").alias("narratives"), F.sum("removed").alias("removed")))
-    return with_overall(counts, all_removed=F.max("removed")).select(
+    counts = (
+        _filings(drop_empty_text(narratives), "category")
+        .withColumn("repeats", _repeats())
+        .groupBy("category")
+        .agg(F.sum("n").alias("narratives"), F.sum("repeats").alias("removed"))
+    )
+    return with_overall(with_total(counts), all_removed=F.max("removed")).select(
         "category",
         "narratives",
         "removed",

@@ -61,7 +61,11 @@ class Vocabulary:
         """Store terms and stop words in a folder, replacing earlier ones."""
         terms, stop_words = _tables(spark, folder)
         words = spark.createDataFrame(pa.table({"word": pa.array(self.stop_words, pa.string())}))
-        run_together(spark, lambda: terms.write(self.to_frame(spark).coalesce(1)), lambda: stop_words.write(words.coalesce(1)))
+        run_together(
+            spark,
+            lambda: terms.write(self.to_frame(spark).coalesce(1)),
+            lambda: stop_words.write(words.coalesce(1)),
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Vocabulary":

@@ -92,7 +92,9 @@ def templated_outcome_counts(
         .agg(F.count("*").alias("narratives"))
     )
     is_clear = F.col("response").isin(*[code.response for code in response_codes])
-    resolved = facts.where((F.col("category") == category) & is_clear).select("complaint_id", *by, *_outcomes(response_codes))
+    resolved = facts.where((F.col("category") == category) & is_clear).select(
+        "complaint_id", *by, *_outcomes(response_codes)
+    )
     return (
         labelled.join(precount(resolved, *resolved.columns), "complaint_id")
         .groupBy(*by, "template_label", "outcome3", "outcome4")
@@ -119,7 +121,8 @@ def reconcile_dashboard_tables(
 
 
 def _figures(table: DataFrame, side: str, **aggregates: Column) -> DataFrame:
-    return table.select(as_rows({"check_name": name, "side": side, "figure": value} for name, value in aggregates.items()))
+    figures = [{"check_name": name, "side": side, "figure": value} for name, value in aggregates.items()]
+    return table.select(as_rows(figures))
 
 
 def _template_label() -> Column:

@@ -38,10 +38,10 @@ def class_report(
     log: DataFrame, labels: Sequence[str] = CATEGORIES, views: Sequence[str] = ("unique", "weighted")
 ) -> DataFrame:
     """Precision, recall, F1 and support of each label, followed by their 'macro avg' and 'weighted avg'."""
+    # Each label's scores go to three lines of the report: its own and the two averages.
     line = F.explode(F.array("label", F.lit("macro avg"), F.lit("weighted avg")))
-    scores = {
-        score: F.when(F.col("label") == "weighted avg", _weighted_mean(score)).otherwise(F.avg(score)) for score in _SCORES
-    }
+    is_weighted = F.col("label") == "weighted avg"
+    scores = {score: F.when(is_weighted, _weighted_mean(score)).otherwise(F.avg(score)) for score in _SCORES}
     return (
         _class_scores(log, labels)
         .where(F.col("test_view").isin(*views))
@@ -80,7 +80,11 @@ def majority_baseline(log: DataFrame, guess: str = CREDIT_REPORTING, labels: Seq
     """The accuracy of always answering `guess`. On the balanced view that is one label in all, by design."""
     hit_rate = _weight_if(F.col("actual") == guess) / F.sum("weight")
     accuracy = F.when(F.col("test_view") == "balanced", 1 / len(labels)).otherwise(hit_rate)
-    return _view_weights(log, labels).groupBy(*_VIEW).agg(F.sum("weight").alias("support"), accuracy.alias("baseline_accuracy"))
+    return (
+        _view_weights(log, labels)
+        .groupBy(*_VIEW)
+        .agg(F.sum("weight").alias("support"), accuracy.alias("baseline_accuracy"))
+    )
 
 
 def _view_weights(log: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -89,7 +93,11 @@ def _view_weights(log: DataFrame, labels: Sequence[str]) -> DataFrame:
     return (
         log.where(F.col("actual").isin(*labels) & (F.col("filings") >= 1))
         .groupBy("model_name", "actual", predicted)
-        .agg(F.count_if("in_balanced").alias("balanced"), F.count("*").alias("unique"), F.sum("filings").alias("weighted"))
+        .agg(
+            F.count_if("in_balanced").alias("balanced"),
+            F.count("*").alias("unique"),
+            F.sum("filings").alias("weighted"),
+        )
         .unpivot(["model_name", "actual", "predicted"], list(TEST_VIEWS), "test_view", "weight")
         .where(F.col("weight") > 0)
     )

@@ -10,9 +10,9 @@ from plaintscope.domain import (
 )
 from plaintscope.functions import codes
 from plaintscope.functions.measures import percent
+from plaintscope.operators.association import cells, contingency
 from plaintscope.operators.marts import with_templated_status
 from plaintscope.operators.shaping import share_within, tally, with_total
-from plaintscope.operators.association import cells, contingency
 from plaintscope.operators.trends import volume
 
 MISSING_RESPONSE = "(missing)"
@@ -47,10 +47,15 @@ def untimely_rate(facts: DataFrame, categories: Sequence[str] = CATEGORIES) -> D
     """The percents of timely and late answers among the complaints where that is recorded."""
     timely = F.col("timely")
     counts = facts.where(timely.isNotNull()).groupBy("category").agg(
-        tally(facts).alias("answered"), tally(facts, timely == "Yes").alias("yes"), tally(facts, timely == "No").alias("no")
+        tally(facts).alias("answered"),
+        tally(facts, timely == "Yes").alias("yes"),
+        tally(facts, timely == "No").alias("no"),
     )
     return with_total(counts, categories).select(
-        "category", "answered", percent("yes", "answered").alias("timely_pct"), percent("no", "answered").alias("untimely_pct")
+        "category",
+        "answered",
+        percent("yes", "answered").alias("timely_pct"),
+        percent("no", "answered").alias("untimely_pct"),
     )
 
 

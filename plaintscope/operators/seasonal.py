@@ -27,7 +27,10 @@ def monthly_series(
     if last_month is not None:
         period = period.where(F.col("year_month") <= last_month)
     return volume(period, *keys, "year_month").select(
-        *keys, month_start(F.col("year_month")).alias("month"), "complaints", F.log("complaints").alias("log_complaints")
+        *keys,
+        month_start(F.col("year_month")).alias("month"),
+        "complaints",
+        F.log("complaints").alias("log_complaints"),
     )
 
 

@@ -31,7 +31,11 @@ def approx_distinct_counts(facts: DataFrame, narratives: DataFrame, precision: i
         companies.unionByName(texts, allowMissingColumns=True)
         .where(in_years())
         .groupBy("category", F.col("year").cast("string").alias("period"))
-        .agg(total("complaints").alias("complaints"), sketch("company").alias("companies"), sketch("text_key").alias("texts"))
+        .agg(
+            total("complaints").alias("complaints"),
+            sketch("company").alias("companies"),
+            sketch("text_key").alias("texts"),
+        )
     )
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("companies", "texts")]
     merged = sketches.cube("category", "period").agg(F.sum("complaints").alias("complaints"), *estimates)

@@ -101,7 +101,9 @@ def salted_join(
     return left.join(right, [key, "_salt"], how).drop("_salt")
 
 
-def running_total(rows: DataFrame, value: Column, order: Sequence[Column | str], name: str, scratch: Scratch) -> DataFrame:
+def running_total(
+    rows: DataFrame, value: Column, order: Sequence[Column | str], name: str, scratch: Scratch
+) -> DataFrame:
     """Add the sum of a whole-number `value` over all rows up to this one, in a total `order`.
 
     Each range of the order is summed by its own task; only one subtotal per range is collected.

@@ -73,7 +73,8 @@ def year_month_matrix(
     last_year: int = LAST_COMPLETE_YEAR + 1,
 ) -> DataFrame:
     """A category's volume with a row for every year and the columns `m01` to `m12`; empty months are null."""
-    months = volume(facts.where((F.col("category") == category) & in_years(first_year, last_year)), "year", "year_month")
+    shown = facts.where((F.col("category") == category) & in_years(first_year, last_year))
+    months = volume(shown, "year", "year_month")
     every_year = facts.sparkSession.range(first_year, last_year + 1, numPartitions=1).toDF("year")
     cells = [
         F.sum(F.when(month_number(F.col("year_month")) == month, F.col("complaints"))).alias(f"m{month:02}")

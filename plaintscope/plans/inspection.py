@@ -30,7 +30,7 @@ def inspect_export(csv_folder: str, workspace: Workspace, csv: CsvFormat = CsvFo
         product_values=values,
         headers=headers,
         rejected_files=headers.where(~F.col("accepted")),
-        lines_against_records=line_reconciliation(workspace.spark, csv_folder, export),
+        lines_against_records=line_reconciliation(workspace.spark, csv_folder, export.files()),
     )
     return values
 

@@ -65,7 +65,7 @@ def self_check(subset: DataFrame, workspace: Workspace, categories: Sequence[str
 
 
 def clean_and_prepare(subset: DataFrame, workspace: Workspace, categories: Sequence[str] = CATEGORIES) -> DataFrame:
-    """The whole stage: both tables, the audits of dates, ids, gaps and texts, and the `self_check`, which it returns."""
+    """The whole stage: write both tables, audit dates, ids, gaps and texts, and return the `self_check`."""
     store_tables(subset, workspace)
     facts = workspace.facts.read()
     return workspace.publish(

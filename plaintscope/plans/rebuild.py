@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 def rebuild(
     csv_folder: str, workspace: Workspace, rules: Sequence[ProductRule] = PRODUCT_RULES, csv: CsvFormat = CsvFormat()
 ) -> DataFrame:
-    """Build the subset, the fact and text tables and the dashboard tables; return volume and templated share per year."""
+    """Build the subset, the fact and text tables and the dashboard tables, and return their `yearly_overview`."""
 
     def build_subset() -> DataFrame:
         return subset.build_subset(csv_folder, workspace, rules, csv)
@@ -41,10 +41,11 @@ def rebuild(
         checks = dashboard_tables.build_dashboard_tables(workspace, workspace)
         return checks.where(F.col("check_name").endswith("_rows"))
 
+    dashboard_outputs = [workspace.dashboard_facts, workspace.templated_cube, workspace.templated_flag]
     stages = [
         (subset.STAGE, build_subset, [workspace.subset, workspace.export_quarantine]),
         (preparation.STAGE, prepare, [workspace.facts, workspace.narratives]),
-        (dashboard_tables.STAGE, build_dashboard, [workspace.dashboard_facts, workspace.templated_cube, workspace.templated_flag]),
+        (dashboard_tables.STAGE, build_dashboard, dashboard_outputs),
     ]
     upstream = _fingerprint(workspace, csv_folder, (sorted(rules), csv.delimiter, csv.encoding))
     for name, build, outputs in stages:

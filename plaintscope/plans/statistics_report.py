@@ -55,7 +55,9 @@ def write_statistics_reports(workspace: Workspace, lookups: Lookups) -> DataFram
             decomposition=components.withColumns(
                 {"seasonal_pct": _percent_off("seasonal_factor"), "residual_pct": _percent_off("residual_factor")}
             ),
-            seasonal_factors=seasonal.seasonal_factors(components, series_key).withColumn("pct", _percent_off("factor")),
+            seasonal_factors=seasonal.seasonal_factors(components, series_key).withColumn(
+                "pct_against_trend", _percent_off("factor")
+            ),
             growth_and_swing=seasonal.trend_summary(components, series_key),
         )["summary"]
 

@@ -16,6 +16,7 @@ from plaintscope.sources.scratch import materialize
 
 STAGE = "training"
 LEARNED_MODELS = ("logistic", "linear_svm")
+ALL_MODELS = (*LEARNED_MODELS, "baseline")
 
 
 def split_corpus(narratives: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
@@ -78,7 +79,7 @@ def train_and_evaluate(
     return workspace.publish(
         STAGE,
         summary=_scores(answers, labels),
-        model_comparison=metrics.compare_models(answers, [*LEARNED_MODELS, "baseline"], labels),
+        model_comparison=metrics.compare_models(answers, ALL_MODELS, labels),
         class_report=metrics.class_report(logistic_answers, labels),
         confusion=metrics.confusion_cells(logistic_answers, labels),
         top_terms=logistic.top_terms(spark),
@@ -101,7 +102,7 @@ def _holdout_log(test: DataFrame, logistic: LogisticClassifier, svm: SupportVect
         F.col("predicted").alias("linear_svm"),
         F.lit(CREDIT_REPORTING).alias("baseline"),
     )
-    return answered.unpivot(["actual", "filings", "in_balanced"], [*LEARNED_MODELS, "baseline"], "model_name", "predicted")
+    return answered.unpivot(["actual", "filings", "in_balanced"], list(ALL_MODELS), "model_name", "predicted")
 
 
 def _scores(answers: DataFrame, labels: Sequence[str]) -> DataFrame:

@@ -1,7 +1,6 @@
 """Samples, text features and the classifiers that tell a complaint's category from its text."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plaintscope.operators import features
 from plaintscope.operators.classify import LogisticClassifier, SupportVectorClassifier

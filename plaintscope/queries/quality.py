@@ -10,7 +10,7 @@ from plaintscope.sources.dataset import Dataset
 
 
 def type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely type of each raw text column, judged from all of its values."""
+    """The likely type of each raw text column, told from all of its values."""
     return quality.type_profile(Dataset(spark, data_dir).complaints)
 
 

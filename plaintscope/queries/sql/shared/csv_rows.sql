@@ -5,5 +5,8 @@ SELECT file_no, place, [
 ] AS fields
 FROM (
     SELECT file_no, unnest(records) AS record, generate_subscripts(records, 1) - 1 AS place
-    FROM (SELECT file_no, regexp_extract_all(ltrim(csv_text, chr(65279)), '(?:"[^"]*"|[^"\r\n])+') AS records FROM export_files)
+    FROM (
+        SELECT file_no, regexp_extract_all(ltrim(csv_text, chr(65279)), '(?:"[^"]*"|[^"\r\n])+') AS records
+        FROM export_files
+    )
 )

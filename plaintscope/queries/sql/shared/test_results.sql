@@ -5,7 +5,8 @@ SELECT *,
         FOR u IN range(-700, 60)
     ]))) AS p_value,
     if(dof > 0, sqrt(chi2 / (n * (least(levels, outcomes) - 1))), NULL) AS cramers_v,
-    CASE WHEN cramers_v < 0.2 THEN 'small' WHEN cramers_v < 0.4 THEN 'moderate' WHEN dof > 0 THEN 'large' END AS strength
+    CASE WHEN cramers_v < 0.2 THEN 'small' WHEN cramers_v < 0.4 THEN 'moderate' WHEN dof > 0 THEN 'large' END
+        AS strength
 FROM (
     SELECT test, part, sum(observed)::BIGINT AS n,
         count(DISTINCT level) AS levels,

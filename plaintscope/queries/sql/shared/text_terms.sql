@@ -5,8 +5,8 @@ FROM (
     FROM (
         SELECT clean, list(word ORDER BY place) AS words
         FROM (
-            SELECT clean, unnest(string_split(clean, ' ')) AS word, generate_subscripts(string_split(clean, ' '), 1) AS place
-            FROM (SELECT DISTINCT clean FROM cleaned_texts)
+            SELECT clean, unnest(pieces) AS word, generate_subscripts(pieces, 1) AS place
+            FROM (SELECT clean, string_split(clean, ' ') AS pieces FROM cleaned_texts GROUP BY clean)
         )
         WHERE length(word) > 1 AND word NOT IN (SELECT word FROM stop_words)
         GROUP BY clean

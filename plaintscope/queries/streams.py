@@ -19,20 +19,22 @@ def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records per file and category that end up in the subset when the CSV files arrive as a stream."""
     data = Dataset(spark, data_dir)
     subset = replay_archive(data.export_files, partial(export_ingest, spark, rules=data.product_rules))
-    with_narrative = F.count_if(has_narrative(F.col("narrative")))
-    return subset.groupBy("file_no", "category").agg(F.count("*").alias("records"), with_narrative.alias("with_narrative"))
+    with_narrative = F.count_if(has_narrative(F.col("narrative"))).alias("with_narrative")
+    return subset.groupBy("file_no", "category").agg(F.count("*").alias("records"), with_narrative)
 
 
 def stream_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly counts that are kept current while complaints arrive, however late."""
     data = Dataset(spark, data_dir)
-    return replay_table(data.complaints, schemas.COMPLAINTS, partial(complaints.monthly_volume, rules=data.product_rules))
+    job = partial(complaints.monthly_volume, rules=data.product_rules)
+    return replay_table(data.complaints, schemas.COMPLAINTS, job)
 
 
 def stream_templated_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The templated share per year, with earlier years corrected whenever a copy turns up."""
     data = Dataset(spark, data_dir)
-    return replay_table(data.complaints, schemas.COMPLAINTS, partial(complaints.templated_share, rules=data.product_rules))
+    job = partial(complaints.templated_share, rules=data.product_rules)
+    return replay_table(data.complaints, schemas.COMPLAINTS, job)
 
 
 def stream_latest_complaint_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,8 @@ def stream_latest_complaint_state(spark: SparkSession, data_dir: str) -> DataFra
 def stream_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of ids, dates and texts of each day's delivery, with redelivered rows counted once."""
     data = Dataset(spark, data_dir)
-    return replay_table(data.updates, schemas.COMPLAINT_UPDATES, partial(updates.delivery_audit, rules=data.product_rules))
+    job = partial(updates.delivery_audit, rules=data.product_rules)
+    return replay_table(data.updates, schemas.COMPLAINT_UPDATES, job)
 
 
 def stream_classify_narratives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plaintscope.domain import EXPORT_COLUMNS, EXPORT_HEADERS, MISSING_MARKERS
 from plaintscope.operators.skew import running_total
-from plaintscope.sources import csv_records, filesystem
+from plaintscope.sources import csv_records
 from plaintscope.sources.csv_records import CsvFormat
 from plaintscope.sources.scratch import Scratch
 
@@ -23,22 +23,29 @@ TOO_MANY_FIELDS = "record has more fields than its header"
 _IGNORED_IN_HEADERS = "[ _-]"
 
 
+def _header_key(name: str) -> str:
+    return re.sub(_IGNORED_IN_HEADERS, "", name).lower()
+
+
+_EXPECTED_KEYS = {column: _header_key(header) for column, header in EXPORT_HEADERS.items()}
+
+
 class CsvExport:
     """Parsed CSV files. They are parsed once, into scratch space, and every view reads from there."""
 
-    def __init__(self, parsed: DataFrame, scratch: Scratch, files: DataFrame | None = None):
-        """Take records as `csv_records` gives them, and optionally all `files`, including those without any."""
+    def __init__(self, parsed: DataFrame, scratch: Scratch, listing: DataFrame | None = None):
+        """Take records as `csv_records` gives them. A `listing` of the files adds those that have none."""
         self._scratch = scratch
         self._parsed = scratch.materialize(parsed)
         self._blocks = scratch.materialize(_describe_blocks(self._parsed))
-        self._files = files
+        self._listing = listing
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, csv: CsvFormat = CsvFormat()) -> "CsvExport":
         """Parse a CSV file, or all files below a folder."""
-        filesystem.require(spark, folder, "CSV export")
         scratch = Scratch(spark, "export")
-        return cls(csv_records.read_records(spark, folder, csv, scratch), scratch, csv_records.list_files(spark, folder))
+        parsed = csv_records.read_records(spark, folder, csv, scratch)
+        return cls(parsed, scratch, csv_records.list_files(spark, folder))
 
     def records(self, columns: Sequence[str] = EXPORT_COLUMNS, numbered: bool = False) -> DataFrame:
         """The sound records of the accepted files: `file_no` and the wanted columns, all as text.
@@ -50,65 +57,74 @@ class CsvExport:
         blocks, numbering = self._blocks, []
         if numbered:
             blocks = running_total(blocks, F.col("rows"), ["file_no", "path", "block"], "rows_through", self._scratch)
-            numbering = [(F.col("rows_through") - F.col("rows") + _index_in_block()).alias("record_no")]
+            numbering = [(F.col("rows_through") - F.col("rows") + F.col("index")).alias("record_no")]
         values = F.transform("fields", lambda field: F.when(~field.isin(*MISSING_MARKERS), field))
         return (
-            self._parsed.join(blocks, ["path", "block"])
-            .where(F.col("accepted") & ~_is_header() & ~_is_too_long())
+            self._checked(blocks)
+            .where(F.col("reason").isNull() & (F.col("record_in_file") > 0))
             .withColumn("values", values)
             .select(*numbering, "file_no", *[F.get("values", f"positions.{name}").alias(name) for name in columns])
         )
 
     def quarantine(self) -> DataFrame:
         """Everything that `records` leaves out, with the `reason`. `record_in_file` is 0 for a header."""
-        reason = F.when(~F.col("accepted"), NO_PRODUCT_COLUMN).when(_is_too_long(), TOO_MANY_FIELDS)
-        set_aside = self._parsed.join(self._blocks, ["path", "block"]).select(
-            "path", "file_no", _record_in_file().alias("record_in_file"), reason.alias("reason"), "fields"
+        set_aside = (
+            self._checked(self._blocks)
+            .where(F.col("reason").isNotNull())
+            .select("path", "file_no", "record_in_file", "reason", "fields")
+        )
+        if self._listing is None:
+            return set_aside
+        blank_files = self._listing.join(self._blocks, "path", "left_anti").select(
+            "path", file_number(F.col("path")).alias("file_no"), F.lit(NO_PRODUCT_COLUMN).alias("reason")
         )
-        blank = self.files().where(F.col("header_fields") == 0).select("path", "file_no", F.lit(NO_PRODUCT_COLUMN).alias("reason"))
-        return set_aside.where(F.col("reason").isNotNull()).unionByName(blank, allowMissingColumns=True)
+        return set_aside.unionByName(blank_files, allowMissingColumns=True)
 
     def files(self) -> DataFrame:
-        """One row per file: its `header`, how that compares with the expected one, and its `records` of any length."""
-        described = self._blocks.where(F.col("rows_before") == 0).select("path", "header", "records")
-        if self._files is not None:
-            described = self._files.join(described, "path", "left")
-        header = F.col("header")
-        keys, expected = _header_keys(header), _expected_keys()
-        absent = [F.when(~F.array_contains(keys, expected[column]), column) for column in sorted(expected)]
-        return described.withColumn("header", F.coalesce(header, F.array())).select(
-            "path",
-            file_number(F.col("path")).alias("file_no"),
-            header,
-            F.size(header).alias("header_fields"),
-            F.size(F.filter(keys, lambda key: ~key.isin(*expected.values()))).alias("unknown_fields"),
-            F.concat_ws(",", *absent).alias("missing_columns"),
-            F.array_contains(keys, expected["product"]).alias("accepted"),
-            F.coalesce("records", F.lit(0)).alias("records"),
-        )
+        """As `check_files`, without parsing the files again."""
+        return _describe_files(self._blocks, self._listing)
+
+    def _checked(self, blocks: DataFrame) -> DataFrame:
+        """Each parsed record beside its block, with its place and with the `reason` to set it aside, if any."""
+        index = F.col("place") - F.col("first_place")
+        is_too_long = F.size("fields") > F.col("header_fields")
+        return self._parsed.join(blocks, ["path", "block"]).withColumns({
+            "index": index,
+            "record_in_file": F.col("rows_before") + index,
+            "reason": F.when(F.col("positions.product") < 0, NO_PRODUCT_COLUMN).when(is_too_long, TOO_MANY_FIELDS),
+        })
+
+
+def check_files(spark: SparkSession, folder: str, csv: CsvFormat = CsvFormat()) -> DataFrame:
+    """One row per file: its `header`, how that compares with the expected one, and its `records` of any length."""
+    parsed = csv_records.read_records(spark, folder, csv, Scratch(spark, "export"))
+    return _describe_files(_describe_blocks(parsed), csv_records.list_files(spark, folder))
 
 
-def line_reconciliation(spark: SparkSession, folder: str, export: CsvExport) -> DataFrame:
-    """Per file, its physical lines after the header against its parsed records.
+def line_reconciliation(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """Each file's physical lines after the header, against the records that `check_files` found in it.
 
     The lines are counted by a separate scan that knows nothing of CSV. The surplus is the line
     breaks inside narratives and the empty lines.
     """
     scan = csv_records.with_path(csv_records.scan_lines(spark, folder))
     lines = scan.groupBy("path").agg((F.count("*") - 1).alias("data_lines"))
-    counts = export.files().join(lines, "path", "left").fillna({"data_lines": 0})
-    return counts.select("path", "file_no", "data_lines", "records", (F.col("data_lines") - F.col("records")).alias("extra_lines"))
+    return (
+        files.join(lines, "path", "left")
+        .fillna({"data_lines": 0})
+        .withColumn("extra_lines", F.col("data_lines") - F.col("records"))
+        .select("path", "file_no", "data_lines", "records", "extra_lines")
+    )
 
 
 def standardize_columns(records: DataFrame) -> DataFrame:
     """Bind an export that was loaded some other way, under its published headers, to the sixteen text columns."""
     present = {_header_key(name): name for name in reversed(records.columns)}
-    expected = _expected_keys()
-    if expected["product"] not in present:
+    if _EXPECTED_KEYS["product"] not in present:
         raise ValueError(f"there is no Product column among {records.columns}")
     return records.select([
         (F.col(present[key]) if key in present else F.lit(None)).cast("string").alias(column)
-        for column, key in expected.items()
+        for column, key in _EXPECTED_KEYS.items()
     ])
 
 
@@ -121,48 +137,51 @@ def file_number(path: Column) -> Column:
 
 def _describe_blocks(parsed: DataFrame) -> DataFrame:
     """One row per block of records, with where it lies in its file and where that file has each column."""
-    blocks = parsed.groupBy("path", "block").agg(
-        F.count("*").alias("rows"), F.min("place").alias("first_place"), F.min_by("fields", "place").alias("first_record")
-    )
-    in_order = Window.partitionBy("path").orderBy("block")
-    keys = _header_keys(F.col("header"))
-    positions = [(F.array_position(keys, key) - 1).cast("int").alias(column) for column, key in _expected_keys().items()]
+    whole_file = Window.partitionBy("path")
+    so_far = whole_file.orderBy("block")
+    positions = [(F.array_position("keys", key) - 1).cast("int").alias(name) for name, key in _EXPECTED_KEYS.items()]
     return (
-        blocks.withColumns({
+        parsed.groupBy("path", "block")
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("place").alias("first_place"),
+            F.min_by("fields", "place").alias("first_record"),
+        )
+        .withColumns({
             "file_no": file_number(F.col("path")),
-            "header": F.first("first_record").over(in_order),
-            "rows_before": F.sum("rows").over(in_order) - F.col("rows"),
-            "records": F.sum("rows").over(Window.partitionBy("path")) - 1,
+            "header": F.first("first_record").over(so_far),
+            "rows_before": F.sum("rows").over(so_far) - F.col("rows"),
+            "records": F.sum("rows").over(whole_file) - 1,
         })
-        .withColumns({"header_fields": F.size("header"), "positions": F.struct(*positions)})
-        .withColumn("accepted", F.col("positions.product") >= 0)
-        .drop("first_record")
+        .withColumns({"header_fields": F.size("header"), "keys": _header_keys(F.col("header"))})
+        .withColumn("positions", F.struct(*positions))
+        .drop("first_record", "keys")
     )
 
 
-def _expected_keys() -> dict[str, str]:
-    return {column: _header_key(header) for column, header in EXPORT_HEADERS.items()}
-
-
-def _header_key(name: str) -> str:
-    return re.sub(_IGNORED_IN_HEADERS, "", name).lower()
+def _describe_files(blocks: DataFrame, listing: DataFrame | None) -> DataFrame:
+    files = blocks.where(F.col("rows_before") == 0).select("path", "header", "records")
+    if listing is not None:
+        files = listing.join(files, "path", "left")
+    absent = [F.when(~F.array_contains("keys", key), name) for name, key in sorted(_EXPECTED_KEYS.items())]
+    return (
+        files.withColumn("header", F.coalesce("header", F.array()))
+        .withColumn("keys", _header_keys(F.col("header")))
+        .select(
+            "path",
+            file_number(F.col("path")).alias("file_no"),
+            "header",
+            F.size("header").alias("header_fields"),
+            F.size(F.filter("keys", lambda key: ~key.isin(*_EXPECTED_KEYS.values()))).alias("unknown_fields"),
+            F.concat_ws(",", *absent).alias("missing_columns"),
+            F.array_contains("keys", _EXPECTED_KEYS["product"]).alias("accepted"),
+            F.coalesce("records", F.lit(0)).alias("records"),
+        )
+    )
 
 
 def _header_keys(header: Column) -> Column:
-    return F.transform(header, lambda name: F.lower(F.regexp_replace(F.coalesce(name, F.lit("")), _IGNORED_IN_HEADERS, "")))
-
-
-def _index_in_block() -> Column:
-    return F.col("place") - F.col("first_place")
-
-
-def _record_in_file() -> Column:
-    return F.col("rows_before") + _index_in_block()
-
-
-def _is_header() -> Column:
-    return _record_in_file() == 0
-
+    def key(name: Column) -> Column:
+        return F.lower(F.regexp_replace(F.coalesce(name, F.lit("")), _IGNORED_IN_HEADERS, ""))
 
-def _is_too_long() -> Column:
-    return F.size("fields") > F.col("header_fields")
+    return F.transform(header, key)

@@ -81,7 +81,8 @@ class KeyedTable:
         return following if number is None else number
 
     def _part(self, version: _Version) -> StoredTable:
-        return StoredTable(self.spark, filesystem.join(self.path, version.kind, f"version={version.number}"), self.schema)
+        path = filesystem.join(self.path, version.kind, f"version={version.number}")
+        return StoredTable(self.spark, path, self.schema)
 
     def _versions(self) -> list[_Version]:
         return [

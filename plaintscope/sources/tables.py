@@ -103,7 +103,8 @@ def completed_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table."""
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)])
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    return spark.range(0).select(nulls)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

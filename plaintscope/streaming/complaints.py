@@ -87,7 +87,8 @@ def _advance_shares(shares: DataFrame, touched: DataFrame) -> DataFrame:
         F.when(~is_text, filings).alias("narratives"),
         F.when(is_text & (filings == 1), 1).when(is_text & was_single, -1).alias("singles"),
     )
-    before = shares.select("category", "year", "narratives", (F.col("narratives") - F.col("templated")).alias("singles"))
+    singles = F.col("narratives") - F.col("templated")
+    before = shares.select("category", "year", "narratives", singles.alias("singles"))
     return (
         changes.unionByName(before)
         .where(in_years())

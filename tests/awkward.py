@@ -26,6 +26,7 @@ _TEXTS = [
     None, "", " \t\u00a0\u3000\x1f", "XXXX XX/XX/XXXX", "\u200b", "账单不对", "N/A",
     'Paid {$9.50} to XXXX,\n"twice"', "paid {$1,\n200.00} to xx twice", "Café \u212aelvin x1x {$5",
 ]
+_PRODUCTS = [None, "mortgage", "Student loan", *[rule.product for rule in domain.PRODUCT_RULES] * 2]
 _COMPANIES = [None, "", " Beta Records", "beta records", "Émile & Co", "<<MISSING>>", *BUREAUS]
 _RESPONSES = [None, "", "closed", "(missing)", "(unlisted)", *domain.LISTED_RESPONSES]
 _WORDS = "the my and a late fee loan card report debt wrong paid never bank called account escrow".split()
@@ -42,7 +43,7 @@ def record(draw: random.Random) -> dict:
         "complaint_id": mixed("7", _IDS, str(draw.randint(100, 700))),
         "date_received": mixed("2025-06-01", _DATES, day),
         "date_sent": draw.choice([day, *_DATES]),
-        "product": draw.choice([None, "mortgage", "Student loan", *(rule.product for rule in domain.PRODUCT_RULES * 2)]),
+        "product": draw.choice(_PRODUCTS),
         "sub_product": draw.choice([None, "Gift card", "gift card", "General", "General"]),
         "issue": draw.choice([None, "Wrong entry", "Fees, charges"]),
         "narrative": mixed("Fix my report NOW, XXXX!", _TEXTS, " ".join(draw.choices(_WORDS, k=draw.randint(1, 9)))),

@@ -36,9 +36,10 @@ def test_squared_residuals_sum_to_the_statistic(spark):
 
 
 def test_top_companies_are_chosen_before_unclear_outcomes_are_dropped(spark):
-    answers = [("Big", "In progress")] * 3 + [("Big", "Closed"), ("Small", "Closed"), ("Small", "Closed"), (None, "Closed")]
+    answers = [("Big", "In progress")] * 3 + [("Small", "Closed")] * 2 + [("Big", "Closed"), (None, "Closed")]
     facts = facts_of(spark, [{"company": company, "response": response} for company, response in answers])
-    assert rows(cells(outcome_by_top_company(facts, n=1), "is_top", "outcome3"), "is_top", "observed") == [(False, 3), (True, 1)]
+    table = cells(outcome_by_top_company(facts, n=1), "is_top", "outcome3")
+    assert rows(table, "is_top", "observed") == [(False, 3), (True, 1)]
 
 
 def test_effect_size_holds_while_samples_grow(spark, sample_dir):

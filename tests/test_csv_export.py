@@ -28,7 +28,8 @@ def split_above(request, spark):
     if request.param == "whole files":
         yield CsvFormat().split_above_bytes
     else:
-        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 997, "spark.sql.files.maxPartitionNum": 8}):
+        tiny_splits = {"spark.sql.files.maxPartitionBytes": 997, "spark.sql.files.maxPartitionNum": 8}
+        with temporary_settings(spark, tiny_splits):
             yield 20
 
 
@@ -44,7 +45,8 @@ def records_by_python(texts: dict[int, str]) -> list[tuple]:
 
     found = []
     for number, text in sorted(texts.items()):
-        header, *records = [fields for fields in csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")) if fields] or [[]]
+        reader = csv.reader(io.StringIO(text.removeprefix(chr(0xFEFF)), newline=""))
+        header, *records = [fields for fields in reader if fields] or [[]]
         for fields in records:
             values = {key(name): field for name, field in zip(header, fields) if field not in MISSING_MARKERS}
             if "product" in map(key, header) and len(fields) <= len(header):
@@ -63,7 +65,7 @@ def test_records_come_in_file_order_as_python_reads_them(spark, tmp_path, split_
 @pytest.mark.parametrize("width", [3, 16])
 def test_fields_of_quotes_and_line_breaks(spark, tmp_path, split_above, width):
     draw, out = random.Random(width), io.StringIO()
-    pieces = ['"', '""', ",", "\n", "\n\n", "\r\n", '",', ',"', "\\", " ", "#", "é", "￿", "word"]
+    pieces = ['"', '""', ",", "\n", "\n\n", "\r\n", '",', ',"', "\\", " ", "#", "é", chr(0xFFFF), "word"]
     csv.writer(out, lineterminator="\n").writerow(sorted(EXPORT_HEADERS.values(), key="Product".__ne__)[:width])
     for _ in range(60):
         fields = ["".join(draw.choices(pieces, k=draw.choice([0, 1, 2, 5] * 12 + [1500]))) for _ in range(width)]
@@ -85,7 +87,8 @@ def test_records_across_the_ends_of_the_read_buffer(spark, tmp_path, monkeypatch
 def test_records_longer_than_the_read_buffer(spark, tmp_path):
     narratives = [f"{number} " + 'long "line",\n' * 120_000 for number in range(3)]
     out = io.StringIO()
-    csv.writer(out).writerows([["Product", "Consumer complaint narrative"], *[["Mortgage", each] for each in narratives]])
+    csv.writer(out).writerow(["Product", "Consumer complaint narrative"])
+    csv.writer(out).writerows(["Mortgage", each] for each in narratives)
     export = CsvExport.read(spark, write_files(tmp_path, {1: out.getvalue()}))
     assert rows(export.records(["narrative"])) == [(1, each) for each in narratives]
 
@@ -93,7 +96,8 @@ def test_records_longer_than_the_read_buffer(spark, tmp_path):
 def test_a_large_file_is_parsed_in_many_blocks(spark, tmp_path):
     folder = write_files(tmp_path, {1: "Product,Issue\n" + 'Mortgage,"two\nlines"\n' * 2_000})
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 4_000}), Scratch(spark, "test") as scratch:
-        sizes = [n for (n,) in rows(read_records(spark, folder, CsvFormat(split_above_bytes=100), scratch).groupBy("block").count(), "count")]
+        records = read_records(spark, folder, CsvFormat(split_above_bytes=100), scratch)
+        sizes = [n for _, n in rows(records.groupBy("block").count())]
     assert sum(sizes) == 2_001 and max(sizes) < 250
 
 
@@ -124,7 +128,8 @@ def test_quarantine_and_lines(spark, tmp_path, split_above):
     assert rows(export.quarantine(), "file_no", "record_in_file", "reason") == [
         (1, 2, TOO_MANY_FIELDS), (2, 0, NO_PRODUCT_COLUMN), (2, 1, NO_PRODUCT_COLUMN), (3, None, NO_PRODUCT_COLUMN),
     ]
-    assert rows(line_reconciliation(spark, folder, export).drop("path")) == [(1, 5, 3, 2), (2, 1, 1, 0), (3, 0, 0, 0)]
+    lines = line_reconciliation(spark, folder, export.files())
+    assert rows(lines.drop("path")) == [(1, 5, 3, 2), (2, 1, 1, 0), (3, 0, 0, 0)]
 
 
 @pytest.mark.parametrize("mounted", [True, False], ids=["mounted share", "remote storage"])
@@ -136,7 +141,7 @@ def test_an_archive_unpacks_to_the_same_records(spark, tmp_path, monkeypatch, mo
     export = CsvExport.read(spark, folder)
     assert [row[1:] for row in rows(export.records(numbered=True))] == records_by_python(texts)
     data_lines = {number: text.removesuffix("\n").count("\n") for number, text in texts.items()}
-    assert dict(rows(line_reconciliation(spark, folder, export), "file_no", "data_lines")) == data_lines
+    assert dict(rows(line_reconciliation(spark, folder, export.files()), "file_no", "data_lines")) == data_lines
 
 
 def test_standardize_columns(spark):

@@ -20,7 +20,7 @@ FILINGS = [
 
 @pytest.fixture
 def narratives(spark):
-    records = [{"product": product, "date_received": f"{year}-05-01", "narrative": text} for product, year, text in FILINGS]
+    records = [{"product": name, "date_received": f"{year}-05-01", "narrative": text} for name, year, text in FILINGS]
     return narratives_of(spark, records)
 
 

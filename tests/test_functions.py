@@ -128,7 +128,12 @@ def test_normalisation_agrees_with_python(spark):
 
 
 def test_pairs_are_formed_after_stop_words_are_removed(spark):
-    expected = {"the late a fee late": ["late", "fee", "late", "late fee", "fee late"], "fee": ["fee"], "a the": [], "": []}
+    expected = {
+        "the late a fee late": ["late", "fee", "late", "late fee", "fee late"],
+        "fee": ["fee"],
+        "a the": [],
+        "": [],
+    }
     assert apply(spark, lambda value: text.words_and_pairs(text.content_words(value, ["the"])), expected) == expected
 
 
@@ -143,7 +148,8 @@ def test_categories(spark):
 
 def test_outcomes(spark):
     def recoded(response):
-        return F.array(*[code(response, domain.RESPONSE_CODES) for code in (codes.outcome3, codes.outcome4, codes.relief_group)])
+        codings = (codes.outcome3, codes.outcome4, codes.relief_group)
+        return F.array(*[coding(response, domain.RESPONSE_CODES) for coding in codings])
 
     expected = {
         "Closed with explanation": ["No relief", "Explanation only", "No relief"],

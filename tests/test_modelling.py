@@ -59,7 +59,8 @@ def test_vocabulary_limits(spark):
 
 def test_logistic_model_minimises_the_stated_objective(planted, logistic):
     examples = planted.examples.collect()
-    features, truth = np.array([row.features.toArray() for row in examples]), np.eye(4)[[int(row.label) for row in examples]]
+    features = np.array([row.features.toArray() for row in examples])
+    truth = np.eye(4)[[int(row.label) for row in examples]]
     weights = logistic.model.coefficientMatrix.toArray()
     odds = np.exp(features @ weights.T + logistic.model.interceptVector.toArray())
     errors = odds / odds.sum(axis=1, keepdims=True) - truth
@@ -70,7 +71,7 @@ def test_logistic_model_minimises_the_stated_objective(planted, logistic):
 def test_both_models_learn_the_planted_words(spark, planted, logistic):
     unseen = documents(spark, [f"new words {word}" for word in TELLING_WORD.values()], list(TELLING_WORD))
     for model in (logistic, SupportVectorClassifier.fit(planted)):
-        assert all(category == predicted for category, predicted in rows(model.predict(unseen), "category", "predicted"))
+        assert rows(model.predict(unseen), "record_no", "predicted") == rows(unseen, "record_no", "category")
     assert dict(rows(logistic.top_terms(spark, n=1), "category", "term")) == TELLING_WORD
 
 
@@ -109,7 +110,8 @@ def test_held_out_texts_do_not_reach_the_vocabulary(spark):
 
 
 def test_copies_never_fall_on_both_sides(spark):
-    records = [{"narrative": f"{first} {second} {{${n}.00}}"} for first in "abcde" for second in "abcde" for n in range(4)]
+    texts = [f"{first} {second}" for first in "abcde" for second in "abcde"]
+    records = [{"narrative": f"{text} {{${amount}.00}}"} for text in texts for amount in range(4)]
     split = rows(training.split_corpus(narratives_of(spark, records)), "narrative_clean", "side", "mult")
     assert len({text for text, _, _ in split}) == len(split) == 25
     assert sum(mult for _, side, mult in split if side == "test") == 20

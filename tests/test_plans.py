@@ -49,7 +49,8 @@ def test_costly_expressions_are_evaluated_once(spark, awkward_dir, plan_of):
 
 def test_copies_are_counted_without_reading_stored_text(spark, awkward_dir, workspace, plan_of):
     preparation.store_tables(Dataset(spark, awkward_dir).subset, workspace)
-    plan = plan_of(marts.templated_cube(duplicates.narrative_status(workspace.narratives.read()), workspace.facts.read()))
+    status = duplicates.narrative_status(workspace.narratives.read())
+    plan = plan_of(marts.templated_cube(status, workspace.facts.read()))
     assert columns_read(plan) == {"record_no", "complaint_id", "category", "date_received", "text_key", "company"}
     assert "text_key" in columns_shuffled(plan)
 

@@ -20,7 +20,8 @@ def test_the_two_timeliness_rates_treat_null_differently(spark):
 
 
 def test_unlisted_responses_stay_in_the_divisor(spark):
-    records = [{"response": "Closed"}, {"response": "stray"}, {"response": None}, {"product": MORTGAGE, "response": "stray"}]
+    records = [{"response": response} for response in ("Closed", "stray", None)]
+    records.append({"product": MORTGAGE, "response": "stray"})
     assert rows(outcomes.response_mix(facts_of(spark, records), "category")) == [
         (CREDIT_REPORTING, "Closed", 1, 50.0), (MORTGAGE, "Closed", 0, 0.0),
     ]
@@ -28,7 +29,8 @@ def test_unlisted_responses_stay_in_the_divisor(spark):
 
 def test_ties_go_by_code_point(spark):
     facts = facts_of(spark, [{"company": name} for name in ("b", "É", "Z", "a", "a", None, None, None)])
-    assert rows(trends.top_companies(facts, {"Z": "Zed"}, n=3)) == [(1, "a", 2, False), (2, "Z", 1, True), (3, "b", 1, False)]
+    leaders = trends.top_companies(facts, {"Z": "Zed"}, n=3)
+    assert rows(leaders) == [(1, "a", 2, False), (2, "Z", 1, True), (3, "b", 1, False)]
 
 
 def test_selections(spark):
@@ -76,7 +78,8 @@ def test_type_profile(spark, tmp_path):
         {"complaint_id": " 12.0", "date_received": "20240305", "date_sent": "20240305", "zip_code": "02301"},
         {"complaint_id": "-3", "date_received": "2024-03-05T10:00", "date_sent": None, "zip_code": "023XX"},
     ]
-    profile = {name: tuple(rest) for name, *rest in rows(type_profile(spark, write_tables(tmp_path, complaints=complaint_table(records))))}
+    folder = write_tables(tmp_path, complaints=complaint_table(records))
+    profile = {row[0]: row[1:] for row in rows(type_profile(spark, folder))}
     assert len(profile) == 16
     assert profile["complaint_id"] == (2, 2, 0, "integer")
     assert profile["date_received"] == (2, 1, 2, "timestamp")

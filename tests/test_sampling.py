@@ -35,7 +35,9 @@ def test_sizes_of_split_and_samples(corpus):
 
 def test_a_class_too_small_to_be_tested_does_not_empty_the_test_sample(corpus):
     split = split_and_balance(corpus.where(F.col("record_no").between(101, 112))).where("balanced")
-    assert Counter(rows(split, "side", "category")) == {("test", "usual"): 2, ("train", "usual"): 2, ("train", "rare"): 2}
+    assert rows(split.groupBy("side", "category").count()) == [
+        ("test", "usual", 2), ("train", "rare", 2), ("train", "usual", 2),
+    ]
 
 
 def test_the_split_depends_on_the_seed_but_not_on_the_layout(corpus):
@@ -46,7 +48,8 @@ def test_the_split_depends_on_the_seed_but_not_on_the_layout(corpus):
 
 
 def test_early_and_late_rows_have_the_same_chance(corpus):
-    shares = split_and_balance(corpus).groupBy(F.floor(F.col("record_no") / 10_000)).agg(F.avg((F.col("side") == "test").cast("int")))
+    tenth, is_test = F.floor(F.col("record_no") / 10_000), F.col("side") == "test"
+    shares = split_and_balance(corpus).groupBy(tenth).agg(F.avg(is_test.cast("int")))
     assert [share for _, share in rows(shares)] == pytest.approx([0.2] * 10, abs=0.02)
 
 
@@ -59,7 +62,8 @@ def test_samples_are_independent(corpus):
 
 def test_the_three_sampling_queries_share_one_split(spark, awkward_dir):
     split = rows(modelling.stratified_split(spark, awkward_dir))
-    texts = sorted((number, category, mult) for number, _, category, _, mult in sql_rows(awkward_dir, "dedup_with_weight"))
+    corpus = sql_rows(awkward_dir, "dedup_with_weight")
+    texts = sorted((number, category, mult) for number, _, category, _, mult in corpus)
     assert [row[:3] for row in split] == texts
     for side, query in [("train", modelling.balanced_training_sample), ("test", modelling.balanced_test_sample)]:
         sample = rows(query(spark, awkward_dir))

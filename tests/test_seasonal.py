@@ -57,7 +57,12 @@ def planted(months: int, seed: int, noise: float) -> np.ndarray:
 
 def components_of(spark, counts: dict[str, dict[int, int]]):
     facts = spark.createDataFrame(pa.Table.from_pylist([
-        {"company": name, "year": 2013 + month // 12, "year_month": f"{2013 + month // 12}-{month % 12 + 1:02}", "fact_count": int(n)}
+        {
+            "company": name,
+            "year": 2013 + month // 12,
+            "year_month": f"{2013 + month // 12}-{month % 12 + 1:02}",
+            "fact_count": int(n),
+        }
         for name, series in counts.items()
         for month, n in series.items()
     ]))
@@ -102,7 +107,8 @@ def test_the_decomposition_queries_agree_with_each_other(spark, sample_dir):
         "category": rows(seasonality.decompose_category_volumes(spark, sample_dir)),
         "company": rows(seasonality.decompose_company_volumes(spark, sample_dir)),
     }
-    assert [row[:3] for row in by_kind["category"]] == sorted(row[:3] for row in sql_rows(sample_dir, "monthly_log_series"))
+    monthly_counts = sorted(row[:3] for row in sql_rows(sample_dir, "monthly_log_series"))
+    assert [row[:3] for row in by_kind["category"]] == monthly_counts
     series = defaultdict(list)
     for kind, components in by_kind.items():
         for name, month, complaints, decomposable, trend, season, remainder in components:
@@ -114,7 +120,9 @@ def test_the_decomposition_queries_agree_with_each_other(spark, sample_dir):
         seasons = [[season for month, _, season in points if month.month == number] for number in range(1, 13)]
         means = [float(np.mean(each)) for each in seasons]
         factors += [(name, n + 1, len(seasons[n]), means[n]) for n in range(12) if kind == "category"]
-        summaries.append((kind, name, points[0][0], points[-1][0], points[-1][1] / points[0][1], 100 * (max(means) / min(means) - 1)))
+        (first_month, first_trend, _), (last_month, last_trend, _) = points[0], points[-1]
+        swing = 100 * (max(means) / min(means) - 1)
+        summaries.append((kind, name, first_month, last_month, last_trend / first_trend, swing))
     assert {kind for kind, _ in series} == {"category", "company"}
     assert_same_rows(seasonality.seasonal_factors(spark, sample_dir), factors)
     assert_same_rows(seasonality.trend_growth_summary(spark, sample_dir), summaries)

@@ -44,11 +44,13 @@ def test_length_quartiles(spark, data_dir):
         lengths = sorted(groups[category, year])
         assert (n, least, greatest) == (len(lengths), lengths[0], lengths[-1])
         for share, estimate in zip([0.25, 0.5, 0.75], quartiles):
-            assert estimate in [length for rank, length in enumerate(lengths, 1) if abs(rank - share * n) <= 0.002 * n + 1]
+            close_enough = [length for rank, length in enumerate(lengths, 1) if abs(rank - share * n) <= 0.002 * n + 1]
+            assert estimate in close_enough
 
 
 def test_heavy_templates(spark, data_dir):
-    filed = [(row["category"], row["narrative_clean"]) for row in records(data_dir, "build_narratives") if row["narrative_clean"]]
+    narratives = records(data_dir, "build_narratives")
+    filed = [(row["category"], row["narrative_clean"]) for row in narratives if row["narrative_clean"]]
     copies, totals = Counter(filed), Counter(category for category, _ in filed)
     found = rows(sketches.approx_heavy_templates(spark, data_dir))
     assert {row[:2] for row in found} >= {key for key, n in copies.items() if n >= max(2, 0.005 * totals[key[0]])}

@@ -1,5 +1,7 @@
 """A key with a third of all rows must give exact results and must not end up in one task."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -32,8 +34,8 @@ def skewed(spark):
 
 
 def largest_task_share(frame) -> float:
-    sizes = [n for n, _ in rows(frame.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max(F.hash("*")).alias("all")), "n", "all")]
-    return max(sizes) / sum(sizes)
+    sizes = Counter(row[0] for row in rows(frame.select(F.spark_partition_id(), "*")))
+    return max(sizes.values()) / sizes.total()
 
 
 def test_group_sizes_and_flags(skewed):

@@ -88,7 +88,8 @@ def run(spark, workspace, capsys):
     """Runs a command on the workspace and returns its exit status and output."""
 
     def command(*arguments) -> tuple[int, str]:
-        return cli.main([*map(str, arguments), "--workspace", workspace.folder]), capsys.readouterr().out.replace(" ", "")
+        status = cli.main([*map(str, arguments), "--workspace", workspace.folder])
+        return status, capsys.readouterr().out.replace(" ", "")
 
     with temporary_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
         yield command
@@ -100,13 +101,15 @@ def test_command_line_from_csv_to_dashboard(run, csv_folder, workspace):
         status, output = run(*arguments)
         assert status == 0 and "|OK|" in output and "DIFF" not in output
     assert "|selected|1|2|1.0|1|2024|2024|" in run("view", "overview", "--company", "A", "--first-year", 2024)[1]
-    reports = {path.parent.relative_to(workspace.path("reports")).as_posix() for path in Path(workspace.folder).rglob("*.csv")}
+    folder = Path(workspace.path("reports"))
+    reports = {path.parent.relative_to(folder).as_posix() for path in folder.rglob("*.csv")}
     assert reports >= {"subset/summary", "subset/year_by_category", "preparation/date_audit", "dashboard/id_faults"}
 
 
 def test_command_line_for_deliveries(run, tmp_path):
     write_tables(tmp_path, raw=complaint_table([{"narrative": "same"}]))
-    write_tables(tmp_path / "landing", updates=update_table([{"update_no": 1, "complaint_id": "2", "narrative": "same"}]))
+    delivery = update_table([{"update_no": 1, "complaint_id": "2", "narrative": "same"}])
+    write_tables(tmp_path / "landing", updates=delivery)
     assert "|unique|1|" in run("start-current", tmp_path / "raw.parquet")[1]
     assert "|1|unique|templated|false|" in run("merge", tmp_path / "landing")[1]
     assert "|1970-01-01|1|1|0|0|1|0|" in run("stream", "delivery-audit", tmp_path / "landing")[1]

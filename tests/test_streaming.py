@@ -92,9 +92,10 @@ def test_an_older_update_never_wins(spark, landing, crash):
         return {"update_no": number, "complaint_id": "5", "published_at": datetime(2026, 7, number), **values}
 
     job = updates.latest_complaint_state(landing.stream(schemas.COMPLAINT_UPDATES), landing.output)
-    landing.deliver(update_table([version(3, response="Closed"), version(2, narrative="text"), version(9, complaint_id="?")]))
+    newest, without_id = version(3, response="Closed"), version(9, complaint_id="?")
+    landing.deliver(update_table([newest, version(2, narrative="text"), without_id]))
     job.catch_up()
-    landing.deliver(update_table([version(1, company="A", narrative="old"), version(3, response="Closed"), version(9, complaint_id="?")]))
+    landing.deliver(update_table([version(1, company="A", narrative="old"), newest, without_id]))
     crash(job, "latest_state")
     job.catch_up()
     assert rows(job.result()) == [(5, 3, 3, datetime(2026, 7, 3), None, "Closed", False, datetime(2026, 7, 1))]
@@ -125,13 +126,16 @@ def test_each_csv_file_is_loaded_once(spark, landing, crash):
 
 def test_streamed_labels_equal_those_of_the_model(spark, landing, tmp_path, crash):
     texts = spark.createDataFrame(pa.table({
-        "record_no": range(12), "category": [CREDIT_REPORTING, MORTGAGE] * 6, "narrative_clean": ["bureau", "escrow"] * 6,
+        "record_no": range(12),
+        "category": [CREDIT_REPORTING, MORTGAGE] * 6,
+        "narrative_clean": ["bureau", "escrow"] * 6,
     }))
     model = LogisticClassifier.fit(prepare_training(texts, []))
     model.save(spark, str(tmp_path / "model"))
     probability = dict(rows(model.predict(texts), "narrative_clean", "probability"))
 
-    job = updates.classify_narratives(landing.stream(schemas.COMPLAINT_UPDATES), landing.output, str(tmp_path / "model"))
+    stream = landing.stream(schemas.COMPLAINT_UPDATES)
+    job = updates.classify_narratives(stream, landing.output, str(tmp_path / "model"))
     misfiled = {"update_no": 1, "complaint_id": "8", "narrative": "ESCROW!"}
     landing.deliver(update_table([misfiled, {"update_no": 2, "narrative": "XXXX"}]))
     crash(job, "labels")
