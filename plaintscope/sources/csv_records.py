@@ -44,11 +44,15 @@ class CsvFormat:
 def read_records(spark: SparkSession, folder: str, csv: CsvFormat, scratch: Scratch) -> DataFrame:
     """All records of all files below a folder."""
     filesystem.require(spark, folder, "CSV export")
-    is_large = F.col("_metadata.file_size") > csv.split_above_bytes
-    records = _read_whole(spark, folder, csv, ~is_large)
+    records = _read_whole(spark, folder, csv, ~is_oversized(csv))
     if filesystem.size_in_bytes(spark, folder) <= csv.split_above_bytes:
         return records
-    return records.unionByName(_read_in_pieces(scan_lines(spark, folder).where(is_large), csv, scratch))
+    return records.unionByName(read_in_pieces(scan_lines(spark, folder).where(is_oversized(csv)), csv, scratch))
+
+
+def is_oversized(csv: CsvFormat) -> Column:
+    """Whether a file is too large for one task. As a filter on a scan, it keeps the other files unread."""
+    return F.col("_metadata.file_size") > csv.split_above_bytes
 
 
 def scan_csv(reader: DataFrameReader | DataStreamReader, folder: str, csv: CsvFormat) -> DataFrame:
@@ -66,10 +70,10 @@ def scan_csv(reader: DataFrameReader | DataStreamReader, folder: str, csv: CsvFo
     )
 
 
-def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The physical lines of all files below a folder."""
+def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The physical lines of the given files, or of all files below a folder."""
     with _brief_listing(spark):
-        return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,13 +105,7 @@ def to_records(scanned: DataFrame, csv: CsvFormat) -> DataFrame:
     )
 
 
-def _read_whole(spark: SparkSession, folder: str, csv: CsvFormat, wanted: Column | None = None) -> DataFrame:
-    with _brief_listing(spark):
-        scanned = scan_csv(spark.read, folder, csv)
-    return to_records(with_path(scanned if wanted is None else scanned.where(wanted)), csv)
-
-
-def _read_in_pieces(lines: DataFrame, csv: CsvFormat, scratch: Scratch) -> DataFrame:
+def read_in_pieces(lines: DataFrame, csv: CsvFormat, scratch: Scratch) -> DataFrame:
     """The records of files that are too large for one task, after cutting them between records.
 
     Spark cannot split a CSV file with multi-line fields, because a task that starts in the middle
@@ -142,6 +140,12 @@ def _read_in_pieces(lines: DataFrame, csv: CsvFormat, scratch: Scratch) -> DataF
     return records.select(piece, "place", "fields").join(blocks, "piece").select(records.columns)
 
 
+def _read_whole(spark: SparkSession, folder: str, csv: CsvFormat, wanted: Column | None = None) -> DataFrame:
+    with _brief_listing(spark):
+        scanned = scan_csv(spark.read, folder, csv)
+    return to_records(with_path(scanned if wanted is None else scanned.where(wanted)), csv)
+
+
 def _quoting_at_blocks(lines: DataFrame) -> DataFrame:
     """Per block of lines: its `piece` number, whether it `starts_inside` quotes, and in which piece they opened."""
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

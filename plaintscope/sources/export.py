@@ -131,7 +131,9 @@ def standardize_columns(records: DataFrame) -> DataFrame:
 def file_number(path: Column) -> Column:
     """A file's number: from `file_no=` in its name or folder, else the last digits of its name, else null."""
     labelled = F.regexp_extract(path, "/file_no=(-?[0-9]++)/?[^/]*$", 1)
-    last_digits = F.regexp_extract(path, "([0-9]+)[^0-9/]*$", 1)
+    # Neither an escape in the path, such as %20 for a space, nor an extension such as .bz2 is a number.
+    name = F.regexp_replace(F.substring_index(path, "/", -1), r"%[0-9A-F]{2}|\.[a-z]\w*$", "_")
+    last_digits = F.regexp_extract(name, "([0-9]+)[^0-9]*$", 1)
     return F.when(labelled != "", labelled).when(last_digits != "", last_digits).try_cast("bigint")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plaintscope import schemas
 from plaintscope.domain import PRODUCT_RULES, ProductRule
 from plaintscope.operators.prepare import select_categories
+from plaintscope.operators.shaping import stack
 from plaintscope.session import run_together
 from plaintscope.sources import csv_records, filesystem
 from plaintscope.sources.csv_records import CsvFormat
@@ -15,6 +16,10 @@ from plaintscope.sources.scratch import Scratch
 from plaintscope.sources.tables import BatchedTable
 from plaintscope.streaming.job import StreamJob, file_reader
 
+_REGULAR, _OVERSIZED = "regular", "oversized"
+_SCHEMAS = {"subset": schemas.INGESTED_SUBSET, "quarantine": schemas.EXPORT_QUARANTINE}
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def export_ingest(
     spark: SparkSession,
@@ -24,22 +29,46 @@ def export_ingest(
     csv: CsvFormat = CsvFormat(),
     max_files: int | None = None,
 ) -> StreamJob:
-    """Append the records under study of every new file to `folder/subset`, and what is unsound to `folder/quarantine`.
+    """Append each new file's records under study to `folder/subset`, and what is unsound to `folder/quarantine`.
 
-    Each file is read by one task, which suits regular deliveries. Load one huge export with the batch stage.
+    Two queries share the files. One parses those of regular size, each in one task. The other only
+    watches for oversized ones and has them cut into pieces, so that they hold nothing else up.
     """
     filesystem.require(spark, csv_folder, "landing folder")
-    subset = BatchedTable(spark, filesystem.join(folder, "subset"), schemas.INGESTED_SUBSET)
-    quarantine = BatchedTable(spark, filesystem.join(folder, "quarantine"), schemas.EXPORT_QUARANTINE)
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        with Scratch(spark, "ingest") as scratch:
-            export = CsvExport(csv_records.to_records(batch, csv), scratch)
-            run_together(
-                spark,
-                lambda: subset.append(select_categories(export.records(), rules), batch_id),
-                lambda: quarantine.append(export.quarantine(), batch_id),
-            )
-
-    files = csv_records.with_path(csv_records.scan_csv(file_reader(spark, max_files), csv_folder, csv))
-    return StreamJob(spark, folder, {"subset": files.writeStream.foreachBatch(load)}, subset.read)
+
+    def store(export: CsvExport, lane: str, batch_id: int) -> None:
+        subset, quarantine = (_table(spark, folder, name, lane) for name in _SCHEMAS)
+        run_together(
+            spark,
+            lambda: subset.append(select_categories(export.records(), rules), batch_id),
+            lambda: quarantine.append(export.quarantine(), batch_id),
+        )
+
+    def load_regular(scanned: DataFrame, batch_id: int) -> None:
+        with Scratch(scanned.sparkSession, "ingest") as scratch:
+            store(CsvExport(csv_records.to_records(scanned, csv), scratch), _REGULAR, batch_id)
+
+    def load_oversized(files: DataFrame, batch_id: int) -> None:
+        # The limit on a batch's bytes or files keeps this list short.
+        if paths := [row.path for row in files.collect()]:
+            with Scratch(files.sparkSession, "ingest") as scratch:
+                parsed = csv_records.read_in_pieces(csv_records.scan_lines(scratch.spark, paths), csv, scratch)
+                store(CsvExport(parsed, scratch), _OVERSIZED, batch_id)
+
+    is_oversized = csv_records.is_oversized(csv)
+    regular = csv_records.scan_csv(file_reader(spark, max_files), csv_folder, csv).where(~is_oversized)
+    oversized = file_reader(spark, max_files).load(csv_folder, "binaryFile", _FILE_LISTING).where(is_oversized)
+    writers = {
+        _REGULAR: csv_records.with_path(regular).writeStream.foreachBatch(load_regular),
+        _OVERSIZED: oversized.select("path").writeStream.foreachBatch(load_oversized),
+    }
+    return StreamJob(spark, folder, writers, lambda: read_ingested(spark, folder))
+
+
+def read_ingested(spark: SparkSession, folder: str, name: str = "subset") -> DataFrame:
+    """The 'subset' or the 'quarantine' that `export_ingest` has stored in a folder so far."""
+    return stack(_table(spark, folder, name, lane).read() for lane in (_REGULAR, _OVERSIZED))
+
+
+def _table(spark: SparkSession, folder: str, name: str, lane: str) -> BatchedTable:
+    return BatchedTable(spark, filesystem.join(folder, name, lane), _SCHEMAS[name])

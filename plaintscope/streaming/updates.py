@@ -11,7 +11,7 @@ from plaintscope.functions import codes, text
 from plaintscope.functions.parsing import parse_id, parse_timestamp
 from plaintscope.operators.classify import LogisticClassifier
 from plaintscope.operators.shaping import named
-from plaintscope.operators.updates import new_texts, with_usable_id, without_usable_id
+from plaintscope.operators.updates import new_texts, once_per_update, with_usable_id, without_usable_id
 from plaintscope.sources import filesystem
 from plaintscope.sources.keyed_table import KeyedTable
 from plaintscope.sources.tables import BatchedTable
@@ -37,11 +37,9 @@ def latest_complaint_state(updates: DataFrame, folder: str) -> StreamJob:
     table = KeyedTable(spark, filesystem.join(folder, "latest_state"), _LATEST_STATE, ("complaint_id",))
     quarantine = KeyedTable(spark, filesystem.join(folder, "quarantine"), schemas.COMPLAINT_UPDATES, ("update_no",))
     version = ["update_no", "published_at", "company", "response", "has_narrative"]
+    versions = with_usable_id(updates).withColumn("has_narrative", text.has_narrative(F.col("narrative")))
     states = (
-        with_usable_id(updates)
-        .withColumn("has_narrative", text.has_narrative(F.col("narrative")))
-        .select("complaint_id", *version)
-        .dropDuplicates(["update_no"])
+        once_per_update(versions.select("complaint_id", *version))
         .groupBy("complaint_id")
         .agg(
             F.count("*").alias("versions"),
@@ -71,9 +69,9 @@ def delivery_audit(updates: DataFrame, folder: str, rules: Sequence[ProductRule]
         "with_narrative": narrated,
         "emptied": narrated & (text.normalize_text(F.col("narrative")) == ""),
     }
+    checked = updates.select("update_no", F.col("published_at").cast("date").alias("delivery_day"), *named(findings))
     audit = (
-        updates.select("update_no", F.col("published_at").cast("date").alias("delivery_day"), *named(findings))
-        .dropDuplicates(["update_no"])
+        once_per_update(checked)
         .groupBy("delivery_day")
         .agg(F.count("*").alias("updates"), *[F.count_if(name).alias(name) for name in findings])
     )

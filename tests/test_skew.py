@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from plaintscope.functions.text import text_key
 from plaintscope.operators import marts, ranking, skew
 from plaintscope.operators.duplicates import narrative_status
 from plaintscope.session import temporary_settings
@@ -56,6 +57,13 @@ def test_salted_join(spark, skewed, how):
     assert largest_task_share(joined) < 0.15
 
 
+def test_salted_join_on_digests(spark, skewed):
+    digest = text_key(F.col("key").cast("string"))
+    left, right = skewed.withColumn("key", digest), spark.range(100).toDF("key").withColumn("key", digest)
+    assert len(skew.hot_keys(left, "key")) == 1
+    assert rows(skew.salted_join(left, right, "key")) == rows(left.join(right, "key"))
+
+
 def test_positions_without_a_single_task(skewed):
     ranked = ranking.rank_all(skewed, "kind", "record_no")
     expected = sorted(range(ROWS), key=lambda number: (-(number % 7), number))

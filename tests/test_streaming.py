@@ -12,11 +12,12 @@ from pyspark.errors import StreamingQueryException
 from plaintscope import schemas
 from plaintscope.domain import CREDIT_REPORTING, MORTGAGE
 from plaintscope.operators.classify import LogisticClassifier, prepare_training
+from plaintscope.sources.csv_records import CsvFormat
 from plaintscope.sources.export import NO_PRODUCT_COLUMN, TOO_MANY_FIELDS
 from plaintscope.sources.keyed_table import KeyedTable
-from plaintscope.sources.tables import BatchedTable, StoredTable
+from plaintscope.sources.tables import StoredTable
 from plaintscope.streaming import complaints, updates
-from plaintscope.streaming.export import export_ingest
+from plaintscope.streaming.export import export_ingest, read_ingested
 from plaintscope.streaming.job import parquet_stream
 from tests.helpers import complaint_table, rows, update_table
 
@@ -106,22 +107,24 @@ def test_an_older_update_never_wins(spark, landing, crash):
 def test_the_audit_counts_a_redelivered_update_once(landing):
     faulty = {"update_no": 1, "published_at": datetime(2026, 7, 1, 23, 59), "date_received": "?", "narrative": "XXXX"}
     job = updates.delivery_audit(landing.stream(schemas.COMPLAINT_UPDATES), landing.output)
-    for delivery in ([faulty, {"update_no": 2, "published_at": datetime(2026, 12, 1), "product": None}], [faulty]):
+    not_studied = {"update_no": 2, "published_at": datetime(2026, 12, 1), "product": None}
+    for delivery in ([faulty] * 25_000 + [not_studied], [faulty]):
         landing.deliver(update_table(delivery))
         job.catch_up()
     assert rows(job.result()) == [(date(2026, 7, 1), 1, 1, 1, 1, 1, 1), (date(2026, 12, 1), 1, 0, 0, 0, 0, 0)]
 
 
-def test_each_csv_file_is_loaded_once(spark, landing, crash):
-    job = export_ingest(spark, str(landing.folder), landing.output)
-    (landing.folder / "export-1.csv").write_text('Product,Issue\nMortgage,"two\nlines"\nMortgage,a,b\nOther,c\n')
-    crash(job, "subset")
-    (landing.folder / "export-2.csv").write_text("ISSUE,product\nfees,Mortgage\n")
-    (landing.folder / "export-3.csv").write_text("Issue\n")
+@pytest.mark.parametrize("lane, split_above", [("regular", 1_000), ("oversized", 40)])
+def test_each_csv_file_is_loaded_once(spark, landing, crash, lane, split_above):
+    job = export_ingest(spark, str(landing.folder), landing.output, csv=CsvFormat(split_above_bytes=split_above))
+    (landing.folder / "export 1.csv").write_text('Product,Issue\nMortgage,"two\nlines"\nMortgage,a,b\nOther,c\n')
+    crash(job, f"subset/{lane}")
+    (landing.folder / "export 2.csv").write_text("ISSUE,product\nfees,Mortgage\n")
+    (landing.folder / "export 3.csv").write_text("Issue\n")
     job.catch_up()
     assert rows(job.result(), "file_no", "issue", "category") == [(1, "two\nlines", MORTGAGE), (2, "fees", MORTGAGE)]
-    quarantine = BatchedTable(spark, f"{landing.output}/quarantine", schemas.EXPORT_QUARANTINE)
-    assert rows(quarantine.read(), "file_no", "reason") == [(1, TOO_MANY_FIELDS), (3, NO_PRODUCT_COLUMN)]
+    quarantine = read_ingested(spark, landing.output, "quarantine")
+    assert rows(quarantine, "file_no", "reason") == [(1, TOO_MANY_FIELDS), (3, NO_PRODUCT_COLUMN)]
 
 
 def test_streamed_labels_equal_those_of_the_model(spark, landing, tmp_path, crash):
