@@ -14,6 +14,9 @@ ALL = "ALL"
 # A frequent-items sketch with m slots miscounts by at most 3.5 / m of all items.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+# Large sketches are merged in two steps, so that no task has to take one from every scan task.
+_MERGE_LANES = 1_024
+
 
 def approx_distinct_counts(facts: DataFrame, narratives: DataFrame, precision: int = 15) -> DataFrame:
     """Exact complaints and estimated distinct companies and texts per category and year, with 'ALL' totals.
@@ -30,7 +33,7 @@ def approx_distinct_counts(facts: DataFrame, narratives: DataFrame, precision: i
     sketches = (
         companies.unionByName(texts, allowMissingColumns=True)
         .where(in_years())
-        .groupBy("category", F.col("year").cast("string").alias("period"))
+        .groupBy("category", F.col("year").cast("string").alias("period"), _lane())
         .agg(
             total("complaints").alias("complaints"),
             sketch("company").alias("companies"),
@@ -62,11 +65,19 @@ def approx_heavy_templates(narratives: DataFrame, min_share: float = 0.005) -> D
     error = min_share / 5
     lowest_estimate = min_share - error
     candidates, slots = math.ceil(1 / (lowest_estimate - error)), math.ceil(_FREQUENT_ITEMS_ERROR / error)
-    frequent = F.call_function("approx_top_k", F.col("narrative_clean"), F.lit(candidates), F.lit(slots))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("narrative_clean"), F.lit(slots))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(slots))
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(candidates))
     return (
         narratives.where(F.col("narrative_clean") != "")
+        .groupBy("category", _lane())
+        .agg(sketch.alias("sketch"), F.count("*").alias("narratives"))
         .groupBy("category")
-        .agg(frequent.alias("frequent"), F.count("*").alias("narratives"))
-        .select("category", F.inline("frequent").alias("narrative_clean", "copies"), "narratives")
+        .agg(merged.alias("sketch"), F.sum("narratives").alias("narratives"))
+        .select("category", F.inline(frequent).alias("narrative_clean", "copies"), "narratives")
         .where((F.col("copies") >= 2) & (F.col("copies") >= lowest_estimate * F.col("narratives")))
     )
+
+
+def _lane() -> Column:
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")

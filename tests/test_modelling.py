@@ -13,6 +13,7 @@ from plaintscope.operators.classify import LogisticClassifier, SupportVectorClas
 from plaintscope.operators.features import VocabularySettings, fit_vocabulary
 from plaintscope.operators.shaping import constant_rows
 from plaintscope.plans import training
+from plaintscope.session import temporary_settings
 from plaintscope.sources.dataset import Dataset
 from plaintscope.sources.filesystem import MissingInputError
 from tests.helpers import assert_same_rows, narratives_of, rows
@@ -55,6 +56,8 @@ def test_vocabulary_limits(spark):
     corpus = documents(spark, ["all most"] * 9 + ["all rare"])
     assert fit_vocabulary(corpus, []).terms == ["all most", "most"]
     assert fit_vocabulary(corpus, [], VocabularySettings(1, 1.0, max_terms=2)).terms == ["all", "all most"]
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 2_000}):
+        assert fit_vocabulary(corpus, [], VocabularySettings(1, 1.0, max_terms=2)).terms == ["all", "all most"]
 
 
 def test_logistic_model_minimises_the_stated_objective(planted, logistic):

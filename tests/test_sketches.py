@@ -3,7 +3,9 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from plaintscope.operators.sketches import approx_heavy_templates
 from plaintscope.queries import sketches
 from tests.helpers import rows, run_sql
 
@@ -58,3 +60,13 @@ def test_heavy_templates(spark, data_dir):
         assert narratives == totals[category]
         assert abs(estimate - copies[category, text]) <= 0.001 * narratives
         assert copies[category, text] >= 0.003 * narratives
+
+
+def test_heavy_templates_among_far_more_texts_than_the_sketch_holds(spark):
+    number = F.col("id")
+    text = F.when(number % 3 == 0, "hot").when(number % 600 == 1, "light").when(number % 600 < 6, "just heavy")
+    narratives = spark.range(300_000, numPartitions=5).select(
+        F.lit("any").alias("category"), text.otherwise(number.cast("string")).alias("narrative_clean")
+    )
+    found = dict(rows(approx_heavy_templates(narratives), "narrative_clean", "copies"))
+    assert found == pytest.approx({"hot": 100_000, "just heavy": 1_500}, abs=300)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from plaintscope import schemas
 from plaintscope.domain import CREDIT_REPORTING, MORTGAGE
@@ -88,6 +89,17 @@ def test_a_late_copy_corrects_an_earlier_year(landing, crash):
     assert rows(job.result(), "year", "narratives", "templated") == [(2016, 5, 4), (2020, 1, 1), (2025, 4, 3)]
 
 
+def test_the_correction_survives_a_clock_that_was_set_back(landing, monkeypatch):
+    # Mirrored stamps fall from batch to batch.
+    unix_millis = F.unix_millis
+    monkeypatch.setattr(F, "unix_millis", lambda moment: -unix_millis(moment))
+    job = complaints.templated_share(landing.stream(schemas.COMPLAINTS), landing.output)
+    for year, texts in [(2016, ["one", "two"]), (2020, ["one", "one"]), (2025, ["one"])]:
+        landing.deliver(complaint_table({"narrative": text, "date_received": f"{year}-01-01"} for text in texts))
+        job.catch_up()
+    assert rows(job.result(), "year", "narratives", "templated") == [(2016, 2, 1), (2020, 2, 2), (2025, 1, 1)]
+
+
 def test_an_older_update_never_wins(spark, landing, crash):
     def version(number: int, **values) -> dict:
         return {"update_no": number, "complaint_id": "5", "published_at": datetime(2026, 7, number), **values}
