@@ -32,6 +32,15 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def free_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames uses."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     """A generator that turns each input row into the given rows of columns or constants."""
     structs = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]

@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plaintscope.operators.shaping import free_name
 from plaintscope.session import shuffle_partitions
 from plaintscope.sources.scratch import Scratch
 
@@ -30,10 +31,17 @@ def flag_repeated(rows: DataFrame, scopes: Scopes, row_id: str = "record_no") ->
     return counted.select(*rows.columns, *[(F.col(name) >= 2).alias(name) for name in scopes])
 
 
-def with_group_sizes(rows: DataFrame, scopes: Scopes, row_id: str = "record_no") -> DataFrame:
-    """As `flag_repeated`, with the exact number of rows that agree, the row itself included."""
+def with_group_sizes(
+    rows: DataFrame, scopes: Scopes, row_id: str = "record_no", repeated_only: bool = False
+) -> DataFrame:
+    """As `flag_repeated`, with the exact number of rows that agree, the row itself included.
+
+    `repeated_only` leaves out the rows that are alone in every scope, which spares them a shuffle.
+    """
     slices = _slices(scopes)
     counted = _count_through_delegates(rows, scopes, row_id)
+    if repeated_only:
+        counted = counted.where(F.array_max(F.array(*scopes)) >= 2)
     return counted.select(*rows.columns, *[F.max(name).over(slices).alias(name) for name in scopes])
 
 
@@ -96,9 +104,10 @@ def salted_join(
     if hot := hot_keys(left, key):
         by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
         salts = F.when(F.col(key).isin(*hot), F.element_at(by_key, F.col(key))).otherwise(1)
-    left = left.withColumn("_salt", _salt(row_id, F.when(F.col(key).isNull(), _salts(left)).otherwise(salts)))
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left.join(right, [key, "_salt"], how).drop("_salt")
+    salt = free_name("salt", left, right)
+    left = left.withColumn(salt, _salt(row_id, F.when(F.col(key).isNull(), _salts(left)).otherwise(salts)))
+    right = right.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return left.join(right, [key, salt], how).drop(salt)
 
 
 def running_total(
