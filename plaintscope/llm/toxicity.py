@@ -8,6 +8,7 @@ through Robustness", 2019).
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
@@ -42,14 +43,15 @@ _STEM_LENGTHS = range(3, 9)
 # The 0.1% point of the likelihood-ratio test, in nats.
 _SIGNIFICANT_GAIN = 5.4
 _MAX_TERM_BYTES = 100
-_MAX_SWEEPS = 200
+_VECTOR = "entries array<struct<term: int, value: int>>"
+_MAX_SWEEPS = 100
 _TOLERANCE = 1e-3
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W_]+")
 
 
 class ToxicityModel(NamedTuple):
-    """A text's logit is `bias` plus the weights of the terms in it. Stems end in '*'."""
+    """A text's logit is `bias` plus the weights of each distinct word in it and of that word's stems, marked '*'."""
 
     weights: dict[str, float]
     bias: float
@@ -88,10 +90,10 @@ def fit_toxicity(
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         examples = store(texts.join(sample, "id").select("text", "toxic"), scratch)
         terms = _telling_terms(examples, max_terms)
-        vectors = map_chunks(examples, partial(_vectors, terms=terms), "terms array<short>, toxic boolean", "text")
+        vectors = map_chunks(examples, partial(_vectors, terms=terms), f"{_VECTOR}, toxic boolean, n double", "text")
         swap = partial(_counterfactual_changes, terms=terms, identity_terms=identity_terms)
-        changes = map_chunks(examples, swap, "gained array<short>, lost array<short>, n double", "text")
-        vectors, changes = (_tally(rows, max_examples) for rows in (vectors.withColumn("n", F.lit(1.0)), changes))
+        changes = map_chunks(examples, swap, f"{_VECTOR}, n double", "text")
+        vectors, changes = _tally(vectors, max_examples), _tally(changes, max_examples)
     weights, bias = _minimise(vectors, changes, len(terms), counterfactual_weight, sparsity)
     return ToxicityModel({term: float(weight) for term, weight in zip(terms, weights) if weight > 0}, bias)
 
@@ -135,12 +137,12 @@ def _with_stems(vocabulary: pa.Array) -> pa.Array:
 
 
 def _as_terms(words: Words, terms: pa.Array, numbers: pa.Array) -> Words:
-    """Each text's distinct terms. `numbers` follows `_with_stems`, and is null for what is no term."""
+    """The terms of each text's distinct words. `numbers` follows `_with_stems`, and is null for what is no term."""
     forms = numbers.fill_null(-1).to_numpy().reshape(1 + len(_STEM_LENGTHS), -1).T
     words, _ = words.only((forms >= 0).any(axis=1)).counted()
     found = forms[words.codes].ravel()
     places = np.flatnonzero(found >= 0)
-    return Words(terms, found[places], np.searchsorted(places, forms.shape[1] * words.offsets)).counted()[0]
+    return Words(terms, found[places], np.searchsorted(places, forms.shape[1] * words.offsets))
 
 
 def _known_terms(texts: pa.Array, terms: list[str]) -> Words:
@@ -151,7 +153,7 @@ def _known_terms(texts: pa.Array, terms: list[str]) -> Words:
 def _term_counts(examples: pa.RecordBatch) -> tuple:
     words = unicode_words(examples["text"])
     terms = _with_stems(words.vocabulary).dictionary_encode()
-    present = _as_terms(words, terms.dictionary, terms.indices)
+    present, _ = _as_terms(words, terms.dictionary, terms.indices).counted()
     toxic = examples["toxic"].to_numpy(zero_copy_only=False)[owners_of(present.offsets)]
     count = partial(np.bincount, minlength=len(terms.dictionary))
     return terms.dictionary, count(present.codes), count(present.codes[toxic])
@@ -175,27 +177,28 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
 
 
 def _vectors(examples: pa.RecordBatch, terms: list[str]) -> tuple:
-    present = _known_terms(examples["text"], terms)
-    return pa.LargeListArray.from_arrays(present.offsets, present.codes), examples["toxic"]
+    present, counts = _known_terms(examples["text"], terms).counted()
+    entries = pa.StructArray.from_arrays([present.codes, counts], ["term", "value"])
+    return pa.LargeListArray.from_arrays(present.offsets, entries), examples["toxic"], np.ones(len(examples))
 
 
 def _counterfactual_changes(
     examples: pa.RecordBatch, terms: list[str], identity_terms: Sequence[Sequence[str]]
 ) -> tuple:
-    """The terms that each counterfactual gains and loses. Those of one sentence together have weight 1."""
+    """How each counterfactual changes the counts of the terms. Those of one sentence together have weight 1."""
     names = "|".join(re.escape(term) for group in identity_terms for term in group)
     mention = re.compile(rf"\b(?:{names})\b", re.IGNORECASE)
     texts = examples["text"].filter(pc.match_substring_regex(examples["text"], mention.pattern, ignore_case=True))
-    gained, lost, weights = [], [], []
+    changes, weights = [], []
     for text in texts.to_pylist():
         for sentence in filter(mention.search, _SENTENCE.findall(text)):
             present = _known_terms(pa.array([sentence, *counterfactuals(sentence, identity_terms)]), terms)
-            original, *variants = (set(present.codes[start:end].tolist()) for start, end in pairwise(present.offsets))
+            original, *variants = (Counter(own.tolist()) for own in np.split(present.codes, present.offsets[1:-1]))
             for variant in filter(original.__ne__, variants):
-                gained.append(sorted(variant - original))
-                lost.append(sorted(original - variant))
+                variant.subtract(original)
+                changes.append(sorted((term, change) for term, change in variant.items() if change))
                 weights.append(1 / len(variants))
-    return gained, lost, weights
+    return changes, weights
 
 
 def _tally(rows: DataFrame, limit: int) -> pa.Table:
@@ -205,11 +208,14 @@ def _tally(rows: DataFrame, limit: int) -> pa.Table:
     return summed.orderBy(F.desc("n"), F.xxhash64(*keys)).limit(limit).toArrow()
 
 
-def _rows_by_term(lists: pa.ChunkedArray, n_terms: int) -> list[np.ndarray]:
-    lists = lists.combine_chunks()
-    terms = lists.flatten().to_numpy()
-    rows = pc.list_parent_indices(lists).to_numpy()[np.argsort(terms, kind="stable")]
-    return [rows[start:end] for start, end in pairwise(offsets_of(np.bincount(terms, minlength=n_terms)))]
+def _columns(vectors: pa.Table, n_terms: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each term, the rows in which it has an entry and its values there."""
+    lists = vectors["entries"].combine_chunks()
+    terms, values = (column.to_numpy() for column in lists.flatten().flatten())
+    order = np.argsort(terms, kind="stable")
+    rows, values = pc.list_parent_indices(lists).to_numpy()[order], values[order].astype(np.float32)
+    bounds = offsets_of(np.bincount(terms, minlength=n_terms))
+    return [(rows[start:end], values[start:end]) for start, end in pairwise(bounds)]
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -222,32 +228,31 @@ def _minimise(
     """Coordinate descent on log loss + sparsity * sum of weights + counterfactual_weight * squared logit changes."""
     toxic, copies = vectors["toxic"].to_numpy(), vectors["n"].to_numpy()
     stiffness = 2 * counterfactual_weight * changes["n"].to_numpy()
-    holders, gainers, losers = (
-        _rows_by_term(lists, n_terms) for lists in (vectors["terms"], changes["gained"], changes["lost"])
-    )
+    columns = list(zip(_columns(vectors, n_terms), _columns(changes, n_terms)))
     weights, bias = np.zeros(n_terms), float(np.log((copies[toxic].sum() + 0.5) / (copies[~toxic].sum() + 0.5)))
     logits, drifts = np.full(len(toxic), bias), np.zeros(len(stiffness))
 
-    def newton_step(rows: np.ndarray | slice, slope: float, curvature: float) -> float:
-        chance = _sigmoid(logits[rows])
-        slope += (copies[rows] * (chance - toxic[rows])).sum()
-        curvature += (copies[rows] * chance * (1 - chance)).sum()
-        return min(max(-slope / (curvature + 1e-9), -1), 1)
+    def newton_step(rows: np.ndarray | slice, values: np.ndarray | int, slope: float, curvature: float) -> float:
+        chance, weighted = _sigmoid(logits[rows]), copies[rows] * values
+        slope += weighted @ (chance - toxic[rows])
+        curvature += weighted @ (values * chance * (1 - chance))
+        # Far from the optimum the curvature misleads, so no logit may move by much.
+        limit = 2 / np.max(values, initial=2)
+        return min(max(-slope / (curvature + 1e-9), -limit), limit)
 
     for _ in range(_MAX_SWEEPS):
         # Half an example of each class keeps the bias finite when a class is missing.
         prior = _sigmoid(bias)
-        step = newton_step(slice(None), prior - 0.5, prior * (1 - prior))
+        step = newton_step(slice(None), 1, prior - 0.5, prior * (1 - prior))
         bias, largest = bias + step, abs(step)
         logits += step
-        for term, (rows, up, down) in enumerate(zip(holders, gainers, losers)):
-            pull = stiffness[up] @ drifts[up] - stiffness[down] @ drifts[down]
-            step = max(newton_step(rows, sparsity + pull, stiffness[up].sum() + stiffness[down].sum()), -weights[term])
+        for term, ((rows, values), (pairs, shifts)) in enumerate(columns):
+            springs = stiffness[pairs] * shifts
+            step = max(newton_step(rows, values, sparsity + springs @ drifts[pairs], springs @ shifts), -weights[term])
             if step:
                 weights[term] += step
-                logits[rows] += step
-                drifts[up] += step
-                drifts[down] -= step
+                logits[rows] += step * values
+                drifts[pairs] += step * shifts
                 largest = max(largest, abs(step))
         if largest < _TOLERANCE:
             break
