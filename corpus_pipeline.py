@@ -11,6 +11,9 @@ from plaintscope.llm import bpe, decontamination, language, near_duplicates, que
 from plaintscope.llm.frames import store
 from plaintscope.sources.scratch import Scratch
 
+# Fifty short words. A repeat of this many bytes is copied text, not a common phrase.
+MIN_PASSAGE_BYTES = 250
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that have no main language: null ones, those without letters, and even mixtures.
@@ -31,7 +34,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts stay as they are.
     """
-    return repeats.without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return repeats.without_repeats(docs, MIN_PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
