@@ -28,14 +28,14 @@ def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's header against the sixteen expected columns, and whether the file will be accepted."""
     csv_folder, _ = _unpacked(Dataset(spark, data_dir))
-    files = export.check_files(spark, csv_folder)
+    files = export.check_headers(spark, csv_folder)
     return files.select("file_no", "header_fields", "unknown_fields", "missing_columns", "accepted")
 
 
 def line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's physical lines against its records, which shows that multi-line narratives stay whole."""
     csv_folder, _ = _unpacked(Dataset(spark, data_dir))
-    return export.line_reconciliation(spark, csv_folder, export.check_files(spark, csv_folder)).drop("path")
+    return export.line_reconciliation(spark, csv_folder, CsvExport.read(spark, csv_folder).files()).drop("path")
 
 
 def inspect_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,9 +38,9 @@ def _write_directly(files: DataFrame, folder: Path, subfolders: tuple[str, ...])
             for row in batch.to_pylist():
                 parent = folder.joinpath(*[f"{column}={row[column]}" for column in subfolders])
                 parent.mkdir(exist_ok=True, parents=True)
-                # Readers skip hidden files. They also skip empty ones, so those get an empty line.
+                # Readers skip hidden files.
                 draft = parent / f".{uuid.uuid4().hex}"
-                draft.write_bytes(row["csv_text"].encode() or b"\n")
+                draft.write_bytes(row["csv_text"].encode())
                 draft.rename(parent / f"file_no={row['file_no']}.csv")
             yield batch.select(["file_no"])
 

@@ -1,38 +1,55 @@
-"""The records of a folder of CSV files, as arrays of fields that are not yet bound to columns.
+"""The records of CSV files with multi-line fields, read by many tasks and without a shuffle.
 
-A record has `path`, `block`, `place` and `fields`. Within a file, (`block`, `place`) is the
-order of the records, the header first.
+Spark's CSV source gives such a file to a single task, since a task that starts in the middle cannot
+know whether it is inside quotes. Here files are read as blocks of lines. Each block of a large file
+first reports how it would end from either start, which settles how every block does start. Then all
+blocks, of small and large files alike, go through the same parser, so rows never depend on file size.
+
+A quote opens a quoted field only at the start of a field. Anywhere else it is an ordinary character.
 """
 
+import csv as python_csv
 import re
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from functools import cached_property
+from itertools import chain, groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from plaintscope.domain import EXPORT_COLUMNS
 from plaintscope.session import temporary_settings
-from plaintscope.sources import filesystem
 from plaintscope.sources.scratch import Scratch
 
-# The parser allocates its buffers anew for every file, and its default of a million dwarfs small files.
-READ_BUFFER_CHARACTERS = 64 * 1024
+# Tasks receive this module with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Pieces are hashed to tasks. With spare tasks, few of them have to write more than one.
-_TASKS_PER_PIECE = 4
+RECORDS_PER_BATCH = 2_000
+IGNORED_IN_HEADERS = "[ _-]"
 
-_USUAL_FIELDS = [f"field_{index}" for index in range(len(EXPORT_COLUMNS))]
-_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+_EMPTY_LINES = (b"", b"\r")
+_FILE_START = (False, 0)
+# Decoded text never holds a lone surrogate, so one can stand in for a carriage return.
+_HIDDEN_RETURN = "\ud800"
+_LONGEST_FIELD = 2**31 - 1
+_PARSED = """path string, file_index long, file_no long, record_in_file long, fields array<string>,
+    header_fields int, positions array<int>, block long, fragment binary"""
 
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How the files are written, and the size above which one is read by many tasks instead of one."""
+    """How the files are written, and the size of the blocks that a larger file is read in."""
 
     delimiter: str = ","
     encoding: str = "UTF-8"
-    split_above_bytes: int = 256 * 1024 * 1024
+    split_above_bytes: int = 128 * 1024 * 1024
 
     def __post_init__(self):
         if len(self.delimiter.encode()) != 1 or self.delimiter in '"\r\n':
@@ -41,37 +58,126 @@ class CsvFormat:
             raise ValueError(f"the encoding must be UTF-8, ISO-8859-1 or US-ASCII, not {self.encoding!r}")
 
 
-def read_records(spark: SparkSession, folder: str, csv: CsvFormat, scratch: Scratch) -> DataFrame:
-    """All records of all files below a folder."""
-    filesystem.require(spark, folder, "CSV export")
-    records = _read_whole(spark, folder, csv, ~is_oversized(csv))
-    if filesystem.size_in_bytes(spark, folder) <= csv.split_above_bytes:
-        return records
-    return records.unionByName(read_in_pieces(scan_lines(spark, folder).where(is_oversized(csv)), csv, scratch))
-
-
-def is_oversized(csv: CsvFormat) -> Column:
-    """Whether a file is too large for one task. As a filter on a scan, it keeps the other files unread."""
-    return F.col("_metadata.file_size") > csv.split_above_bytes
+class CsvFiles:
+    """Some CSV files, or all below a folder.
 
+    What is collected and broadcast is a few numbers per file and block, as in Spark's own list of splits.
+    """
 
-def scan_csv(reader: DataFrameReader | DataStreamReader, folder: str, csv: CsvFormat) -> DataFrame:
-    """A batch or streaming CSV scan by position. Headers stay in as records, as each file has its own."""
-    return reader.option("inputBufferSize", READ_BUFFER_CHARACTERS).csv(
-        folder,
-        schema=", ".join(f"{name} string" for name in [*_USUAL_FIELDS, "unusual_record"]),
-        columnNameOfCorruptRecord="unusual_record",
-        sep=csv.delimiter,
-        encoding=csv.encoding,
-        multiLine=True,
-        escape='"',
-        lineSep="\n",
-        recursiveFileLookup=True,
-    )
+    def __init__(self, paths: str | list[str], csv: CsvFormat, scratch: Scratch):
+        self._spark, self._csv, self._scratch = scratch.spark, csv, scratch
+        scan = scan_lines(self._spark, paths)
+        found = [(path, file_number(path)) for path in (name.replace(":///", ":/", 1) for name in scan.inputFiles())]
+        in_order = sorted(found, key=lambda file: (file[1] is not None, file[1], file[0]))
+        self._files = {path: (index, number) for index, (path, number) in enumerate(in_order)}
+        self._is_split = F.col("_metadata.file_size") > csv.split_above_bytes
+        self._scan = scan
+
+    def listing(self) -> DataFrame:
+        """The `path` and `file_no` of every file, also of those without a byte."""
+        numbers = pa.array([number for _, number in self._files.values()], pa.int64())
+        return self._spark.createDataFrame(pa.table({"path": pa.array(self._files, pa.string()), "file_no": numbers}))
+
+    def headers(self) -> DataFrame:
+        """The `path` and first record, `header`, of each file that has one. No other record is parsed."""
+        return self._headers(self._lines())
+
+    def records(self, names: Sequence[str], columns: Sequence[Column | str]) -> DataFrame:
+        """Store `path`, `record_in_file` (0 for the header) and the given `columns` of every record.
+
+        The columns may use a record's `fields`, its file's `file_no` and `file_index` (the place in
+        the order of the numbers), the number of `header_fields`, and the `positions` of the
+        header `names`, which are -1 for those that the file lacks.
+        """
+        csv, split_headers = self._csv, self._headers(self._lines(self._is_split)).collect() if self._starts else []
+        layouts = {path: _layout(header, names) for path, header in split_headers}
+        known = self._spark.sparkContext.broadcast((self._files, self._starts, layouts))
+
+        def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            files, starts, layouts = known.value
+            for (path, block, is_split), lines in _blocks(batches, csv):
+                layout = layouts.get(path)
+                for number, text, whole in _assemble(lines, *starts.get((path, block), _FILE_START)):
+                    if is_split and not whole:
+                        yield path, *files[path], number, None, None, None, block, text
+                    else:
+                        fields = _split_fields(text, csv)
+                        layout = layout or _layout(fields, names)
+                        yield path, *files[path], number, fields, *layout, None, None
+
+        def mend(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            files, _, layouts = known.value
+            for path, number, fields in _parse_fragments(batches, csv):
+                yield path, *files[path], number, fields, *layouts[path], None, None
+
+        kept = ["path", "record_in_file", *columns]
+        stored = self._store(_map_rows(self._lines(), parse, _PARSED).select(*kept, "block", "fragment"))
+        whole = stored.where(F.col("fragment").isNull()).drop("block", "fragment")
+        if not self._starts:
+            return whole
+        crossing = _gather_fragments(stored.where(F.col("fragment").isNotNull()))
+        return whole.unionByName(self._store(_map_rows(crossing, mend, _PARSED).select(*kept)))
+
+    @cached_property
+    def _starts(self) -> dict[tuple[str, int], tuple[bool, int]]:
+        """For each block of the split files: whether it starts inside quotes, and how many records began before."""
+        csv = self._csv
+
+        def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for (path, block, _), lines in _blocks(batches, csv):
+                inside, begun = [False, True], [0, 0]
+                for _, line, ends_inside in lines:
+                    for start in (False, True):
+                        begun[start] += not inside[start] and line not in _EMPTY_LINES
+                        inside[start] = ends_inside[inside[start]]
+                yield path, block, inside, begun
+
+        schema = "path string, block long, ends_inside array<boolean>, begun array<long>"
+        with self._fixed_blocks():
+            surveyed = sorted(_map_rows(self._lines(self._is_split), survey, schema).collect())
+        starts = {}
+        for _, blocks in groupby(surveyed, itemgetter(0)):
+            inside, before = _FILE_START
+            for path, block, ends_inside, begun in blocks:
+                starts[path, block] = inside, before
+                inside, before = ends_inside[inside], before + begun[inside]
+        return starts
+
+    def _headers(self, lines: DataFrame) -> DataFrame:
+        csv, starts = self._csv, self._spark.sparkContext.broadcast(self._starts)
+
+        def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for (path, block, _), own in _blocks(batches, csv):
+                for number, text, _ in islice(_assemble(own, *starts.value.get((path, block), _FILE_START)), 1):
+                    if number == 0:
+                        yield path, number, block, text
+
+        fragments = _map_rows(lines, beginnings, "path string, record_in_file long, block long, fragment binary")
+        schema = "path string, record_in_file long, header array<string>"
+        parsed = _map_rows(_gather_fragments(fragments), lambda batches: _parse_fragments(batches, csv), schema)
+        return self._store(parsed.drop("record_in_file"))
+
+    def _lines(self, wanted: Column | None = None) -> DataFrame:
+        return with_path(self._scan if wanted is None else self._scan.where(wanted)).select(
+            "path",
+            F.col("_metadata.file_block_start").alias("block"),
+            self._is_split.alias("is_split"),
+            F.col("value").cast("binary").alias("line"),
+        )
+
+    def _store(self, rows: DataFrame) -> DataFrame:
+        with self._fixed_blocks():
+            return self._scratch.materialize(rows)
+
+    def _fixed_blocks(self):
+        """Make every scan cut the same blocks, whatever the session's settings and the cluster's size."""
+        size = self._csv.split_above_bytes
+        settings = {"maxPartitionBytes": size, "minPartitionNum": 1, "openCostInBytes": size // 40}
+        return temporary_settings(self._spark, {f"spark.sql.files.{key}": value for key, value in settings.items()})
 
 
 def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The physical lines of the given files, or of all files below a folder."""
+    """The physical lines of the given files, or of all files below a folder, without a byte order mark."""
     with _brief_listing(spark):
         return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
 
@@ -87,102 +193,82 @@ def with_path(scan: DataFrame) -> DataFrame:
     return scan.withColumn("path", F.col("_metadata.file_path"))
 
 
-def to_records(scanned: DataFrame, csv: CsvFormat) -> DataFrame:
-    """Number the rows of `scan_csv` and gather their fields. Empty lines are dropped.
+def file_number(path: str) -> int | None:
+    """A file's number: from `file_no=` in its name or folder, else the last digits of its name, else None."""
+    # Neither an escape in the path, such as %20 for a space, nor an extension such as .bz2 is a number.
+    name = re.sub(r"%[0-9A-F]{2}|\.[a-z]\w*$", "_", path.rpartition("/")[2])
+    found = re.search("/file_no=(-?[0-9]+)/?[^/]*$", path) or re.search("([0-9]+)[^0-9]*$", name)
+    return int(found[1]) if found and -(2**63) <= int(found[1]) < 2**63 else None
 
-    Spark pads or cuts a record that has not the usual number of fields, but also hands over its
-    text. That text is split here, because whether it is too long depends on its file's header.
-    """
-    *leading, last = _USUAL_FIELDS
-    unusual = F.regexp_replace("unusual_record", r"\A[\r\n]+|\r\z", "")
-    fields = F.when(F.col("unusual_record").isNull(), F.array(*leading, _without_carriage_return(F.col(last))))
-    is_empty_line = F.col(leading[0]).eqNullSafe("\r") & unusual.eqNullSafe("")
-    return scanned.where(~is_empty_line).select(
-        "path",
-        F.lit(0).cast("bigint").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        fields.otherwise(_split_fields(unusual, csv)).alias("fields"),
-    )
-
-
-def read_in_pieces(lines: DataFrame, csv: CsvFormat, scratch: Scratch) -> DataFrame:
-    """The records of files that are too large for one task, after cutting them between records.
-
-    Spark cannot split a CSV file with multi-line fields, because a task that starts in the middle
-    cannot know whether it is inside quotes. It can split the file's lines, though, and a line feed
-    is inside quotes exactly if an odd number of the lines so far open or close a quoted field.
-    """
-    # Stored once, so that both passes see the same blocks even if the cluster changes in between.
-    lines = scratch.materialize(with_path(lines).select(
-        "path",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        _crosses_quotes(F.col("value"), csv).alias("crosses"),
-        "value",
-    ))
-    blocks = scratch.materialize(_quoting_at_blocks(lines))
-
-    # Every block becomes a piece, but for its first lines if they finish a record of an earlier block.
-    finishes_record = F.col("starts_inside") & (F.col("line_no") <= F.coalesce("first_crossing", "line_no"))
-    folder = scratch.path("pieces")
-    (
-        lines.join(blocks, ["path", "block"])
-        .withColumn("piece", F.when(finishes_record, F.col("opened_in")).otherwise(F.col("piece")))
-        .repartition(_TASKS_PER_PIECE * blocks.count() + 1, "piece")
-        .sortWithinPartitions("piece", "block", "line_no")
-        .select("piece", "value")
-        .write.partitionBy("piece")
-        .options(maxRecordsPerFile=0, lineSep="\n")
-        .text(folder)
-    )
-    records = _read_whole(scratch.spark, folder, csv)
-    piece = F.regexp_extract("path", "/piece=([0-9]+)/[^/]*$", 1).cast("bigint").alias("piece")
-    return records.select(piece, "place", "fields").join(blocks, "piece").select(records.columns)
-
-
-def _read_whole(spark: SparkSession, folder: str, csv: CsvFormat, wanted: Column | None = None) -> DataFrame:
-    with _brief_listing(spark):
-        scanned = scan_csv(spark.read, folder, csv)
-    return to_records(with_path(scanned if wanted is None else scanned.where(wanted)), csv)
+
+def header_key(name: str) -> str:
+    """A header name without what may differ between files: case, spaces, hyphens and underscores."""
+    return re.sub(IGNORED_IN_HEADERS, "", name).lower()
+
+
+def _layout(header: list[str], names: Sequence[str]) -> tuple[int, list[int]]:
+    keys = list(map(header_key, header))
+    return len(keys), [keys.index(key) if key in keys else -1 for key in map(header_key, names)]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], csv: CsvFormat) -> Iterator[tuple[tuple, Iterator[tuple]]]:
+    """The lines of each block, with whether they end inside quotes if they start outside, and if they start inside."""
+    delimiter = f"\\x{ord(csv.delimiter):02x}"
+    quoted, plain = '(?:[^"]|"")*', f'(?:[^"{delimiter}][^{delimiter}]*)?{delimiter}'
+    opens = f'(?:(?:"{quoted}")?{plain})*"{quoted}'
+
+    def lines_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        patterns = f"^{opens}$", f'^{quoted}(?:"{plain}{opens})?$'
+        columns = [*batch.columns, *[pc.match_substring_regex(batch["line"], pattern) for pattern in patterns]]
+        *key, lines, from_outside, from_inside = (column.to_numpy(zero_copy_only=False).tolist() for column in columns)
+        return zip(zip(*key), lines, zip(from_outside, from_inside))
+
+    return groupby(chain.from_iterable(map(lines_of, batches)), itemgetter(0))
+
+
+def _assemble(lines: Iterable[tuple], inside: bool, begun: int) -> Iterator[tuple[int, bytes, bool]]:
+    """Each record of a block: its number, its text, and whether that is whole or goes on in another block."""
+    parts, whole = [], not inside
+    for _, line, ends_inside in lines:
+        if inside or line not in _EMPTY_LINES:
+            begun += not inside
+            parts.append(line)
+            if not (inside := ends_inside[inside]):
+                yield begun - 1, b"\n".join(parts), whole
+                parts, whole = [], True
+    if parts:
+        yield begun - 1, b"\n".join(parts), False
 
 
-def _quoting_at_blocks(lines: DataFrame) -> DataFrame:
-    """Per block of lines: its `piece` number, whether it `starts_inside` quotes, and in which piece they opened."""
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("path", "block").agg(
-        F.min("line_no").alias("piece"),
-        F.count_if("crosses").alias("crossings"),
-        F.min(F.when(F.col("crosses"), F.col("line_no"))).alias("first_crossing"),
-    )
-    return blocks.withColumns({
-        "starts_inside": F.sum("crossings").over(earlier) % 2 == 1,
-        "opened_in": F.last(F.when(F.col("crossings") > 0, F.col("piece")), ignorenulls=True).over(earlier),
-    })
+def _split_fields(record: bytes, csv: CsvFormat) -> list[str]:
+    text = record.removesuffix(b"\r").decode(csv.encoding, "replace")
+    python_csv.field_size_limit(_LONGEST_FIELD)
+    # Python's reader would take any other carriage return for the end of the record.
+    fields = next(python_csv.reader([text.replace("\r", _HIDDEN_RETURN)], delimiter=csv.delimiter))
+    return [field.replace(_HIDDEN_RETURN, "\r") for field in fields] if "\r" in text else fields
 
 
-def _crosses_quotes(line: Column, csv: CsvFormat) -> Column:
-    """Whether a line leaves a quoted field open, or closes one. A stray quote within a field does neither."""
-    delimiter = re.escape(csv.delimiter)
-    field = f'(?:"{_INSIDE_QUOTES}"|[^"{delimiter}]*+)'
-    opens = f'(?:{field}{delimiter})*+"{_INSIDE_QUOTES}'
-    closes = rf'{_INSIDE_QUOTES}"(?:{delimiter}{field})*+\r?'
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return (quotes % 2 == 1) & line.rlike(rf"\A(?:{opens}|{closes})\z")
+def _gather_fragments(fragments: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("block", "fragment")))["fragment"]
+    return fragments.groupBy("path", "record_in_file").agg(in_order.alias("fragments"))
 
 
-def _split_fields(record: Column, csv: CsvFormat) -> Column:
-    delimiter = re.escape(csv.delimiter)
-    field = f'{delimiter}((?:"{_INSIDE_QUOTES}")?[^{delimiter}]*+)'
+def _parse_fragments(batches: Iterator[pa.RecordBatch], csv: CsvFormat) -> Iterator[tuple]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield row["path"], row["record_in_file"], _split_fields(b"\n".join(row["fragments"]), csv)
 
-    def unquoted(text: Column) -> Column:
-        inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
-        return F.when(text.startswith('"') & text.endswith('"'), inner).otherwise(text)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(csv.delimiter), record), F.lit(field)), unquoted)
+def _map_rows(rows: DataFrame, convert: Callable[[Iterator], Iterator[tuple]], schema: str) -> DataFrame:
+    """`mapInArrow` for a function that yields tuples."""
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        converted = convert(batches)
+        while batch := list(islice(converted, RECORDS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(batch, row_type))
 
-def _without_carriage_return(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return rows.mapInArrow(in_batches, schema)
 
 
 def _brief_listing(spark: SparkSession):

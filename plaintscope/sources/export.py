@@ -5,47 +5,36 @@ bound by its own header. A file without a Product column is rejected. A record w
 than its header is set aside, and one with fewer is filled with nulls.
 """
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaintscope.domain import EXPORT_COLUMNS, EXPORT_HEADERS, MISSING_MARKERS
-from plaintscope.operators.skew import running_total
-from plaintscope.sources import csv_records
-from plaintscope.sources.csv_records import CsvFormat
+from plaintscope.sources import csv_records, filesystem
+from plaintscope.sources.csv_records import IGNORED_IN_HEADERS, CsvFiles, CsvFormat, header_key
 from plaintscope.sources.scratch import Scratch
 
 NO_PRODUCT_COLUMN = "file has no Product column"
 TOO_MANY_FIELDS = "record has more fields than its header"
 
-_IGNORED_IN_HEADERS = "[ _-]"
+_EXPECTED_KEYS = {column: header_key(header) for column, header in EXPORT_HEADERS.items()}
 
-
-def _header_key(name: str) -> str:
-    return re.sub(_IGNORED_IN_HEADERS, "", name).lower()
-
-
-_EXPECTED_KEYS = {column: _header_key(header) for column, header in EXPORT_HEADERS.items()}
+# A record number holds the place of its file above this many bits, and its own place in the file below.
+_RECORD_BITS = 38
 
 
 class CsvExport:
-    """Parsed CSV files. They are parsed once, into scratch space, and every view reads from there."""
+    """Parsed CSV files. They are parsed and bound once, into scratch space, and every view reads from there."""
 
-    def __init__(self, parsed: DataFrame, scratch: Scratch, listing: DataFrame | None = None):
-        """Take records as `csv_records` gives them. A `listing` of the files adds those that have none."""
-        self._scratch = scratch
-        self._parsed = scratch.materialize(parsed)
-        self._blocks = scratch.materialize(_describe_blocks(self._parsed))
-        self._listing = listing
+    def __init__(self, files: CsvFiles):
+        self._listing = files.listing()
+        self._bound = files.records(list(EXPORT_HEADERS.values()), _bound_columns())
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, csv: CsvFormat = CsvFormat()) -> "CsvExport":
         """Parse a CSV file, or all files below a folder."""
-        scratch = Scratch(spark, "export")
-        parsed = csv_records.read_records(spark, folder, csv, scratch)
-        return cls(parsed, scratch, csv_records.list_files(spark, folder))
+        return cls(_open(spark, folder, csv))
 
     def records(self, columns: Sequence[str] = EXPORT_COLUMNS, numbered: bool = False) -> DataFrame:
         """The sound records of the accepted files: `file_no` and the wanted columns, all as text.
@@ -54,55 +43,37 @@ class CsvExport:
         """
         if unknown := set(columns) - set(EXPORT_COLUMNS):
             raise ValueError(f"the export has no columns {sorted(unknown)}")
-        blocks, numbering = self._blocks, []
-        if numbered:
-            blocks = running_total(blocks, F.col("rows"), ["file_no", "path", "block"], "rows_through", self._scratch)
-            numbering = [(F.col("rows_through") - F.col("rows") + F.col("index")).alias("record_no")]
-        values = F.transform("fields", lambda field: F.when(~field.isin(*MISSING_MARKERS), field))
-        return (
-            self._checked(blocks)
-            .where(F.col("reason").isNull() & (F.col("record_in_file") > 0))
-            .withColumn("values", values)
-            .select(*numbering, "file_no", *[F.get("values", f"positions.{name}").alias(name) for name in columns])
-        )
+        sound = self._bound.where(F.col("reason").isNull() & (F.col("record_in_file") > 0))
+        return sound.select(*["record_no"] * numbered, "file_no", *columns)
 
     def quarantine(self) -> DataFrame:
-        """Everything that `records` leaves out, with the `reason`. `record_in_file` is 0 for a header."""
-        set_aside = (
-            self._checked(self._blocks)
-            .where(F.col("reason").isNotNull())
-            .select("path", "file_no", "record_in_file", "reason", "fields")
-        )
-        if self._listing is None:
-            return set_aside
-        blank_files = self._listing.join(self._blocks, "path", "left_anti").select(
-            "path", file_number(F.col("path")).alias("file_no"), F.lit(NO_PRODUCT_COLUMN).alias("reason")
+        """Everything that `records` leaves out, with the `reason`.
+
+        `record_in_file` is 0 for a header, and null for a file that has no record at all.
+        """
+        set_aside = self._bound.where(F.col("reason").isNotNull())
+        blank_files = self._listing.join(self._headers(), "path", "left_anti")
+        return set_aside.select("path", "file_no", "record_in_file", "reason", "fields").unionByName(
+            blank_files.withColumn("reason", F.lit(NO_PRODUCT_COLUMN)), allowMissingColumns=True
         )
-        return set_aside.unionByName(blank_files, allowMissingColumns=True)
 
     def files(self) -> DataFrame:
-        """As `check_files`, without parsing the files again."""
-        return _describe_files(self._blocks, self._listing)
+        """As `check_headers`, with each file's number of `records` of any length."""
+        counts = self._bound.groupBy("path").agg(F.max("record_in_file").alias("records"))
+        return _describe_files(self._listing, self._headers()).join(counts, "path", "left").fillna({"records": 0})
 
-    def _checked(self, blocks: DataFrame) -> DataFrame:
-        """Each parsed record beside its block, with its place and with the `reason` to set it aside, if any."""
-        index = F.col("place") - F.col("first_place")
-        is_too_long = F.size("fields") > F.col("header_fields")
-        return self._parsed.join(blocks, ["path", "block"]).withColumns({
-            "index": index,
-            "record_in_file": F.col("rows_before") + index,
-            "reason": F.when(F.col("positions.product") < 0, NO_PRODUCT_COLUMN).when(is_too_long, TOO_MANY_FIELDS),
-        })
+    def _headers(self) -> DataFrame:
+        return self._bound.where(F.col("record_in_file") == 0).select("path", F.col("fields").alias("header"))
 
 
-def check_files(spark: SparkSession, folder: str, csv: CsvFormat = CsvFormat()) -> DataFrame:
-    """One row per file: its `header`, how that compares with the expected one, and its `records` of any length."""
-    parsed = csv_records.read_records(spark, folder, csv, Scratch(spark, "export"))
-    return _describe_files(_describe_blocks(parsed), csv_records.list_files(spark, folder))
+def check_headers(spark: SparkSession, folder: str, csv: CsvFormat = CsvFormat()) -> DataFrame:
+    """One row per file: its `header` and how that compares with the expected one. No other record is parsed."""
+    files = _open(spark, folder, csv)
+    return _describe_files(files.listing(), files.headers())
 
 
 def line_reconciliation(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
-    """Each file's physical lines after the header, against the records that `check_files` found in it.
+    """Each file's physical lines after the header, against the records that `CsvExport.files` found in it.
 
     The lines are counted by a separate scan that knows nothing of CSV. The surplus is the line
     breaks inside narratives and the empty lines.
@@ -119,7 +90,7 @@ def line_reconciliation(spark: SparkSession, folder: str, files: DataFrame) -> D
 
 def standardize_columns(records: DataFrame) -> DataFrame:
     """Bind an export that was loaded some other way, under its published headers, to the sixteen text columns."""
-    present = {_header_key(name): name for name in reversed(records.columns)}
+    present = {header_key(name): name for name in reversed(records.columns)}
     if _EXPECTED_KEYS["product"] not in present:
         raise ValueError(f"there is no Product column among {records.columns}")
     return records.select([
@@ -128,62 +99,47 @@ def standardize_columns(records: DataFrame) -> DataFrame:
     ])
 
 
-def file_number(path: Column) -> Column:
-    """A file's number: from `file_no=` in its name or folder, else the last digits of its name, else null."""
-    labelled = F.regexp_extract(path, "/file_no=(-?[0-9]++)/?[^/]*$", 1)
-    # Neither an escape in the path, such as %20 for a space, nor an extension such as .bz2 is a number.
-    name = F.regexp_replace(F.substring_index(path, "/", -1), r"%[0-9A-F]{2}|\.[a-z]\w*$", "_")
-    last_digits = F.regexp_extract(name, "([0-9]+)[^0-9]*$", 1)
-    return F.when(labelled != "", labelled).when(last_digits != "", last_digits).try_cast("bigint")
+def _open(spark: SparkSession, folder: str, csv: CsvFormat) -> CsvFiles:
+    filesystem.require(spark, folder, "CSV export")
+    return CsvFiles(folder, csv, Scratch(spark, "export"))
 
 
-def _describe_blocks(parsed: DataFrame) -> DataFrame:
-    """One row per block of records, with where it lies in its file and where that file has each column."""
-    whole_file = Window.partitionBy("path")
-    so_far = whole_file.orderBy("block")
-    positions = [(F.array_position("keys", key) - 1).cast("int").alias(name) for name, key in _EXPECTED_KEYS.items()]
-    return (
-        parsed.groupBy("path", "block")
-        .agg(
-            F.count("*").alias("rows"),
-            F.min("place").alias("first_place"),
-            F.min_by("fields", "place").alias("first_record"),
-        )
-        .withColumns({
-            "file_no": file_number(F.col("path")),
-            "header": F.first("first_record").over(so_far),
-            "rows_before": F.sum("rows").over(so_far) - F.col("rows"),
-            "records": F.sum("rows").over(whole_file) - 1,
-        })
-        .withColumns({"header_fields": F.size("header"), "keys": _header_keys(F.col("header"))})
-        .withColumn("positions", F.struct(*positions))
-        .drop("first_record", "keys")
-    )
+def _bound_columns() -> list[Column]:
+    """What is stored of a record. Its raw `fields` are kept only if it is a header or is set aside."""
+    fields, positions = F.col("fields"), {name: F.col("positions")[index] for index, name in enumerate(EXPORT_HEADERS)}
+    is_too_long = F.size(fields) > F.col("header_fields")
+    reason = F.when(positions["product"] < 0, NO_PRODUCT_COLUMN).when(is_too_long, TOO_MANY_FIELDS)
+    markers = F.lit(list(MISSING_MARKERS))
+    values = {name: F.get(fields, position) for name, position in positions.items()}
+    return [
+        F.col("file_no"),
+        (F.shiftleft("file_index", _RECORD_BITS) + F.col("record_in_file")).alias("record_no"),
+        reason.alias("reason"),
+        F.when(reason.isNotNull() | (F.col("record_in_file") == 0), fields).alias("fields"),
+        *[F.when(~F.array_contains(markers, value), value).alias(name) for name, value in values.items()],
+    ]
 
 
-def _describe_files(blocks: DataFrame, listing: DataFrame | None) -> DataFrame:
-    files = blocks.where(F.col("rows_before") == 0).select("path", "header", "records")
-    if listing is not None:
-        files = listing.join(files, "path", "left")
+def _describe_files(listing: DataFrame, headers: DataFrame) -> DataFrame:
     absent = [F.when(~F.array_contains("keys", key), name) for name, key in sorted(_EXPECTED_KEYS.items())]
     return (
-        files.withColumn("header", F.coalesce("header", F.array()))
+        listing.join(headers, "path", "left")
+        .withColumn("header", F.coalesce("header", F.array()))
         .withColumn("keys", _header_keys(F.col("header")))
         .select(
             "path",
-            file_number(F.col("path")).alias("file_no"),
+            "file_no",
             "header",
             F.size("header").alias("header_fields"),
             F.size(F.filter("keys", lambda key: ~key.isin(*_EXPECTED_KEYS.values()))).alias("unknown_fields"),
             F.concat_ws(",", *absent).alias("missing_columns"),
             F.array_contains("keys", _EXPECTED_KEYS["product"]).alias("accepted"),
-            F.coalesce("records", F.lit(0)).alias("records"),
         )
     )
 
 
 def _header_keys(header: Column) -> Column:
     def key(name: Column) -> Column:
-        return F.lower(F.regexp_replace(F.coalesce(name, F.lit("")), _IGNORED_IN_HEADERS, ""))
+        return F.lower(F.regexp_replace(name, IGNORED_IN_HEADERS, ""))
 
     return F.transform(header, key)

@@ -1,22 +1,24 @@
 """Loading CSV files into the subset as they arrive."""
 
+import json
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plaintscope import schemas
 from plaintscope.domain import PRODUCT_RULES, ProductRule
 from plaintscope.operators.prepare import select_categories
-from plaintscope.operators.shaping import stack
 from plaintscope.session import run_together
-from plaintscope.sources import csv_records, filesystem
-from plaintscope.sources.csv_records import CsvFormat
+from plaintscope.sources import filesystem
+from plaintscope.sources.csv_records import CsvFiles, CsvFormat
 from plaintscope.sources.export import CsvExport
 from plaintscope.sources.scratch import Scratch
 from plaintscope.sources.tables import BatchedTable
-from plaintscope.streaming.job import StreamJob, file_reader
+from plaintscope.streaming.job import StreamJob, checkpoint_folder, file_reader
 
-_REGULAR, _OVERSIZED = "regular", "oversized"
+_QUERY = "arrivals"
 _SCHEMAS = {"subset": schemas.INGESTED_SUBSET, "quarantine": schemas.EXPORT_QUARANTINE}
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -31,44 +33,37 @@ def export_ingest(
 ) -> StreamJob:
     """Append each new file's records under study to `folder/subset`, and what is unsound to `folder/quarantine`.
 
-    Two queries share the files. One parses those of regular size, each in one task. The other only
-    watches for oversized ones and has them cut into pieces, so that they hold nothing else up.
+    The stream keeps track of the files, and each batch of them goes through the same reader as a whole export.
     """
     filesystem.require(spark, csv_folder, "landing folder")
+    subset, quarantine = (_table(spark, folder, name) for name in _SCHEMAS)
 
-    def store(export: CsvExport, lane: str, batch_id: int) -> None:
-        subset, quarantine = (_table(spark, folder, name, lane) for name in _SCHEMAS)
-        run_together(
-            spark,
-            lambda: subset.append(select_categories(export.records(), rules), batch_id),
-            lambda: quarantine.append(export.quarantine(), batch_id),
-        )
+    def load(arrivals: DataFrame, batch_id: int) -> None:
+        paths = _files_of_batch(spark, checkpoint_folder(folder, _QUERY), batch_id)
+        with Scratch(arrivals.sparkSession, "ingest") as scratch:
+            export = CsvExport(CsvFiles(paths, csv, scratch))
+            run_together(
+                spark,
+                lambda: subset.append(select_categories(export.records(), rules), batch_id),
+                lambda: quarantine.append(export.quarantine(), batch_id),
+            )
 
-    def load_regular(scanned: DataFrame, batch_id: int) -> None:
-        with Scratch(scanned.sparkSession, "ingest") as scratch:
-            store(CsvExport(csv_records.to_records(scanned, csv), scratch), _REGULAR, batch_id)
-
-    def load_oversized(files: DataFrame, batch_id: int) -> None:
-        # The limit on a batch's bytes or files keeps this list short.
-        if paths := [row.path for row in files.collect()]:
-            with Scratch(files.sparkSession, "ingest") as scratch:
-                parsed = csv_records.read_in_pieces(csv_records.scan_lines(scratch.spark, paths), csv, scratch)
-                store(CsvExport(parsed, scratch), _OVERSIZED, batch_id)
-
-    is_oversized = csv_records.is_oversized(csv)
-    regular = csv_records.scan_csv(file_reader(spark, max_files), csv_folder, csv).where(~is_oversized)
-    oversized = file_reader(spark, max_files).load(csv_folder, "binaryFile", _FILE_LISTING).where(is_oversized)
-    writers = {
-        _REGULAR: csv_records.with_path(regular).writeStream.foreachBatch(load_regular),
-        _OVERSIZED: oversized.select("path").writeStream.foreachBatch(load_oversized),
-    }
-    return StreamJob(spark, folder, writers, lambda: read_ingested(spark, folder))
+    files = file_reader(spark, max_files).load(csv_folder, "binaryFile", _FILE_LISTING).select("path")
+    return StreamJob(spark, folder, {_QUERY: files.writeStream.foreachBatch(load)}, subset.read)
 
 
 def read_ingested(spark: SparkSession, folder: str, name: str = "subset") -> DataFrame:
     """The 'subset' or the 'quarantine' that `export_ingest` has stored in a folder so far."""
-    return stack(_table(spark, folder, name, lane).read() for lane in (_REGULAR, _OVERSIZED))
+    return _table(spark, folder, name).read()
+
+
+def _table(spark: SparkSession, folder: str, name: str) -> BatchedTable:
+    return BatchedTable(spark, filesystem.join(folder, name), _SCHEMAS[name])
 
 
-def _table(spark: SparkSession, folder: str, name: str, lane: str) -> BatchedTable:
-    return BatchedTable(spark, filesystem.join(folder, name, lane), _SCHEMAS[name])
+def _files_of_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> list[str]:
+    """A batch's files according to the file source's log. The batch's own rows would leave out the empty ones."""
+    log = filesystem.join(checkpoint, "sources", "0", str(batch_id))
+    _, *lines = (filesystem.read_marker(spark, log) or filesystem.read_marker(spark, f"{log}.compact")).split("\n")
+    paths = [unquote(entry["path"]) for entry in map(json.loads, lines) if entry["batchId"] == batch_id]
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]

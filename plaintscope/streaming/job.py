@@ -43,7 +43,7 @@ class StreamJob:
             settings["spark.sql.shuffle.partitions"] = min(cores, shuffle_partitions(self.spark))
         with temporary_settings(self.spark, settings):
             return [
-                writer.trigger(**trigger).start(checkpointLocation=filesystem.join(self.folder, "checkpoints", name))
+                writer.trigger(**trigger).start(checkpointLocation=checkpoint_folder(self.folder, name))
                 for name, writer in self.writers.items()
             ]
 
@@ -58,6 +58,11 @@ class StreamJob:
                 query.stop()
 
 
+def checkpoint_folder(folder: str, query: str) -> str:
+    """Where a job in `folder` keeps the checkpoint of one of its queries."""
+    return filesystem.join(folder, "checkpoints", query)
+
+
 def file_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
     """A reader of arriving files, in batches of at most `max_files` files or else of `MAX_BATCH_BYTES`."""
     limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BATCH_BYTES}

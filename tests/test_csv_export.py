@@ -8,19 +8,23 @@ import re
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from plaintscope.domain import EXPORT_HEADERS, MISSING_MARKERS
 from plaintscope.session import temporary_settings
 from plaintscope.sources import archive, csv_records, filesystem
-from plaintscope.sources.csv_records import CsvFormat, read_records
+from plaintscope.sources.csv_records import CsvFormat
 from plaintscope.sources.export import (
-    NO_PRODUCT_COLUMN, TOO_MANY_FIELDS, CsvExport, line_reconciliation, standardize_columns,
+    NO_PRODUCT_COLUMN, TOO_MANY_FIELDS, CsvExport, check_headers, line_reconciliation, standardize_columns,
 )
 from plaintscope.sources.filesystem import MissingInputError
 from plaintscope.sources.scratch import Scratch
+from plaintscope.streaming.export import export_ingest, read_ingested
 from tests import awkward
 from tests.helpers import rows
 
+FEW_TASKS = {"spark.sql.files.maxPartitionNum": 4}
+
 
 @pytest.fixture(params=["whole files", "split files"])
 def split_above(request, spark):
@@ -28,8 +32,7 @@ def split_above(request, spark):
     if request.param == "whole files":
         yield CsvFormat().split_above_bytes
     else:
-        tiny_splits = {"spark.sql.files.maxPartitionBytes": 997, "spark.sql.files.maxPartitionNum": 8}
-        with temporary_settings(spark, tiny_splits):
+        with temporary_settings(spark, FEW_TASKS):
             yield 20
 
 
@@ -75,16 +78,17 @@ def test_fields_of_quotes_and_line_breaks(spark, tmp_path, split_above, width):
     assert [row[1:] for row in rows(export.records(numbered=True))] == records_by_python(texts)
 
 
-@pytest.mark.parametrize("characters", [13, 128])
-def test_records_across_the_ends_of_the_read_buffer(spark, tmp_path, monkeypatch, characters):
-    monkeypatch.setattr(csv_records, "READ_BUFFER_CHARACTERS", characters)
-    draw = random.Random(characters)
+@pytest.mark.parametrize("lines", [13, 128])
+def test_records_across_the_ends_of_batches(spark, tmp_path, monkeypatch, lines):
+    monkeypatch.setattr(csv_records, "RECORDS_PER_BATCH", lines)
+    draw = random.Random(lines)
     texts = {number: awkward.csv_text(draw, 40) for number in range(150)}
-    export = CsvExport.read(spark, write_files(tmp_path, texts))
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": lines}):
+        export = CsvExport.read(spark, write_files(tmp_path, texts))
     assert [row[1:] for row in rows(export.records(numbered=True))] == records_by_python(texts)
 
 
-def test_records_longer_than_the_read_buffer(spark, tmp_path):
+def test_records_of_more_lines_than_a_batch(spark, tmp_path):
     narratives = [f"{number} " + 'long "line",\n' * 120_000 for number in range(3)]
     out = io.StringIO()
     csv.writer(out).writerow(["Product", "Consumer complaint narrative"])
@@ -95,10 +99,58 @@ def test_records_longer_than_the_read_buffer(spark, tmp_path):
 
 def test_a_large_file_is_parsed_in_many_blocks(spark, tmp_path):
     folder = write_files(tmp_path, {1: "Product,Issue\n" + 'Mortgage,"two\nlines"\n' * 2_000})
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 4_000}), Scratch(spark, "test") as scratch:
-        records = read_records(spark, folder, CsvFormat(split_above_bytes=100), scratch)
-        sizes = [n for _, n in rows(records.groupBy("block").count())]
-    assert sum(sizes) == 2_001 and max(sizes) < 250
+    records = CsvExport.read(spark, folder, CsvFormat(split_above_bytes=4_000)).records()
+    sizes = [n for _, n in rows(records.groupBy(F.input_file_name()).count())]
+    assert sum(sizes) == 2_000 and max(sizes) < 250
+
+
+def test_broken_quoting_gives_the_same_rows_whole_and_split(spark, tmp_path):
+    draw = random.Random(0)
+    fields = ["plain", 'a 5" crack', 'a crack of 5"', '"two\nlines"', '"x"",\n\n""y"', '"shut"early"', '""', "", '"\n"']
+    sound = "\n".join(",".join(draw.choices(fields, k=draw.choice([1, 2, 3, 3, 3, 4]))) for _ in range(600))
+    texts = {0: f"Product,Issue,Company\n{sound}"}
+    for number in range(1, 30):
+        noise = "".join(draw.choices(['"', '"', ",", "\n", "\r\n", "\r", "ab"], k=300))
+        texts[number] = "\n" * 5 * number + f'Product,"An\n{"other " * number}\ncolumn",Issue\n{noise}'
+    folder = write_files(tmp_path, texts)
+
+    def everything(csv_format: CsvFormat) -> list:
+        export = CsvExport.read(spark, folder, csv_format)
+        views = export.records(numbered=True), export.quarantine(), export.files()
+        return [*map(rows, views), rows(check_headers(spark, folder, csv_format))]
+
+    records, quarantine, files, headers = whole = everything(CsvFormat())
+    assert [row[1:] for row in records if row[1] == 0] == records_by_python({0: texts[0]})
+    assert quarantine and headers == [row[:-1] for row in files]
+    with temporary_settings(spark, FEW_TASKS):
+        assert everything(CsvFormat(split_above_bytes=37)) == whole
+
+
+def test_a_record_of_very_many_fields_is_quarantined(spark, tmp_path):
+    export = CsvExport.read(spark, write_files(tmp_path, {1: "Product\nA\n" + "," * 99_999 + "\nB\n"}))
+    assert rows(export.records(["product"])) == [(1, "A"), (1, "B")]
+    assert rows(export.quarantine(), "record_in_file", "reason", F.size("fields")) == [(2, TOO_MANY_FIELDS, 100_000)]
+
+
+def test_files_without_a_record_are_reported_in_batch_and_stream(spark, tmp_path):
+    (landing := tmp_path / "new files").mkdir()
+    folder = write_files(landing, {1: "", 2: "\n\r\n", 3: chr(0xFEFF)})
+    (landing / "copy [4].csv").write_text("Product\nMortgage\n")
+    assert rows(check_headers(spark, folder), "file_no", "header_fields") == [(1, 0), (2, 0), (3, 0), (4, 1)]
+    job = export_ingest(spark, folder, str(tmp_path / "job"), max_files=2)
+    job.catch_up()
+    assert rows(job.result(), "file_no") == [(4,)]
+    for quarantine in (CsvExport.read(spark, folder).quarantine(), read_ingested(spark, job.folder, "quarantine")):
+        assert rows(quarantine, "file_no", "reason") == [(number, NO_PRODUCT_COLUMN) for number in (1, 2, 3)]
+
+
+def test_records_are_neither_sorted_nor_shuffled(spark, tmp_path, monkeypatch):
+    stored, materialize = [], Scratch.materialize
+    monkeypatch.setattr(Scratch, "materialize", lambda self, frame: stored.append(frame) or materialize(self, frame))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        records = CsvExport.read(spark, write_files(tmp_path, awkward.csv_texts())).records(numbered=True)
+        plans = [frame._jdf.queryExecution().executedPlan().toString() for frame in (*stored, records)]
+    assert len(stored) == 1 and not re.search("Exchange|Sort|Join", "".join(plans))
 
 
 def test_a_stray_quote_spoils_no_other_record(spark, tmp_path, split_above):
