@@ -31,7 +31,10 @@ def normalize_text(text: Column) -> Column:
     Masked amounts become one fixed word and redactions vanish, so two filings of the same form
     letter come out equal even if the names, dates and sums in them differed.
     """
-    priced = F.regexp_replace(F.lower(text), _MONEY_MASK, f" {MONEY_TOKEN} ")
+    # No mask can close after the last brace. Searching there would run to the end from every opening.
+    unclosed = F.substring_index(text, "}", -1)
+    closed = F.left(text, F.length(text) - F.length(unclosed))
+    priced = F.lower(F.concat(F.regexp_replace(closed, _MONEY_MASK, f" {MONEY_TOKEN} "), unclosed))
     words = F.regexp_replace(F.regexp_replace(priced, _REDACTION, " "), "[^a-z]+", " ")
     return F.coalesce(F.trim(words), F.lit(""))
 

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import time
 from datetime import datetime
 from fractions import Fraction
 
@@ -158,3 +159,10 @@ def test_outcomes(spark):
         None: [None, None, None],
     }
     assert apply(spark, recoded, expected) == expected
+
+
+def test_a_megabyte_of_unclosed_masks_is_cleaned_quickly(spark):
+    unclosed = "Paid {$5} then " + "{$" * 500_000 + " End"
+    start = time.perf_counter()
+    assert apply(spark, text.normalize_text, [unclosed])[unclosed] == "paid moneyamt then end"
+    assert time.perf_counter() - start < 20
