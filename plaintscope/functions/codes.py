@@ -1,8 +1,10 @@
 """Recoding of products, responses and companies. All matching is exact, case and spaces included.
 
-The rules become literals in the plan, so recoding needs no join and its filters reach the scan.
+The rules become sets of literals in the plan. Recoding needs no join, its filters reach the scan, and
+a row costs one hash lookup per possible result, however many rules there are.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -14,18 +16,21 @@ from plaintscope.domain import OTHER_OUTCOME, ProductRule, ResponseCode
 def recode(value: Column, mapping: Mapping[str, str]) -> Column:
     """The text that `mapping` gives for the value; null if it gives none."""
     recoded = F.when(F.lit(False), F.lit(None).cast("string"))
+    sources = defaultdict(list)
     for source, target in mapping.items():
-        recoded = recoded.when(value == source, target)
+        sources[target].append(source)
+    for target, values in sources.items():
+        recoded = recoded.when(value.isin(values), target)
     return recoded
 
 
 def is_excluded(product: Column, sub_product: Column, rules: Sequence[ProductRule]) -> Column:
     """Whether the product's own rule excludes the sub-product. A null sub-product never is."""
-    excluded = F.lit(False)
-    for rule in rules:
-        if rule.excluded_sub_products:
-            excluded |= (product == rule.product) & sub_product.isin(*rule.excluded_sub_products)
-    return F.coalesce(excluded, F.lit(False))
+    # With the product's length in front, no two pairs of names give the same text.
+    pairs = [f"{len(rule.product)} {rule.product}{name}" for rule in rules for name in rule.excluded_sub_products]
+    has_exclusions = product.isin([rule.product for rule in rules if rule.excluded_sub_products])
+    pair = F.concat(F.length(product).cast("string"), F.lit(" "), product, sub_product)
+    return F.coalesce(has_exclusions & pair.isin(pairs), F.lit(False))
 
 
 def in_scope(product: Column, sub_product: Column, rules: Sequence[ProductRule]) -> Column:

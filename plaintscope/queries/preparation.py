@@ -16,8 +16,7 @@ def build_clean_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored text table: every narrative in its original and its cleaned wording."""
-    data = Dataset(spark, data_dir)
-    return preparation.store_narratives(data.on_all_cores(data.subset), Workspace.temporary(spark)).drop("text_key")
+    return preparation.store_narratives(Dataset(spark, data_dir).subset, Workspace.temporary(spark)).drop("text_key")
 
 
 def clean_and_prepare(spark: SparkSession, data_dir: str) -> DataFrame:

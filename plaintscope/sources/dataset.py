@@ -11,15 +11,12 @@ from plaintscope.operators import prepare
 from plaintscope.sources import filesystem
 from plaintscope.sources.tables import read_parquet
 
-# Lookup tables are configuration and become literals in query plans, so their size is capped.
-MAX_LOOKUP_ROWS = 5_000
-
-# Below this much Parquet per core, a scan has too few row groups to keep all cores busy.
-_BYTES_PER_BUSY_CORE = 4 * 1024 * 1024
-
 
 class Lookups:
-    """The rule tables of a folder. The built-in defaults stand in for any that it lacks."""
+    """The rule tables of a folder: hand-kept settings that do not grow with the complaints.
+
+    The built-in defaults stand in for any that the folder lacks.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
@@ -67,10 +64,13 @@ class Lookups:
     def _lookup(self, name: str, schema: str) -> list[Row] | None:
         if self.folder is None or not filesystem.exists(self.spark, self._path(name)):
             return None
-        rows = self.spark.read.schema(schema).parquet(self._path(name)).take(MAX_LOOKUP_ROWS + 1)
-        if len(rows) > MAX_LOOKUP_ROWS:
-            raise ValueError(f"lookup table {name} has more than {MAX_LOOKUP_ROWS} rows")
-        return sorted(rows, key=lambda row: row[0])
+        return self._rules(name, schema)
+
+    def _rules(self, name: str, schema: str) -> list[Row]:
+        return sorted(self._table(name, schema).collect(), key=lambda row: row[0])
+
+    def _table(self, name: str, schema: str) -> DataFrame:
+        return read_parquet(self.spark, self._path(name), schema)
 
 
 class Dataset(Lookups):
@@ -78,7 +78,7 @@ class Dataset(Lookups):
 
     `subset`, `facts` and `narratives` are lazy views of the raw complaints: a one-off question
     reads and parses only the columns it needs. The stages in `plaintscope.plans` store the same
-    tables for repeated use.
+    tables for repeated use. A table that is asked for must exist, rule tables too.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -97,7 +97,7 @@ class Dataset(Lookups):
     @cached_property
     def export_files(self) -> DataFrame:
         """An archive of unparsed CSV files, one per row."""
-        return self.on_all_cores(self._table("export_files", schemas.EXPORT_FILES), "export_files")
+        return self._table("export_files", schemas.EXPORT_FILES)
 
     @cached_property
     def holdout_log(self) -> DataFrame:
@@ -122,18 +122,7 @@ class Dataset(Lookups):
     @cached_property
     def narratives(self) -> DataFrame:
         """The narratives in original and cleaned wording."""
-        return prepare.clean_narratives(self.on_all_cores(self.subset))
-
-    def on_all_cores(self, rows: DataFrame, table: str = "complaints") -> DataFrame:
-        """Spread rows of an input table over all cores, if it is too small to be scanned by all of them.
+        return prepare.clean_narratives(self.subset)
 
-        That pays before work which costs far more than reading, such as cleaning text. A large
-        table is not shuffled. The rows' first column must be the table's row number.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        if filesystem.size_in_bytes(self.spark, self._path(table)) < cores * _BYTES_PER_BUSY_CORE:
-            return rows.repartition(cores, rows.columns[0])
-        return rows
-
-    def _table(self, name: str, schema: str) -> DataFrame:
-        return read_parquet(self.spark, self._path(name), schema)
+    def _lookup(self, name: str, schema: str) -> list[Row]:
+        return self._rules(name, schema)
