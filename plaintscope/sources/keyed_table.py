@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plaintscope.sources import filesystem
 from plaintscope.sources.filesystem import MissingInputError
-from plaintscope.sources.tables import StoredTable, completed_numbers, no_rows
+from plaintscope.sources.tables import StoredTable, announce_versions, completed_numbers, no_rows, recent_versions
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
@@ -35,7 +35,7 @@ class KeyedTable:
 
     def version(self) -> int | None:
         """The number of the latest complete version; None if there is none."""
-        return max((version.number for version in self._versions()), default=None)
+        return max((version.number for version in self._live_versions()), default=None)
 
     def read(self) -> DataFrame:
         """The current rows: the latest snapshot, with later changes laid over it."""
@@ -58,23 +58,28 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make `rows` the whole table, as the next version or as version `number`."""
-        self._part(_Version(self._next(number), _SNAPSHOT)).write(rows)
+        live = self._live_versions()
+        self._write(rows, _Version(self._next(number, live), _SNAPSHOT), live)
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Insert `rows`, one per key, in place of any with the same key. Returns them as stored."""
-        live, number = self._live_versions(), self._next(number)
-        part = self._part(_Version(number, _CHANGES if live else _SNAPSHOT))
-        part.write(rows)
+        live = self._live_versions()
+        version = _Version(self._next(number, live), _CHANGES if live else _SNAPSHOT)
+        self._write(rows, version, live)
         if len(live) >= self.snapshot_every:
-            self._part(_Version(number, _SNAPSHOT)).write(self.read())
-        return part.read()
+            self._write(self.read(), _Version(version.number, _SNAPSHOT), [*live, version])
+        return self._part(version).read()
 
     def superseded_paths(self) -> list[str]:
         """The folders of the versions that `read` no longer needs, for a retention policy to expire."""
         return [self._part(version).path for version in sorted(set(self._versions()) - set(self._live_versions()))]
 
-    def _next(self, number: int | None) -> int:
-        latest = self.version()
+    def _write(self, rows: DataFrame, version: _Version, live: list[_Version]) -> None:
+        announce_versions(self.spark, self.path, [*live, version])
+        self._part(version).write(rows)
+
+    def _next(self, number: int | None, live: list[_Version]) -> int:
+        latest = live[-1].number if live else None
         following = 0 if latest is None else latest + 1
         if number is not None and number < following:
             raise ValueError(f"{self.path} is already at version {latest}")
@@ -92,7 +97,8 @@ class KeyedTable:
         ]
 
     def _live_versions(self) -> list[_Version]:
-        versions = self._versions()
+        recent = [_Version(*version) for version in recent_versions(self.spark, self.path)]
+        versions = [version for version in recent if self._part(version).exists()] or self._versions()
         snapshot = max((version for version in versions if version.kind == _SNAPSHOT), default=None)
         if snapshot is None:
             return []

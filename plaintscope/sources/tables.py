@@ -1,7 +1,9 @@
 """Parquet tables with a fixed schema, and CSV reports."""
 
+import json
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,6 +12,7 @@ from plaintscope.sources import filesystem
 from plaintscope.sources.filesystem import MissingInputError
 
 SUCCESS_MARKER = "_SUCCESS"
+_RECENT_MARKER = "_RECENT"
 
 # RFC 4180 quoting, with values neither trimmed nor split at their line breaks.
 _CSV_OPTIONS = {
@@ -67,12 +70,14 @@ class BatchedTable:
 
     def version(self) -> int | None:
         """The number of the latest complete batch; None if there is none."""
-        return max(self._batches(), default=None)
+        recent = [number for number in recent_versions(self.spark, self.path) if self._batch(number).exists()]
+        return max(recent or self._batches(), default=None)
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Add `rows` as batch `number`. Repeating the latest batch changes nothing; an earlier number is an error."""
         latest = self.version()
         if latest is None or number > latest:
+            announce_versions(self.spark, self.path, [number] if latest is None else [latest, number])
             self._batch(number).write(rows)
         elif number < latest:
             raise ValueError(f"{self.path} is already at batch {latest}")
@@ -101,6 +106,19 @@ def completed_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
     return sorted(int(marker.split("/")[-2].removeprefix(f"{name}=")) for marker in markers)
 
 
+def announce_versions(spark: SparkSession, folder: str, versions: list) -> None:
+    """Before a write, note the versions in force and the coming one, so that nobody has to list all there ever were."""
+    filesystem.write_marker(spark, filesystem.join(folder, _RECENT_MARKER), json.dumps(versions))
+
+
+def recent_versions(spark: SparkSession, folder: str) -> list:
+    """What was last announced, complete or not. Nothing if the note is missing or half written."""
+    try:
+        return json.loads(filesystem.read_marker(spark, filesystem.join(folder, _RECENT_MARKER)) or "[]")
+    except (ValueError, Py4JJavaError):
+        return []
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]

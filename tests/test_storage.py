@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from plaintscope import domain
 from plaintscope.session import temporary_settings
 from plaintscope.sources import filesystem
-from plaintscope.sources.dataset import MAX_LOOKUP_ROWS, Dataset, Lookups
+from plaintscope.sources.dataset import Dataset, Lookups
 from plaintscope.sources.filesystem import MissingInputError
 from plaintscope.sources.keyed_table import KeyedTable
 from plaintscope.sources.scratch import Scratch, shared_folder
 from plaintscope.sources.tables import BatchedTable, StoredTable, read_csv, write_csv
-from tests.helpers import rows, write_tables
+from tests.helpers import complaint_table, rows, write_tables
 
 SCHEMA = "id bigint, note string"
 
@@ -103,14 +103,35 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster) == "hdfs:///shared"
 
 
-def test_lookups_fall_back_on_defaults_and_are_bounded(spark, tmp_path):
-    folder = write_tables(tmp_path, stop_words=pa.table({"word": [f"w{n}" for n in range(MAX_LOOKUP_ROWS + 1)]}))
-    assert Lookups(spark, folder).product_rules == domain.PRODUCT_RULES
+def test_the_latest_version_is_found_without_listing_the_earlier_ones(spark, tmp_path, monkeypatch):
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, ("id",), snapshot_every=2)
+    batched = BatchedTable(spark, str(tmp_path / "batched"), SCHEMA)
+    with monkeypatch.context() as patch:
+        for number in range(4):
+            keyed.upsert(notes(spark, {number: "note"}))
+            batched.append(notes(spark, {number: "note"}), number)
+            patch.delattr(filesystem, "glob", raising=False)
+        assert keyed.version() == batched.version() == 3 and keyed.read().count() == 4
+    for table in (keyed, batched):
+        filesystem.write_marker(spark, f"{table.path}/_RECENT", "[half writ")
+        assert table.version() == 3 and table.read().count() == 4
+
+
+def test_settings_fall_back_on_defaults_but_a_dataset_does_not(spark, tmp_path):
+    assert Lookups(spark, str(tmp_path)).product_rules == domain.PRODUCT_RULES
     assert "the" in Lookups(spark).stop_words
-    with pytest.raises(ValueError, match="more than"):
-        len(Lookups(spark, folder).stop_words)
     with pytest.raises(MissingInputError, match="complaints.parquet"):
-        Dataset(spark, folder).facts.count()
+        Dataset(spark, str(tmp_path)).facts.count()
+    with pytest.raises(MissingInputError, match="product_rules.parquet"):
+        Dataset(spark, write_tables(tmp_path, complaints=complaint_table([{}]))).facts.count()
+
+
+def test_thousands_of_product_rules(spark, tmp_path):
+    rules = [domain.ProductRule(f"p{n}", domain.CATEGORIES[n % 4], (f"s{n}",))._asdict() for n in range(6_000)]
+    complaints = complaint_table({"product": f"p{n}", "sub_product": "s5998"} for n in range(5_997, 6_001))
+    folder = write_tables(tmp_path, complaints=complaints, product_rules=pa.Table.from_pylist(rules))
+    kept = rows(Dataset(spark, folder).facts, "product", "category")
+    assert kept == [("p5997", domain.CATEGORIES[1]), ("p5999", domain.CATEGORIES[3])]
 
 
 def test_temporary_settings_are_put_back(spark):
