@@ -17,8 +17,9 @@ from plaintscope.operators.ranking import top_per_group
 from plaintscope.operators.shaping import constant_rows
 from plaintscope.session import run_together
 from plaintscope.sources import filesystem
+from plaintscope.sources.filesystem import MissingInputError
 from plaintscope.sources.scratch import materialize
-from plaintscope.sources.tables import StoredTable
+from plaintscope.sources.tables import SUCCESS_MARKER, StoredTable, completed_numbers
 
 # In every iteration, each task and each block within it fills a dense gradient as long as the
 # vocabulary, so both should hold enough texts to pay for that.
@@ -90,7 +91,12 @@ class LogisticClassifier:
         return ranked.select("category", "position", "term", "coefficient")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store vocabulary, labels and model in a folder, replacing earlier ones."""
+        """Store vocabulary, labels and model as the next version in a folder.
+
+        A version counts only once its marker is there, so a save that is stopped leaves the last model in force.
+        """
+        number = max(completed_numbers(spark, folder, "version"), default=-1) + 1
+        folder = filesystem.join(folder, f"version={number}")
         labels = constant_rows(spark, [{"label": index, "category": name} for index, name in enumerate(self.labels)])
         run_together(
             spark,
@@ -98,11 +104,15 @@ class LogisticClassifier:
             lambda: _label_table(spark, folder).write(labels),
             lambda: self.model.write().overwrite().save(filesystem.join(folder, "logistic")),
         )
+        filesystem.write_marker(spark, filesystem.join(folder, SUCCESS_MARKER), "")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LogisticClassifier":
-        """Read what `save` stored."""
-        filesystem.require(spark, filesystem.join(folder, "logistic"), "saved model")
+        """Read the last model that `save` stored completely."""
+        versions = completed_numbers(spark, folder, "version")
+        if not versions:
+            raise MissingInputError(f"saved model not found at {folder}")
+        folder = filesystem.join(folder, f"version={versions[-1]}")
         return cls(*run_together(
             spark,
             lambda: Vocabulary.load(spark, filesystem.join(folder, "vocabulary")),

@@ -1,6 +1,7 @@
 """Features, classifiers and their scores."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from plaintscope.domain import CATEGORIES
-from plaintscope.operators import metrics
+from plaintscope.operators import classify, metrics
 from plaintscope.operators.classify import LogisticClassifier, SupportVectorClassifier, prepare_training
 from plaintscope.operators.features import VocabularySettings, fit_vocabulary
 from plaintscope.operators.shaping import constant_rows
@@ -89,6 +90,27 @@ def test_a_reloaded_model_answers_the_same(spark, logistic, tmp_path):
     assert all(predicted in CATEGORIES and 0.25 <= probability <= 1 for *_, predicted, probability in answers)
 
 
+def test_a_stopped_save_leaves_the_last_model_whole(spark, logistic, tmp_path, monkeypatch):
+    renamed = replace(logistic, labels=logistic.labels[::-1], vocabulary=replace(logistic.vocabulary, stop_words=("a",)))
+    logistic.save(spark, str(tmp_path))
+    for parts_written in (1, 2, 3):
+
+        def write_some_then_stop(_, *parts):
+            for write in parts[:parts_written]:
+                write()
+            raise InterruptedError
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(classify, "run_together", write_some_then_stop)
+            renamed.save(spark, str(tmp_path))
+        loaded = LogisticClassifier.load(spark, str(tmp_path))
+        assert loaded.labels == logistic.labels
+        assert set(loaded.vocabulary.stop_words) == set(logistic.vocabulary.stop_words)
+    renamed.save(spark, str(tmp_path))
+    loaded = LogisticClassifier.load(spark, str(tmp_path))
+    assert (loaded.labels, loaded.vocabulary.stop_words) == (renamed.labels, ("a",))
+
+
 @pytest.mark.parametrize("categories", [["a", "a"], ["a", "b"]], ids=["one class", "two classes"])
 def test_training_without_any_usable_term(spark, categories):
     texts = documents(spark, ["first", "second"], categories)
