@@ -14,6 +14,9 @@ from plaintscope.streaming import complaints, updates
 from plaintscope.streaming.export import export_ingest
 from plaintscope.streaming.replay import replay_archive, replay_table
 
+# A backfill copies only the columns that its job reads.
+_DATED_TEXTS = ("product", "sub_product", "date_received", "narrative")
+
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records per file and category that end up in the subset when the CSV files arrive as a stream."""
@@ -27,14 +30,14 @@ def stream_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly counts that are kept current while complaints arrive, however late."""
     data = Dataset(spark, data_dir)
     job = partial(complaints.monthly_volume, rules=data.product_rules)
-    return replay_table(data.complaints, schemas.COMPLAINTS, job)
+    return replay_table(data.complaints.select(*_DATED_TEXTS, "timely"), schemas.COMPLAINTS, job)
 
 
 def stream_templated_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The templated share per year, with earlier years corrected whenever a copy turns up."""
     data = Dataset(spark, data_dir)
     job = partial(complaints.templated_share, rules=data.product_rules)
-    return replay_table(data.complaints, schemas.COMPLAINTS, job)
+    return replay_table(data.complaints.select(*_DATED_TEXTS), schemas.COMPLAINTS, job)
 
 
 def stream_latest_complaint_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaintscope.domain import PRODUCT_RULES, ProductRule
-from plaintscope.functions.measures import total
+from plaintscope.domain import PRODUCT_RULES, ProductRule, categories_of
+from plaintscope.functions.measures import total, total_if
 from plaintscope.functions.parsing import year_of
 from plaintscope.operators.prepare import clean_narratives, drop_empty_text, in_years, select_categories, typed_facts
+from plaintscope.operators.shaping import as_rows
 from plaintscope.sources import filesystem
 from plaintscope.sources.keyed_table import KeyedTable
 from plaintscope.streaming.job import StreamJob, once_per_batch
@@ -16,6 +17,9 @@ from plaintscope.streaming.job import StreamJob, once_per_batch
 _MONTHLY_VOLUME = "category string, year_month string, complaints bigint, with_narrative bigint, timely_yes bigint"
 _TEMPLATED_SHARE = "category string, year bigint, narratives bigint, templated bigint, templated_share double"
 
+# A cell is a category and year in one number: the category's index times this, plus the year or else 0.
+_CELLS_PER_CATEGORY = 10_000
+
 
 def monthly_volume(complaints: DataFrame, folder: str, rules: Sequence[ProductRule] = PRODUCT_RULES) -> StreamJob:
     """Keep the complaints, narratives and timely answers of each category and month current."""
@@ -41,58 +45,52 @@ def templated_share(complaints: DataFrame, folder: str, rules: Sequence[ProductR
     """
     spark = complaints.sparkSession
     table = KeyedTable(spark, filesystem.join(folder, "templated_share"), _TEMPLATED_SHARE, ("category", "year"))
+    categories = categories_of(rules)
 
-    def advance(touched: DataFrame, batch_id: int) -> None:
-        table.replace(_advance_shares(table.read_or_empty(), touched), batch_id)
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        table.replace(_advance_shares(table.read_or_empty(), batch, categories), batch_id)
 
-    counters = _filing_counters(drop_empty_text(clean_narratives(select_categories(complaints, rules))))
+    counters = _filing_counters(drop_empty_text(clean_narratives(select_categories(complaints, rules))), categories)
     writer = counters.writeStream.outputMode("update").foreachBatch(once_per_batch(table, advance))
     return StreamJob(spark, folder, {"templated_share": writer}, table.read_or_empty)
 
 
-def _filing_counters(narratives: DataFrame) -> DataFrame:
-    """Running counts of the filings of each text and, in rows without a `text_key`, of each category and year.
+def _filing_counters(narratives: DataFrame, categories: list[str]) -> DataFrame:
+    """A batch's new filings, and for each of their texts the number of all its `filings` and the sum of their `cells`.
 
-    Being an aggregation, it reduces a hot text to one row per task before the shuffle. Every filing
-    is stamped with the start time of its batch, which Spark keeps in the checkpoint.
+    Taking the new filings from the totals gives a text's state before the batch. If it then had one
+    filing, the sum is that filing's cell. Being aggregations, both steps reduce a hot text before their shuffle.
     """
-    cell = F.struct("category", year_of(F.col("date_received")).alias("year"))
-    stamp = F.unix_millis(F.current_timestamp()).cast("decimal(19,0)")
-    filing = F.struct("stamp", "cell")
-    return (
-        narratives.select(cell.alias("cell"), stamp.alias("stamp"), "text_key")
-        .withColumn("text_key", F.explode(F.array("text_key", F.lit(None))))
-        .groupBy("text_key", F.when(F.col("text_key").isNull(), F.col("cell")).alias("counted_cell"))
-        .agg(
-            F.count("*").alias("filings"),
-            F.min(filing).alias("lowest"),
-            F.max(filing).alias("highest"),
-            F.sum("stamp").alias("stamp_sum"),
-        )
-        .withColumn("now", stamp)
-    )
-
-
-def _advance_shares(shares: DataFrame, touched: DataFrame) -> DataFrame:
-    """The shares after a batch, from those before it and the counters that it touched."""
-    filings, lowest, highest, now = F.col("filings"), F.col("lowest"), F.col("highest"), F.col("now")
-    # A text was a single until this batch if just one of its filings has another stamp. That one
-    # then lies at one extreme and `now` at the other, even if the clock was set back, and the sum
-    # shows whether all filings in between equal `now`.
-    other = F.when(highest["stamp"] == now, lowest).when(lowest["stamp"] == now, highest)
-    was_single = (other["stamp"] != now) & (F.col("stamp_sum") - other["stamp"] == (filings - 1) * now)
-    is_text = F.col("text_key").isNotNull()
-    changes = touched.withColumn("cell", F.coalesce("counted_cell", other["cell"])).select(
-        "cell.*",
-        F.when(~is_text, filings).alias("narratives"),
-        F.when(is_text & (filings == 1), 1).when(is_text & was_single, -1).alias("singles"),
+    index = F.array_position(F.lit(categories).cast("array<string>"), F.col("category")) - 1
+    cell = index * _CELLS_PER_CATEGORY + F.coalesce(year_of(F.col("date_received")), F.lit(0))
+    new = narratives.select("text_key", F.lit(1).alias("filings"), cell.alias("cells"))
+    totals = new.groupBy("text_key").agg(F.sum("filings").alias("filings"), F.sum("cells").alias("cells"))
+    return totals.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+
+
+def _advance_shares(shares: DataFrame, batch: DataFrame, categories: list[str]) -> DataFrame:
+    """The shares after a batch of `_filing_counters`, from those before it. The batch is read once."""
+    is_new, key, cell = F.col("is_new"), F.col("text_key"), F.col("cell")
+    # New filings are counted per text and, in rows without a key, per cell.
+    keys = F.when(is_new, F.array(key, F.lit(None))).otherwise(F.array(key))
+    own_cell = F.when(key.isNull(), F.col("cells")).alias("cell")
+    sums = batch.withColumn("text_key", F.explode(keys)).groupBy(key, own_cell).agg(
+        *[total_if(~is_new, F.col(name)).alias(name) for name in ("filings", "cells")],
+        *[total_if(is_new, F.col(name)).alias(f"new_{name}") for name in ("filings", "cells")],
     )
-    singles = F.col("narratives") - F.col("templated")
-    before = shares.select("category", "year", "narratives", singles.alias("singles"))
+    single_now = F.when(F.col("filings") == 1, F.col("cells"))
+    single_before = F.when(F.col("filings") - F.col("new_filings") == 1, F.col("cells") - F.col("new_cells"))
+    changes = sums.select(as_rows([
+        {"cell": cell, "narratives": F.col("new_filings"), "templated": F.col("new_filings")},
+        {"cell": single_now, "narratives": 0, "templated": -1},
+        {"cell": single_before, "narratives": 0, "templated": 1},
+    ]))
+    category = F.get(F.lit(categories).cast("array<string>"), F.floor(cell / _CELLS_PER_CATEGORY).cast("int"))
     return (
-        changes.unionByName(before)
-        .where(in_years())
+        changes.withColumns({"category": category, "year": cell % _CELLS_PER_CATEGORY})
+        .where(F.col("year") > 0)
+        .unionByName(shares, allowMissingColumns=True)
         .groupBy("category", "year")
-        .agg(F.max("narratives").alias("narratives"), (F.max("narratives") - total("singles")).alias("templated"))
+        .agg(total("narratives").alias("narratives"), total("templated").alias("templated"))
         .withColumn("templated_share", F.try_divide("templated", "narratives"))
     )

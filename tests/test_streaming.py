@@ -89,10 +89,8 @@ def test_a_late_copy_corrects_an_earlier_year(landing, crash):
     assert rows(job.result(), "year", "narratives", "templated") == [(2016, 5, 4), (2020, 1, 1), (2025, 4, 3)]
 
 
-def test_the_correction_survives_a_clock_that_was_set_back(landing, monkeypatch):
-    # Mirrored stamps fall from batch to batch.
-    unix_millis = F.unix_millis
-    monkeypatch.setattr(F, "unix_millis", lambda moment: -unix_millis(moment))
+def test_the_correction_needs_no_clock(landing, monkeypatch):
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.lit(datetime(2026, 1, 1)))
     job = complaints.templated_share(landing.stream(schemas.COMPLAINTS), landing.output)
     for year, texts in [(2016, ["one", "two"]), (2020, ["one", "one"]), (2025, ["one"])]:
         landing.deliver(complaint_table({"narrative": text, "date_received": f"{year}-01-01"} for text in texts))
@@ -126,11 +124,11 @@ def test_the_audit_counts_a_redelivered_update_once(landing):
     assert rows(job.result()) == [(date(2026, 7, 1), 1, 1, 1, 1, 1, 1), (date(2026, 12, 1), 1, 0, 0, 0, 0, 0)]
 
 
-@pytest.mark.parametrize("lane, split_above", [("regular", 1_000), ("oversized", 40)])
-def test_each_csv_file_is_loaded_once(spark, landing, crash, lane, split_above):
+@pytest.mark.parametrize("split_above", [1_000, 40])
+def test_each_csv_file_is_loaded_once(spark, landing, crash, split_above):
     job = export_ingest(spark, str(landing.folder), landing.output, csv=CsvFormat(split_above_bytes=split_above))
     (landing.folder / "export 1.csv").write_text('Product,Issue\nMortgage,"two\nlines"\nMortgage,a,b\nOther,c\n')
-    crash(job, f"subset/{lane}")
+    crash(job, "subset")
     (landing.folder / "export 2.csv").write_text("ISSUE,product\nfees,Mortgage\n")
     (landing.folder / "export 3.csv").write_text("Issue\n")
     job.catch_up()
