@@ -28,6 +28,7 @@ from plaintscope.operators import skew
 from plaintscope.operators.prepare import drop_empty_text, in_years
 from plaintscope.operators.ranking import top
 from plaintscope.operators.shaping import with_overall, with_total
+from plaintscope.sources.scratch import Scratch, materialize
 
 
 def first_per_key(rows: DataFrame, key: str, order: Column | str = "record_no") -> DataFrame:
@@ -77,13 +78,28 @@ def dedup_report(narratives: DataFrame) -> DataFrame:
 
 
 def top_templates(narratives: DataFrame, category: str = CREDIT_REPORTING, n: int = 4, width: int = 300) -> DataFrame:
-    """The `n` texts filed most often within a category, each shown by its first `width` characters."""
-    texts = narratives.where((F.col("category") == category) & (F.col("narrative_clean") != ""))
-    copies = texts.groupBy("narrative_clean").agg(F.count("*").alias("copies"))
-    ranked = top(copies, n, "copies", "narrative_clean")
+    """The `n` texts filed most often within a category, each shown by its first `width` characters.
+
+    Digests are counted. Texts are fetched only for those with at least the `n`-th count, to break their ties.
+    """
+    texts = drop_empty_text(narratives.where(F.col("category") == category))
+    with Scratch(narratives.sparkSession, "text-counts") as scratch:
+        counts = scratch.materialize(texts.groupBy("text_key").agg(F.count("*").alias("copies")))
+        least = min((row.copies for row in counts.orderBy(F.desc("copies")).take(n)), default=0)
+        candidates = with_texts(counts.where(F.col("copies") >= least), texts)
+    ranked = top(candidates, n, "copies", "narrative_clean")
     return ranked.select("position", "copies", preview(F.col("narrative_clean"), width).alias("preview"))
 
 
+def with_texts(chosen: DataFrame, narratives: DataFrame) -> DataFrame:
+    """Replace the `text_key` of a few distinct rows by its `narrative_clean`.
+
+    The rows are stored first, so that the planner knows their size and need not shuffle any other text.
+    """
+    texts = narratives.select("text_key", "narrative_clean")
+    return materialize(chosen, "chosen-texts").join(texts, "text_key").drop("text_key").distinct()
+
+
 def template_flags(narratives: DataFrame, category: str = CREDIT_REPORTING) -> DataFrame:
     """Whether each narrative of a category has a copy in that category: in any year, and in its own.
 
@@ -130,11 +146,15 @@ def narrative_status(narratives: DataFrame) -> DataFrame:
 
 def templated_share_by_year(narratives: DataFrame) -> DataFrame:
     """Per category and year, the share of non-empty narratives whose text was filed more than once anywhere."""
-    filings = _filings(_dated(drop_empty_text(narratives)), "category", "year")
+    return templated_share(_dated(narratives), "category", "year").where(in_years())
+
+
+def templated_share(narratives: DataFrame, *keys: str) -> DataFrame:
+    """The non-empty `narratives` per keys, and the number and share of them whose text has a copy anywhere."""
     return (
-        filings.withColumn("copies", F.sum("n").over(Window.partitionBy("text_key")))
-        .where(in_years())
-        .groupBy("category", "year")
+        _filings(drop_empty_text(narratives), *keys)
+        .withColumn("copies", F.sum("n").over(Window.partitionBy("text_key")))
+        .groupBy(*keys)
         .agg(F.sum("n").alias("narratives"), total_if(F.col("copies") >= 2, F.col("n")).alias("templated"))
         .withColumn("templated_share", F.try_divide("templated", "narratives"))
     )

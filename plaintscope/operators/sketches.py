@@ -1,4 +1,4 @@
-"""A quick look at a very large table: one scan each, and only fixed-size sketches are shuffled."""
+"""A quick look at a very large table: only fixed-size sketches are shuffled."""
 
 import math
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plaintscope.functions.measures import total
 from plaintscope.functions.parsing import year_of
+from plaintscope.operators.duplicates import with_texts
 from plaintscope.operators.prepare import drop_empty_text, in_years
 
 ALL = "ALL"
@@ -60,23 +61,26 @@ def approx_heavy_templates(narratives: DataFrame, min_share: float = 0.005) -> D
     """The repeated texts that make up at least `min_share` of a category's non-empty narratives.
 
     `copies` is off by at most a fifth of that share. No such text is missed, and none with less
-    than three fifths of the share is reported.
+    than three fifths of the share is reported. The sketches hold digests; a second scan fetches the
+    texts of the winners.
     """
     error = min_share / 5
     lowest_estimate = min_share - error
     candidates, slots = math.ceil(1 / (lowest_estimate - error)), math.ceil(_FREQUENT_ITEMS_ERROR / error)
-    sketch = F.call_function("approx_top_k_accumulate", F.col("narrative_clean"), F.lit(slots))
+    sketch = F.call_function("approx_top_k_accumulate", F.hex("text_key"), F.lit(slots))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(slots))
     frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(candidates))
-    return (
-        narratives.where(F.col("narrative_clean") != "")
+    winners = (
+        drop_empty_text(narratives)
         .groupBy("category", _lane())
         .agg(sketch.alias("sketch"), F.count("*").alias("narratives"))
         .groupBy("category")
         .agg(merged.alias("sketch"), F.sum("narratives").alias("narratives"))
-        .select("category", F.inline(frequent).alias("narrative_clean", "copies"), "narratives")
+        .select("category", F.inline(frequent).alias("text_key", "copies"), "narratives")
         .where((F.col("copies") >= 2) & (F.col("copies") >= lowest_estimate * F.col("narratives")))
+        .withColumn("text_key", F.unhex("text_key"))
     )
+    return with_texts(winners, narratives).select("category", "narrative_clean", "copies", "narratives")
 
 
 def _lane() -> Column:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from plaintscope.operators import dashboard, duplicates, marts
+from plaintscope.operators import dashboard, duplicates, marts, sketches
 from plaintscope.operators.features import fit_vocabulary
 from plaintscope.plans import preparation
 from plaintscope.queries import dashboard as dashboard_queries
@@ -12,6 +12,7 @@ from plaintscope.queries import duplicates as duplicate_queries
 from plaintscope.queries import quality, statistics, trends
 from plaintscope.session import temporary_settings
 from plaintscope.sources.dataset import Dataset
+from plaintscope.sources.scratch import Scratch
 
 
 @pytest.fixture
@@ -80,3 +81,17 @@ def test_dashboard_filters_prune_partitions(spark, awkward_dir, plan_of):
 )
 def test_no_cross_joins_and_no_python(spark, awkward_dir, plan_of, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|ExistingRDD", plan_of(query(spark, awkward_dir)))
+
+
+def test_cleaning_shuffles_nothing_however_small_the_table(spark, awkward_dir, plan_of):
+    assert "Exchange" not in plan_of(Dataset(spark, awkward_dir).narratives)
+
+
+@pytest.mark.parametrize("report", [duplicates.top_templates, sketches.approx_heavy_templates])
+def test_only_the_texts_of_candidates_are_shuffled(spark, awkward_dir, plan_of, monkeypatch, report):
+    stored, materialize = [], Scratch.materialize
+    monkeypatch.setattr(Scratch, "materialize", lambda self, frame: stored.append(frame) or materialize(self, frame))
+    plan = plan_of(report(Dataset(spark, awkward_dir).narratives))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    counting = plan_of(stored[0])
+    assert "narrative_clean" not in columns_shuffled(counting) and "accumulate(narrative_clean" not in counting
