@@ -5,12 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaintscope.domain import (
-    BUREAUS, CATEGORIES, EMPTY_AFTER_CLEANING, LISTED_RESPONSES, NO_RELIEF, RESPONSE_CODES, TEMPLATED, ResponseCode,
-)
+from plaintscope.domain import BUREAUS, CATEGORIES, LISTED_RESPONSES, NO_RELIEF, RESPONSE_CODES, ResponseCode
 from plaintscope.functions import codes
 from plaintscope.functions.measures import percent
 from plaintscope.operators.association import cells, contingency
+from plaintscope.operators.duplicates import templated_share
 from plaintscope.operators.marts import with_templated_status
 from plaintscope.operators.shaping import share_within, tally, with_total
 from plaintscope.operators.trends import volume
@@ -88,11 +87,14 @@ def outcomes_by_templated_status(
 
 def company_scorecard(
     facts: DataFrame,
-    status: DataFrame,
+    narratives: DataFrame,
     response_codes: Sequence[ResponseCode] = RESPONSE_CODES,
     bureaus: Mapping[str, str] = BUREAUS,
 ) -> DataFrame:
-    """Per company: its volume, the templated share of its narratives, and its relief and timeliness rates."""
+    """Per company: its volume, the templated share of its narratives, and its relief and timeliness rates.
+
+    The narratives must carry their `company`.
+    """
     facts = facts.where(F.col("company").isNotNull())
     outcome = codes.outcome3(F.col("response"), response_codes)
     answers = facts.groupBy("company").agg(
@@ -100,19 +102,14 @@ def company_scorecard(
         F.try_divide(F.count_if(outcome != NO_RELIEF), F.count(outcome)).alias("relief_rate"),
         (F.count_if(F.col("timely") == "Yes") / F.count("*")).alias("timely_rate"),
     )
-    texts = (
-        status.where(F.col("status") != EMPTY_AFTER_CLEANING)
-        .join(facts.where("has_narrative").select("record_no", "company"), "record_no")
-        .groupBy("company")
-        .agg(F.count("*").alias("narratives"), F.count_if(F.col("status") == TEMPLATED).alias("templated"))
-    )
+    texts = templated_share(narratives, "company")
     return answers.join(texts, "company", "left").fillna(0, ["narratives", "templated"]).select(
         "company",
         codes.bureau(F.col("company"), bureaus).alias("bureau"),
         "complaints",
         "narratives",
         "templated",
-        F.try_divide("templated", "narratives").alias("templated_share"),
+        "templated_share",
         "relief_rate",
         "timely_rate",
     )

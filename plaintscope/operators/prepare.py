@@ -46,14 +46,15 @@ def typed_facts(subset: DataFrame, filtered_by_date: bool = False) -> DataFrame:
     )
 
 
-def clean_narratives(subset: DataFrame, row_id: str = "record_no") -> DataFrame:
+def clean_narratives(subset: DataFrame, row_id: str = "record_no", carry: Sequence[str] = ()) -> DataFrame:
     """One row per record with a narrative: its original and cleaned text and the key of the latter.
 
-    Narratives that cleaning leaves empty stay, with '' as their cleaned text.
+    Narratives that cleaning leaves empty stay, with '' as their cleaned text. The columns in `carry` stay too.
     """
     narrative = F.col("narrative")
     cleaned = subset.where(text.has_narrative(narrative)).select(
         row_id,
+        *carry,
         parse_id(F.col("complaint_id")).alias("complaint_id"),
         "category",
         parse_timestamp(F.col("date_received")).alias("date_received"),

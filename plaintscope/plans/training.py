@@ -28,8 +28,9 @@ def split_corpus(narratives: DataFrame, settings: SplitSettings = SplitSettings(
 
 
 def training_set(split: DataFrame, stop_words: Sequence[str]) -> TrainingSet:
-    """Vocabulary and examples from the balanced training sample alone."""
-    return prepare_training(split.where(in_balanced_sample(TRAIN)), stop_words)
+    """Vocabulary and examples from the balanced training sample alone, which is read from the corpus once."""
+    sample = split.where(in_balanced_sample(TRAIN)).select("record_no", "category", "narrative_clean")
+    return prepare_training(materialize(sample, "training-sample"), stop_words)
 
 
 def train_and_save(narratives: DataFrame, stop_words: Sequence[str], workspace: Workspace) -> None:

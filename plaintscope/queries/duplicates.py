@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaintscope.operators import duplicates, marts, outcomes
+from plaintscope.operators import duplicates, marts, outcomes, prepare
 from plaintscope.plans import dashboard_tables, training
 from plaintscope.plans.workspace import Workspace
 from plaintscope.session import run_together
@@ -90,5 +90,5 @@ def outcomes_by_templated_status(spark: SparkSession, data_dir: str) -> DataFram
 def company_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's volume, templated share, relief rate and timeliness."""
     data = Dataset(spark, data_dir)
-    status = duplicates.narrative_status(data.narratives)
-    return outcomes.company_scorecard(data.facts, status, data.response_codes, data.bureaus)
+    narratives = prepare.clean_narratives(data.subset, carry=["company"])
+    return outcomes.company_scorecard(data.facts, narratives, data.response_codes, data.bureaus)
