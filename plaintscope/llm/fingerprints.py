@@ -5,6 +5,7 @@ probability equal to the generalised Jaccard similarity of the texts: the sum ov
 smaller weight, divided by the sum of the larger.
 """
 
+from collections.abc import Mapping
 from itertools import pairwise
 
 import numpy as np
@@ -23,18 +24,24 @@ _BIDS_PER_TABLE = 3 << 20
 
 
 def with_fingerprints(
-    docs: DataFrame, text: str = "text", output: str = "fingerprint", n_samples: int = 128, seed: int = 0
+    docs: DataFrame, outputs: Mapping[str, str] | None = None, n_samples: int = 128, seed: int = 0
 ) -> DataFrame:
-    """Add the fingerprint of each whole text as `output`, with four hex digits per sample and no shuffle.
+    """Add fingerprints of whole texts, with four hex digits per sample and no shuffle.
 
-    Equal texts get equal fingerprints. All texts without words, null and empty ones too, get the
-    fingerprint of all f's. An input column named like `output` is replaced.
+    `outputs` maps each new column to its text column, by default `fingerprint` to `text`. Columns
+    that are fingerprinted together share the samples of their common words. Equal texts get equal
+    fingerprints, and all texts without words, null and empty ones too, get that of all f's. Input
+    columns of the new names are replaced.
     """
+    outputs = outputs or {"fingerprint": "text"}
 
-    def fingerprint(texts: pa.Array) -> tuple:
-        return ([row.tobytes().hex() for row in _signatures(texts, n_samples, seed).astype(">u2")],)
+    def fingerprint(*columns: pa.Array) -> list:
+        texts = pa.concat_arrays(columns).dictionary_encode()
+        found = pa.array([row.tobytes().hex() for row in _signatures(texts.dictionary, n_samples, seed).astype(">u2")])
+        return [found.take(own) for own in np.split(texts.indices.to_numpy(), len(columns))]
 
-    return append_columns(docs, fingerprint, f"`{output}` string", valid_text(text))
+    schema = ", ".join(f"`{name}` string" for name in outputs)
+    return append_columns(docs, fingerprint, schema, *map(valid_text, outputs.values()))
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -59,10 +66,11 @@ def _signatures(texts: pa.Array, n_samples: int, seed: int) -> np.ndarray:
     for first in range(0, len(terms), step):
         table = slice(first, first + step)
         bids = _bid_table(hashes[table], weights[table], streams)
-        for row, (start, end) in zip(lowest, pairwise(words.offsets)):
-            own = term_of[start:end] - first
-            if len(own := own[(own >= 0) & (own < len(bids))]):
-                np.minimum(row, bids.take(own, axis=0).min(axis=0), out=row)
+        places = np.flatnonzero((term_of >= first) & (term_of < first + step))
+        bidders = term_of[places] - first
+        for row, (start, end) in zip(lowest, pairwise(np.searchsorted(places, words.offsets))):
+            if start < end:
+                np.minimum(row, bids.take(bidders[start:end], axis=0).min(axis=0), out=row)
     return lowest
 
 

@@ -19,8 +19,7 @@ def generalised_jaccard(left, right):
 
 def likenesses(spark, pairs, n_samples):
     frame = spark.createDataFrame([(number, *pair) for number, pair in enumerate(pairs)], "n int, a string, b string")
-    for column in "ab":
-        frame = with_fingerprints(frame, column, column, n_samples)
+    frame = with_fingerprints(frame, {"a": "a", "b": "b"}, n_samples)
     return [share for _, share in rows(frame, "n", likeness(F.col("a"), F.col("b")))]
 
 
