@@ -32,11 +32,12 @@ def test_lowest_rank_first_then_leftmost_and_stale_entries_are_skipped():
 
 def test_ids_equal_those_of_the_tokenizers_library(spark, vocabulary, tokenizer):
     chance = random.Random(0)
-    bits = [*" \t\n\r\x0b\x1c\x85\xa0 ﻿'sStdé文½٣7.!\U0001f600́", "'ll", "  ", "the", "<|endoftext|>", "<|"]
+    bits = [*" \t\n\r\x0b\x1c\x85\xa0'sStdé文½٣7.!", *map(chr, (0x301, 0x2028, 0xFEFF, 0x1F600))]
+    bits += ["'ll", "  ", "the", "<|endoftext|>", "<|"]
     texts = ["".join(chance.choices(bits, k=30)) for _ in range(500)]
     docs = [*plain.ODD_ROWS, *enumerate([*texts, "a" * 100_001, " " * 5000 + "x", prose(1, 200_000, "etaoin")])]
     encoded = bpe.encode(documents(spark, docs), vocabulary, round_trip=True)
-    expected = [(doc_id, tokenizer.encode(text or "", add_special_tokens=False).ids, text or "") for doc_id, text in docs]
+    expected = [(n, tokenizer.encode(text or "", add_special_tokens=False).ids, text or "") for n, text in docs]
     assert rows(encoded, "doc_id", "token_ids", "decoded_text") == in_order(expected)
 
 

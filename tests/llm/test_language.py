@@ -18,7 +18,8 @@ def speech(seed, **n_words):
 @pytest.fixture(scope="module")
 def model(spark):
     examples = [(speech(seed, **{language: 300}), language) for language in LETTERS for seed in range(20)]
-    return fit_languages(spark.createDataFrame([*examples, (None, "aa"), ("no label", None)], "text string, lang string"))
+    examples += [(None, "aa"), ("no label", None)]
+    return fit_languages(spark.createDataFrame(examples, "text string, lang string"))
 
 
 def test_proportions_and_the_set_of_languages(spark, model):

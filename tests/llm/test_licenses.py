@@ -3,7 +3,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from plaintscope.llm.licenses import TEMPLATES, scan_licenses
+from plaintscope.llm import queries
+from plaintscope.llm.licenses import PHRASES, TEMPLATES, scan_licenses
 from tests.helpers import in_order, rows
 from tests.llm import plain
 from tests.llm.plain import alphanumeric_words, documents
@@ -54,3 +55,18 @@ def test_places_labels_and_odd_rows(spark):
 
 def test_empty_table(spark):
     assert rows(scan_licenses(documents(spark, []))) == []
+
+
+def test_sample_corpus(spark, sample_dir):
+    expected = []
+    for doc_id, text in plain.table_rows(sample_dir, "documents", "doc_id", "text"):
+        words = alphanumeric_words(text)
+        places = {
+            start: label
+            for phrase, label in zip(map(str.split, PHRASES), PHRASES.values())
+            for start in range(len(words))
+            if words[start : start + len(phrase)] == phrase
+        }
+        outermost = min(places, default=None), max(places, default=None)
+        expected.append((doc_id, len(words), len(places), *outermost, ",".join(sorted(set(places.values())))))
+    assert rows(queries.license_notices(spark, sample_dir).drop("labels", "score")) == in_order(expected)

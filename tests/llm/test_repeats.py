@@ -83,7 +83,8 @@ def test_crowded_buckets_lose_nothing(spark, length, max_bucket):
         (number, "".join(chance.choice([*passages, prose(chance.random(), 2, "ab")]) for _ in range(4)))
         for number in range(150)
     ]
-    assert_like_brute_force(spark, [*docs, (150, "z" * 300 + "é"), (151, "ü" + "z" * 50)], length, max_bucket=max_bucket)
+    docs += [(150, "z" * 300 + "é"), (151, "ü" + "z" * 50)]
+    assert_like_brute_force(spark, docs, length, max_bucket=max_bucket)
 
 
 def test_texts_are_cut_at_whole_characters_and_other_columns_stay(spark):

@@ -110,3 +110,9 @@ def test_round_trip_of_odd_pages(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     assert rows(queries.archived_pages(spark, str(tmp_path))) == []
+
+
+def test_sample_pages(spark, sample_dir):
+    pages = plain.table_rows(sample_dir, "pages", "page_id", "html")
+    expected = [(page_id, len(html.encode()), plain.sha256(html)) for page_id, html in pages]
+    assert rows(queries.archived_pages(spark, sample_dir).drop("record_type", "refers_to")) == in_order(expected)
