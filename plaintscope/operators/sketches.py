@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plaintscope.functions.measures import total
 from plaintscope.functions.parsing import year_of
+from plaintscope.functions.text import text_key
 from plaintscope.operators.duplicates import with_texts
 from plaintscope.operators.prepare import drop_empty_text, in_years
 
@@ -64,6 +65,8 @@ def approx_heavy_templates(narratives: DataFrame, min_share: float = 0.005) -> D
     than three fifths of the share is reported. The sketches hold digests; a second scan fetches the
     texts of the winners.
     """
+    if "text_key" not in narratives.columns:
+        narratives = narratives.withColumn("text_key", text_key(F.col("narrative_clean")))
     error = min_share / 5
     lowest_estimate = min_share - error
     candidates, slots = math.ceil(1 / (lowest_estimate - error)), math.ceil(_FREQUENT_ITEMS_ERROR / error)

@@ -37,12 +37,6 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"{what} not found at {path}")
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    fs, location = resolve(spark, path)
-    return fs.getContentSummary(location).getLength()
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     fs, location = resolve(spark, pattern)

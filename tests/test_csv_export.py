@@ -106,7 +106,8 @@ def test_a_large_file_is_parsed_in_many_blocks(spark, tmp_path):
 
 def test_broken_quoting_gives_the_same_rows_whole_and_split(spark, tmp_path):
     draw = random.Random(0)
-    fields = ["plain", 'a 5" crack', 'a crack of 5"', '"two\nlines"', '"x"",\n\n""y"', '"shut"early"', '""', "", '"\n"']
+    fields = ["plain", 'a 5" crack', 'a crack of 5"', '"two\nlines"', '"x"",\n\n""y"']
+    fields += ['"shut"early"', '""', "", '"\n"']
     sound = "\n".join(",".join(draw.choices(fields, k=draw.choice([1, 2, 3, 3, 3, 4]))) for _ in range(600))
     texts = {0: f"Product,Issue,Company\n{sound}"}
     for number in range(1, 30):

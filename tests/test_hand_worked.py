@@ -105,7 +105,8 @@ def test_narrative_length_summary(report):
 
 
 def test_seasonal_profile(report):
-    assert_same_rows(report(trends.seasonal_profile), [(MORTGAGE, 1, 2, (200 / 3 + 100) / 2), (MORTGAGE, 2, 1, 100 / 3)])
+    january, february = (MORTGAGE, 1, 2, (200 / 3 + 100) / 2), (MORTGAGE, 2, 1, 100 / 3)
+    assert_same_rows(report(trends.seasonal_profile), [january, february])
 
 
 def test_company_scorecard(report):
@@ -117,8 +118,9 @@ def test_company_scorecard(report):
 
 
 def test_class_report(report):
+    absent = (CREDIT_CARD, DEBT_COLLECTION)
     assert_same_rows(report(evaluation.class_report).drop("model_name"), [
-        *[(view, label, 0.0, 0.0, 0.0, 0) for view in ("unique", "weighted") for label in (CREDIT_CARD, DEBT_COLLECTION)],
+        *[(view, label, 0.0, 0.0, 0.0, 0) for view in ("unique", "weighted") for label in absent],
         ("unique", CREDIT_REPORTING, 1.0, 1 / 3, 1 / 2, 3),
         ("unique", MORTGAGE, 1 / 2, 1.0, 2 / 3, 1),
         ("unique", "macro avg", 3 / 8, 1 / 3, 7 / 24, 4),

@@ -91,7 +91,8 @@ def test_a_reloaded_model_answers_the_same(spark, logistic, tmp_path):
 
 
 def test_a_stopped_save_leaves_the_last_model_whole(spark, logistic, tmp_path, monkeypatch):
-    renamed = replace(logistic, labels=logistic.labels[::-1], vocabulary=replace(logistic.vocabulary, stop_words=("a",)))
+    vocabulary = replace(logistic.vocabulary, stop_words=("a",))
+    renamed = replace(logistic, labels=logistic.labels[::-1], vocabulary=vocabulary)
     logistic.save(spark, str(tmp_path))
     for parts_written in (1, 2, 3):
 
