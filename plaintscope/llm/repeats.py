@@ -102,8 +102,10 @@ def _shared_strips(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _in_company(strips: DataFrame) -> DataFrame:
-    placed = strips.withColumn("place", F.struct("key", "start"))
-    return with_group_sizes(placed, {"size": ["bucket"]}, "place", repeated_only=True).drop("place")
+    """The strips that share their bucket, with its `size`. Every strip passes here, so its place travels only once."""
+    packed = strips.withColumns({"place": F.struct("key", "start"), "end": F.col("end") - F.col("start")})
+    sized = with_group_sizes(packed.drop("key", "start"), {"size": ["bucket"]}, "place", repeated_only=True)
+    return sized.select("place.*", "*").withColumn("end", F.col("start") + F.col("end")).drop("place")
 
 
 def _repeated_spans(strips: DataFrame, length: int, max_bucket: int, scratch: Scratch) -> Iterator[DataFrame]:
