@@ -14,7 +14,7 @@ import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, groupby, islice
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -126,7 +126,7 @@ class CsvFiles:
         def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for (path, block, _), lines in _blocks(batches, csv):
                 inside, begun = [False, True], [0, 0]
-                for _, line, ends_inside in lines:
+                for line, ends_inside in lines:
                     for start in (False, True):
                         begun[start] += not inside[start] and line not in _EMPTY_LINES
                         inside[start] = ends_inside[inside[start]]
@@ -216,20 +216,29 @@ def _blocks(batches: Iterator[pa.RecordBatch], csv: CsvFormat) -> Iterator[tuple
     delimiter = f"\\x{ord(csv.delimiter):02x}"
     quoted, plain = '(?:[^"]|"")*', f'(?:[^"{delimiter}][^{delimiter}]*)?{delimiter}'
     opens = f'(?:(?:"{quoted}")?{plain})*"{quoted}'
+    patterns = f"^{opens}$", f'^{quoted}(?:"{plain}{opens})?$'
 
-    def lines_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-        patterns = f"^{opens}$", f'^{quoted}(?:"{plain}{opens})?$'
-        columns = [*batch.columns, *[pc.match_substring_regex(batch["line"], pattern) for pattern in patterns]]
-        *key, lines, from_outside, from_inside = (column.to_numpy(zero_copy_only=False).tolist() for column in columns)
-        return zip(zip(*key), lines, zip(from_outside, from_inside))
+    def with_states(lines: pa.Array) -> Iterator[tuple]:
+        columns = [lines, *[pc.match_substring_regex(lines, pattern) for pattern in patterns]]
+        texts, *ends_inside = (column.to_numpy(zero_copy_only=False).tolist() for column in columns)
+        return zip(texts, zip(*ends_inside))
 
-    return groupby(chain.from_iterable(map(lines_of, batches)), itemgetter(0))
+    for key, runs in groupby(chain.from_iterable(map(_runs, batches)), itemgetter(0)):
+        yield key, chain.from_iterable(with_states(lines) for _, lines in runs)
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.Array]]:
+    """Cut a batch where the next block begins. Lines that nobody asks for then never become Python objects."""
+    path, block, is_split, lines = batch.columns
+    changes = pc.or_(pc.not_equal(path[1:], path[:-1]), pc.not_equal(block[1:], block[:-1]))
+    for start, end in pairwise([0, *changes.to_numpy(zero_copy_only=False).nonzero()[0] + 1, len(batch)]):
+        yield (path[start].as_py(), block[start].as_py(), is_split[start].as_py()), lines[start:end]
 
 
 def _assemble(lines: Iterable[tuple], inside: bool, begun: int) -> Iterator[tuple[int, bytes, bool]]:
     """Each record of a block: its number, its text, and whether that is whole or goes on in another block."""
     parts, whole = [], not inside
-    for _, line, ends_inside in lines:
+    for line, ends_inside in lines:
         if inside or line not in _EMPTY_LINES:
             begun += not inside
             parts.append(line)
