@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
 class Scratch:
     """A new, uniquely named folder inside the shared folder.
 
-    It is removed when the application ends or, if it is used in a `with` block, when that ends.
+    It is removed when it is released, when its `with` block ends, or else when the application ends.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
@@ -36,6 +36,10 @@ class Scratch:
         return self
 
     def __exit__(self, *exception) -> None:
+        self.release()
+
+    def release(self) -> None:
+        """Remove the folder now. What was stored in it can no longer be read."""
         self._fs.delete(self._made, True)
         self._fs.cancelDeleteOnExit(self._made)
 
