@@ -40,7 +40,9 @@ class Workspace:
         self.templated_cube = StoredTable(spark, self.path("templated_cube"), schemas.TEMPLATED_CUBE)
         self.templated_flag = StoredTable(spark, self.path("templated_flag"), schemas.TEMPLATED_FLAG)
         self.predictions = StoredTable(spark, self.path("predictions"), schemas.PREDICTIONS)
-        self.current_complaints = KeyedTable(spark, self.path("current"), schemas.CURRENT_COMPLAINTS, ("complaint_id",))
+        self.current_complaints = KeyedTable(
+            spark, self.path("current"), schemas.CURRENT_COMPLAINTS, ("complaint_id",), bucketed=True
+        )
         self.current_status = KeyedTable(spark, self.path("current_status"), schemas.CURRENT_STATUS, ("complaint_id",))
         self.export_quarantine = StoredTable(spark, self.path("quarantine", "export"), schemas.EXPORT_QUARANTINE)
         self.complaint_quarantine = StoredTable(spark, self.path("quarantine", "complaints"), schemas.COMPLAINTS)

@@ -18,6 +18,12 @@ def resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme, and absolute."""
+    fs, location = resolve(spark, path)
+    return fs.makeQualified(location).toString()
+
+
 def mounted_path(spark: SparkSession, path: str) -> str | None:
     """The operating system's name for `path`, or None if it lies on HDFS or in an object store."""
     fs, location = resolve(spark, path)

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from plaintscope.sources import filesystem
 from plaintscope.sources.filesystem import MissingInputError
-from plaintscope.sources.tables import StoredTable, announce_versions, completed_numbers, no_rows, recent_versions
+from plaintscope.sources.tables import (
+    BucketedTable,
+    StoredTable,
+    announce_versions,
+    completed_numbers,
+    no_rows,
+    recent_versions,
+)
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
@@ -25,13 +32,17 @@ class _Version(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One writer at a time may use a table. Its key must not be null."""
+    """One writer at a time may use a table. Its key must not be null.
+
+    A large table should be `bucketed`: a read then shuffles only the changes, never the snapshot.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     key: tuple[str, ...]
     snapshot_every: int = 32
+    bucketed: bool = False
 
     def version(self) -> int | None:
         """The number of the latest complete version; None if there is none."""
@@ -87,6 +98,8 @@ class KeyedTable:
 
     def _part(self, version: _Version) -> StoredTable:
         path = filesystem.join(self.path, version.kind, f"version={version.number}")
+        if self.bucketed and version.kind == _SNAPSHOT:
+            return BucketedTable(self.spark, path, self.schema, key=self.key)
         return StoredTable(self.spark, path, self.schema)
 
     def _versions(self) -> list[_Version]:

@@ -1,18 +1,23 @@
 """Parquet tables with a fixed schema, and CSV reports."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plaintscope.session import shuffle_partitions
 from plaintscope.sources import filesystem
 from plaintscope.sources.filesystem import MissingInputError
 
 SUCCESS_MARKER = "_SUCCESS"
 _RECENT_MARKER = "_RECENT"
+_BUCKETS_MARKER = "_BUCKETS"
 
 # RFC 4180 quoting, with values neither trimmed nor split at their line breaks.
 _CSV_OPTIONS = {
@@ -39,18 +44,12 @@ class StoredTable:
 
     def write(self, rows: DataFrame) -> None:
         """Replace the table by the declared columns of `rows`; a missing column is an error."""
-        schema = StructType.fromDDL(self.schema)
-        rows = rows.select(schema.fieldNames()).to(schema)
+        rows = self._declared(rows)
         if self.partition_by:
             # Without this every task would leave a small file in every partition. A rebalance,
             # unlike a repartition, still spreads a large partition over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(self.path, partitionBy=list(self.partition_by) or None, compression="snappy")
-        )
+        _replacing_writer(rows).save(self.path, partitionBy=list(self.partition_by) or None)
 
     def read(self) -> DataFrame:
         """Scan the table. Missing and half-written tables raise `MissingInputError`."""
@@ -59,6 +58,54 @@ class StoredTable:
         rows = self.spark.read.schema(self.schema).parquet(self.path)
         return rows.select(StructType.fromDDL(self.schema).fieldNames()) if self.partition_by else rows
 
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        schema = StructType.fromDDL(self.schema)
+        return rows.select(schema.fieldNames()).to(schema)
+
+
+@dataclass(frozen=True, kw_only=True)
+class BucketedTable(StoredTable):
+    """A stored table in one bucket per shuffle partition, which a join on its `key` need not shuffle.
+
+    Spark knows buckets only through its catalog, so the folder is entered there as an external
+    table for the moment of each write and read. Without its note of the buckets it is read as plain Parquet.
+    """
+
+    key: tuple[str, ...]
+
+    def write(self, rows: DataFrame) -> None:
+        """Replace the table, leaving one sorted file per bucket. No value of the key should be common."""
+        buckets = shuffle_partitions(self.spark)
+        writer = _replacing_writer(self._declared(rows).repartition(buckets, *self.key))
+        with self._catalog_entry() as (name, location):
+            writer.bucketBy(buckets, *self.key).sortBy(*self.key).saveAsTable(name, path=location)
+        filesystem.write_marker(self.spark, self._note, json.dumps([buckets, self.key]))
+
+    def read(self) -> DataFrame:
+        """Scan the table in the buckets that it was written in, whatever the session's settings are now."""
+        layout = _read_list(self.spark, self._note)
+        if not layout or not self.exists():
+            return super().read()
+        buckets, key = layout
+        columns = ", ".join(f"`{column}`" for column in key)
+        clustering = f"CLUSTERED BY ({columns}) INTO {buckets} BUCKETS"
+        with self._catalog_entry() as (name, location):
+            literal = location.replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"CREATE TABLE {name} ({self.schema}) USING parquet {clustering} LOCATION '{literal}'")
+            return self.spark.table(name)
+
+    @property
+    def _note(self) -> str:
+        return filesystem.join(self.path, _BUCKETS_MARKER)
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[tuple[str, str]]:
+        name = f"plaintscope_{uuid.uuid4().hex}"
+        try:
+            yield name, filesystem.qualified(self.spark, self.path)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
 
 @dataclass(frozen=True)
 class BatchedTable:
@@ -94,6 +141,15 @@ class BatchedTable:
         return completed_numbers(self.spark, self.path, "batch")
 
 
+def _replacing_writer(rows: DataFrame) -> DataFrameWriter:
+    return (
+        rows.write.format("parquet")
+        .mode("overwrite")
+        .options(compression="snappy", partitionOverwriteMode="static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    )
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Scan a Parquet file or folder that someone else wrote."""
     filesystem.require(spark, path, "input table")
@@ -113,8 +169,12 @@ def announce_versions(spark: SparkSession, folder: str, versions: list) -> None:
 
 def recent_versions(spark: SparkSession, folder: str) -> list:
     """What was last announced, complete or not. Nothing if the note is missing or half written."""
+    return _read_list(spark, filesystem.join(folder, _RECENT_MARKER))
+
+
+def _read_list(spark: SparkSession, marker: str) -> list:
     try:
-        return json.loads(filesystem.read_marker(spark, filesystem.join(folder, _RECENT_MARKER)) or "[]")
+        return json.loads(filesystem.read_marker(spark, marker) or "[]")
     except (ValueError, Py4JJavaError):
         return []
 

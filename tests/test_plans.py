@@ -12,6 +12,7 @@ from plaintscope.queries import duplicates as duplicate_queries
 from plaintscope.queries import quality, statistics, trends
 from plaintscope.session import temporary_settings
 from plaintscope.sources.dataset import Dataset
+from plaintscope.sources.keyed_table import KeyedTable
 from plaintscope.sources.scratch import Scratch
 
 
@@ -95,3 +96,13 @@ def test_only_the_texts_of_candidates_are_shuffled(spark, awkward_dir, plan_of,
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     counting = plan_of(stored[0])
     assert "narrative_clean" not in columns_shuffled(counting) and "accumulate(narrative_clean" not in counting
+
+
+@pytest.mark.parametrize("bucketed, shuffles_of_notes", [(False, 1), (True, 0)])
+def test_buckets_spare_a_snapshot_its_shuffle(spark, tmp_path, plan_of, bucketed, shuffles_of_notes):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, note string", ("id",), bucketed=bucketed)
+    table.replace(spark.range(20).selectExpr("id", "'old' AS note"))
+    table.upsert(spark.range(15, 25).selectExpr("id", "'new' AS note"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert len(re.findall(r"\) Exchange\nInput .*\bnote#", plan_of(table.read()))) == shuffles_of_notes
+        assert dict(table.read().groupBy("note").count().collect()) == {"old": 15, "new": 10}

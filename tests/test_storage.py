@@ -13,7 +13,7 @@ from plaintscope.sources.dataset import Dataset, Lookups
 from plaintscope.sources.filesystem import MissingInputError
 from plaintscope.sources.keyed_table import KeyedTable
 from plaintscope.sources.scratch import Scratch, shared_folder
-from plaintscope.sources.tables import BatchedTable, StoredTable, read_csv, write_csv
+from plaintscope.sources.tables import BatchedTable, BucketedTable, StoredTable, read_csv, write_csv
 from tests.helpers import complaint_table, rows, write_tables
 
 SCHEMA = "id bigint, note string"
@@ -51,8 +51,9 @@ def test_csv_round_trip(spark, tmp_path):
     assert rows(read_csv(spark, str(tmp_path / "report"), report.schema)) == rows(report)
 
 
-def test_upserts_overlay_the_snapshot_until_a_new_one_is_taken(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ("id",), snapshot_every=3), {}
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_upserts_overlay_the_snapshot_until_a_new_one_is_taken(spark, tmp_path, bucketed):
+    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ("id",), snapshot_every=3, bucketed=bucketed), {}
     assert rows(table.read_or_empty()) == []
     for change in [{1: "a", 2: "b"}, {2: "c", 3: "d"}, {2: None}, {4: "e"}, {1: "f"}]:
         table.upsert(notes(spark, change))
@@ -74,6 +75,22 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
         table.upsert(notes(spark, {1: "stale"}), number=0)
 
 
+def test_buckets_survive_a_failed_write_other_settings_and_a_lost_note(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "the team's 100% table"), SCHEMA, key=("id",))
+    content = {number: f"note {number}" for number in range(50)}
+    with pytest.raises(Exception, match="lost"):
+        table.write(failing(spark))
+    with pytest.raises(MissingInputError, match="no complete table"):
+        table.read()
+    table.write(notes(spark, {0: "replaced"}))
+    table.write(notes(spark, content))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 7, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert rows(table.read().join(spark.range(50), "id")) == list(content.items())
+    filesystem.write_marker(spark, f"{table.path}/_BUCKETS", "[half writ")
+    assert rows(table.read()) == list(content.items())
+    assert not [entry for entry in spark.catalog.listTables() if entry.name.startswith("plaintscope_")]
+
+
 def test_a_batch_is_appended_once(spark, tmp_path):
     table = BatchedTable(spark, str(tmp_path), SCHEMA)
     assert rows(table.read()) == []
