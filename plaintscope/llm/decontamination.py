@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plaintscope.llm.arrays import ranges
 from plaintscope.llm.batches import append_columns
-from plaintscope.llm.frames import store, utf8
+from plaintscope.llm.frames import Relay, utf8
 from plaintscope.llm.words import ALPHANUMERIC, split_words
 from plaintscope.llm.wu_manber import Tables, build_tables, search
 from plaintscope.operators.shaping import free_name
@@ -60,10 +60,10 @@ def _with_findings(
         raise ValueError("a window must have at least one word")
     found, more = free_name("found", docs), free_name("more", docs)
     with Scratch(docs.sparkSession, "benchmark") as scratch:
-        blocks = _blocks(benchmark, block_bytes, scratch)
+        blocks, searched = _blocks(benchmark, block_bytes, scratch), Relay("searched")
         docs = _search_block(docs, next(blocks), window, text, found)
         for block in blocks:
-            docs = _search_block(store(docs, Scratch(docs.sparkSession, "searched")), block, window, text, more)
+            docs = _search_block(searched.store(docs), block, window, text, more)
             united = F.col(found)
             for name in ("hit_words", "item_ids"):
                 united = united.withField(name, F.sort_array(F.array_union(F.col(found)[name], F.col(more)[name])))

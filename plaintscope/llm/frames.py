@@ -36,6 +36,23 @@ def store(rows: DataFrame, scratch: Scratch) -> DataFrame:
         return scratch.materialize(rows)
 
 
+class Relay:
+    """Stores a chain of results and keeps only the latest, so that its length does not add to the disk in use."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._latest: Scratch | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """As `store`. Once `rows` are written, what the previous call returned can no longer be read."""
+        scratch = Scratch(rows.sparkSession, self._purpose)
+        stored = store(rows, scratch)
+        if self._latest:
+            self._latest.release()
+        self._latest = scratch
+        return stored
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str = "left") -> DataFrame:
     """Join a table that has one row per key to rows among which one key may be very common.
 
