@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaintscope.llm import bpe, decontamination, language, near_duplicates, queries, repeats
-from plaintscope.llm.frames import store
-from plaintscope.sources.scratch import Scratch
+from plaintscope.llm.frames import Relay
 
 # Fifty short words. A repeat of this many bytes is copied text, not a common phrase.
 MIN_PASSAGE_BYTES = 250
@@ -58,8 +57,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a folder. Each result is written as Parquet and read by the next."""
-    docs, scratch = queries.read_table(spark, sf_dir, "documents"), Scratch(spark, "corpus-pipeline")
+    """Apply all stages to the `documents` of a folder.
+
+    Each result is written as Parquet, read by the next stage, and removed once that has written its own.
+    """
+    docs, results = queries.read_table(spark, sf_dir, "documents"), Relay("corpus-pipeline")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), scratch)
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs
