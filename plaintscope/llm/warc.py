@@ -38,8 +38,12 @@ def write_archives(
     page_id: str = "page_id",
     url: str = "url",
     html: str = "html",
+    archive_bytes: int = 128 << 20,
 ) -> None:
-    """Write one record per page into a new `folder`, as a `.warc.gz` file per task.
+    """Write one record per page into `.warc.gz` files in a new `folder`.
+
+    A task starts another file after about `archive_bytes` of HTML, so that a reader's memory does not
+    depend on how the pages were partitioned. Only pages of more than a megabyte stretch that much.
 
     Of pages with equal payloads of `min_revisit_bytes` or more, the one with the smallest id is a
     response and the others are revisits of it. Pages that tie for the smallest id, such as repeated
@@ -64,9 +68,9 @@ def write_archives(
     planned = look_up(captures, originals, "digest", "id").withColumn("original", F.when(is_revisit, F.col("original")))
 
     def pack(chunk: pa.RecordBatch) -> tuple:
-        return ([_without_final_zero(_record(page, date)) for page in chunk.to_pylist()],)
+        return ([_without_final_zero(b"".join(_record(page, date) for page in chunk.to_pylist()))],)
 
-    _write_members(map_chunks(planned, pack, "member binary", "payload"), folder)
+    _write_members(map_chunks(planned, pack, "members binary", "payload"), folder, max(archive_bytes // CHUNK_BYTES, 1))
 
 
 def scan_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -144,17 +148,18 @@ def _printable(value: str) -> str:
     return quote(value, safe=string.punctuation)
 
 
-def _without_final_zero(member: bytes) -> bytes:
-    """A member ends with the top byte of its size. Where that is not zero, an empty member is added."""
-    return (member if member.endswith(b"\0") else member + gzip_member(b""))[:-1]
+def _without_final_zero(members: bytes) -> bytes:
+    """The last member ends with the top byte of its size. Where that is not zero, an empty member is added."""
+    return (members if members.endswith(b"\0") else members + gzip_member(b""))[:-1]
 
 
-def _write_members(members: DataFrame, folder: str) -> None:
+def _write_members(chunks: DataFrame, folder: str, chunks_per_file: int) -> None:
     """Spark has no binary writer, but its text writer passes bytes through to any store, and commits atomically.
 
-    It ends each row with a separator, which here is the zero byte that the member was left without.
+    It ends each row with a separator, which here is the zero byte that its last member was left without.
     """
-    spark = members.sparkSession
-    members.select(F.col("member").cast("string")).write.text(folder, compression="none", lineSep="\0")
+    spark = chunks.sparkSession
+    writer = chunks.select(F.col("members").cast("string")).write.option("maxRecordsPerFile", chunks_per_file)
+    writer.text(folder, compression="none", lineSep="\0")
     for part in filesystem.glob(spark, filesystem.join(folder, "part-*.txt")):
         filesystem.move(spark, part, f"{part.removesuffix('.txt')}.warc.gz")

@@ -85,6 +85,15 @@ def test_archives_are_ordinary_gzip_files_and_revisits_get_their_payload(spark,
     ]
 
 
+def test_a_large_partition_becomes_several_archives(spark, tmp_path):
+    pages = spark.range(600, numPartitions=1).selectExpr("id page_id", "'' url", "rpad(id, 10000, ' text') html")
+    warc.write_archives(pages, str(tmp_path / "out"), archive_bytes=2 << 20)
+    sizes = [len(gzip.decompress(path.read_bytes())) for path in (tmp_path / "out").glob("*.warc.gz")]
+    assert len(sizes) >= 3 and max(sizes) < 1.1 * (2 << 20)
+    entries = warc.scan_archives(spark, str(tmp_path / "out"))
+    assert rows(entries, "problem", "payload") == [(None, html.encode()) for (html,) in rows(pages, "html")]
+
+
 def test_round_trip_of_odd_pages(spark, tmp_path):
     shared, tricky, huge = "x" * 100, "\r\n\r\nWARC/1.1\r\n\0", "long " * 4_000_000
     pages = [
