@@ -6,6 +6,8 @@
 3. Hub and spoke are linked if the estimated similarity could reach the threshold and the exact one does.
 4. Two spokes of a hub may still be alike although neither is like the hub. Spokes that are not yet
    connected meet in tiles of bounded size, which report only links that join two groups.
+5. Where that would take many tiles, as among pages with the same boilerplate, shingles are counted
+   first. A spoke with too many that no other has is like none of them, and stays out of the tiles.
 
 No bucket is capped or sampled. A pair exactly at the default threshold escapes the bands or the
 estimate about twice in a million, and more similar pairs far less often.
@@ -32,6 +34,8 @@ from plaintscope.sources.scratch import Scratch
 _SKETCH_BYTES = 2 * BUCKETS
 # A pair goes unverified only if its estimate is this many standard errors below the threshold.
 _STANDARD_ERRORS = 5
+# Counting a text's shingles shuffles about as much as sending the text to this many tiles.
+_TILES_PER_COUNT = 4
 
 
 class Similarity(NamedTuple):
@@ -171,24 +175,15 @@ def _spoke_links(
 ) -> DataFrame:
     """Links between spokes of one hub that lie in different groups so far.
 
-    A hub's spokes are dealt into blocks, those of its main group apart from the strays. A tile is a
-    pair of blocks, and two blocks of the main group need none.
+    A tile is a pair of the hub's blocks, and two blocks of the main group need none.
     """
     spokes = spokes.join(members.select("node", "weight"), "node").join(roots, "node", "left")
     spokes = store(spokes.withColumn("root", F.coalesce("root", "node")), scratch)
-    groups = spokes.groupBy("hub", "root").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
-    main = F.max(F.struct("weight", "n", "root"))
-
-    def blocks(weight: Column, n: Column) -> Column:
-        return F.least(F.ceil(2 * weight / tile_bytes), n)
-
-    layouts = groups.groupBy("hub").agg(
-        main["root"].alias("main_root"),
-        blocks(main["weight"], main["n"]).alias("main_blocks"),
-        blocks(F.sum("weight") - main["weight"], F.sum("n") - main["n"]).alias("stray_blocks"),
-    )
     strays, mains, is_main = F.col("stray_blocks"), F.col("main_blocks"), F.col("root") == F.col("main_root")
-    placed = look_up(spokes, layouts.where(strays > 0), "hub", "node", "inner").select(
+    crowded = _layouts(spokes, tile_bytes).where(strays > _TILES_PER_COUNT)
+    if not crowded.isEmpty():
+        spokes = store(_without_loners(spokes, crowded, members, similarity, scratch), scratch)
+    placed = look_up(spokes, _layouts(spokes, tile_bytes).where(strays > 0), "hub", "node", "inner").select(
         "hub",
         "node",
         "root",
@@ -208,6 +203,55 @@ def _spoke_links(
     return map_groups(tiles, "tile", lambda chunk: _join_tiles(chunk, similarity), "node long, root long", "text")
 
 
+def _layouts(spokes: DataFrame, tile_bytes: int) -> DataFrame:
+    """How many blocks each hub's spokes are dealt into, those of its main group apart from the strays."""
+    groups = spokes.groupBy("hub", "root").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
+    main = F.max(F.struct("weight", "n", "root"))
+
+    def blocks(weight: Column, n: Column) -> Column:
+        return F.least(F.ceil(2 * weight / tile_bytes), n)
+
+    return groups.groupBy("hub").agg(
+        main["root"].alias("main_root"),
+        blocks(main["weight"], main["n"]).alias("main_blocks"),
+        blocks(F.sum("weight") - main["weight"], F.sum("n") - main["n"]).alias("stray_blocks"),
+    )
+
+
+def _without_loners(
+    spokes: DataFrame, hubs: DataFrame, members: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """Leave out the spokes of these hubs that cannot be like any other spoke of their hub.
+
+    A shingle that only one text has adds to every union with it and to no intersection. So the
+    similarity of a and b is at most (size of a - private to a) / (size of a + private to b).
+    """
+    marked = look_up(spokes, hubs.select("hub", F.lit(True).alias("counted")), "hub", "node")
+    marked = store(marked, scratch)
+    counted, others = marked.where("counted"), marked.where(F.isnull("counted"))
+    texts = members.join(counted.select("node").distinct(), "node").select("node", "text")
+    sized = counted.join(members.select("node", "n_shingles"), "node")
+    sized = sized.join(_private_shingles(texts, similarity.shingle_words), "node", "left")
+    sized = store(sized.fillna({"private": 0}), scratch)
+    fewest = sized.groupBy("hub").agg(F.min("private").alias("fewest"))
+    at_most = (F.col("n_shingles") - F.col("private")) / (F.col("n_shingles") + F.col("fewest"))
+    hopeful = look_up(sized, fewest, "hub", "node", "inner").where(at_most >= similarity.threshold)
+    return others.select(spokes.columns).union(hopeful.select(spokes.columns))
+
+
+def _private_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """For each `node` that has any, the number of its shingles that none of the other texts has."""
+
+    def count(chunk: pa.RecordBatch) -> tuple:
+        hashes, owners = _shingle_hashes(chunk["text"], shingle_words)
+        shingles, first, holders = np.unique(hashes, return_index=True, return_counts=True)
+        return shingles.view(np.int64), chunk["node"].take(owners[first]), holders
+
+    counts = map_chunks(texts, count, "shingle long, node long, holders long", "text")
+    totals = counts.groupBy("shingle").agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
+    return totals.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("private"))
+
+
 def _name_groups(rows: DataFrame, nodes: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
     """Every row with the smallest id of its group, and whether it is a copy of the row that has that id."""
     nodes = nodes.join(roots, "node", "left").select("key", "id", F.coalesce("root", "node").alias("root"))
@@ -225,7 +269,14 @@ def _name_groups(rows: DataFrame, nodes: DataFrame, roots: DataFrame, scratch: S
 
 
 def _sketch(texts: pa.Array, shingle_words: int) -> tuple:
-    """The number of distinct shingles of each text, told apart by 64-bit hashes, and its packed registers."""
+    """The number of distinct shingles of each text, and its packed registers."""
+    hashes, owners = _shingle_hashes(texts, shingle_words)
+    packed = sketch(hashes, owners, len(texts)).view(np.uint8).ravel()
+    return np.bincount(owners, minlength=len(texts)), binary_array(packed, np.arange(len(texts) + 1) * _SKETCH_BYTES)
+
+
+def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes of each text's shingles, and the number of the text that each belongs to."""
     words = split_words(texts, NON_SPACE)
     word_hashes, n_words = words.hashes()[words.codes], np.diff(words.offsets)
     counts = np.maximum(n_words - shingle_words + 1, n_words > 0)
@@ -238,10 +289,9 @@ def _sketch(texts: pa.Array, shingle_words: int) -> tuple:
     for start, end in pairwise(offsets):
         hashes[start:end].sort()
     owners = owners_of(offsets)
-    again = (hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])
-    packed = sketch(hashes, owners, len(texts)).view(np.uint8).ravel()
-    sizes = counts - np.bincount(owners[1:][again], minlength=len(texts))
-    return sizes, binary_array(packed, np.arange(len(texts) + 1) * _SKETCH_BYTES)
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+    return hashes[new], owners[new]
 
 
 def _unpack(registers: pa.Array) -> np.ndarray:

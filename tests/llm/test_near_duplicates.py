@@ -3,7 +3,8 @@ import random
 import numpy as np
 import pytest
 
-from plaintscope.llm import hyperminhash, queries
+from plaintscope.llm import hyperminhash, near_duplicates, queries
+from plaintscope.llm.batches import map_groups
 from plaintscope.llm.components import connected_components
 from plaintscope.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from plaintscope.sources.scratch import Scratch
@@ -86,6 +87,29 @@ def test_a_large_group_with_strays_loses_no_link(spark):
     assert len({component for _, _, component, kept in expected if not kept}) > 20
 
 
+@pytest.mark.parametrize("own_words, n_twins", [(52, 3), (28, 0)])
+def test_pages_that_share_only_boilerplate_stay_out_of_the_tiles(spark, monkeypatch, own_words, n_twins):
+    pages = [f"{prose('boilerplate', 140)} {prose(number, own_words)}" for number in range(600)]
+    docs = list(enumerate([*pages, *[edited(page, 2, number) for number, page in enumerate(pages[:n_twins])]]))
+    tile_rows = []
+
+    def counting(tiles, *arguments):
+        tile_rows.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", counting)
+    found = rows(near_duplicate_groups(documents(spark, docs), tile_bytes=60_000))
+    assert found == in_order(plain.near_duplicate_groups(docs))
+    assert sum(not kept for *_, kept in found) == n_twins and sum(tile_rows) < 2 * len(docs)
+
+
+def test_counting_shingles_keeps_pairs_that_are_exactly_at_the_threshold(spark):
+    pages = [f"{prose('boilerplate', 94)} {prose(number, 70)}" for number in range(60)]
+    docs = list(enumerate([*pages, *[" ".join(page.split()[:124]) for page in pages]]))
+    found = rows(near_duplicate_groups(documents(spark, docs), tile_bytes=10_000), "doc_id", "component_id")
+    assert found == [(number, number % 60) for number in range(120)]
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose(6, 100)
     docs = [(2, text), (1, text + " more"), (1, text + " more"), (1, text + " else"), (None, text), (3, None), (4, "")]
