@@ -95,16 +95,14 @@ def fit_vocabulary(
     `documents` is scanned twice, so pass a stored table.
     """
     corpus_size = documents.count()
-    # A document's distinct terms are listed ahead of all its terms, so that one aggregation counts
-    # documents and occurrences without first grouping by document.
-    listed = with_terms(documents, stop_words).select("terms", F.array_distinct("terms").alias("distinct"))
-    mentions = listed.select(F.size("distinct").alias("ahead"), F.concat("distinct", "terms").alias("both")).select(
-        "ahead", F.posexplode("both").alias("index", "term")
-    )
-    is_first, doc_count = F.col("index") < F.col("ahead"), F.col("doc_count")
+    # In a document's sorted terms, only the last mention of each differs from what follows it. So one
+    # aggregation counts documents and occurrences, without first grouping by document.
+    listed = with_terms(documents, stop_words).select(F.sort_array("terms").alias("term"))
+    mentions = listed.select(F.inline(F.arrays_zip("term", F.slice("term", 2, F.size("term")).alias("following"))))
+    is_last, doc_count = ~F.col("term").eqNullSafe(F.col("following")), F.col("doc_count")
     eligible = (
         mentions.groupBy("term")
-        .agg(F.count_if(is_first).alias("doc_count"), F.count_if(~is_first).alias("total_count"))
+        .agg(F.count_if(is_last).alias("doc_count"), F.count("*").alias("total_count"))
         .where(doc_count >= settings.min_documents)
         .where(doc_count <= F.lit(settings.max_document_share).cast("decimal(10,9)") * corpus_size)
     )
