@@ -25,7 +25,9 @@ from plaintscope.sources.tables import (
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
-class _Version(NamedTuple):
+class Version(NamedTuple):
+    """One write to a table: a snapshot or a set of changes."""
+
     number: int
     kind: str
 
@@ -50,7 +52,10 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows: the latest snapshot, with later changes laid over it."""
-        live = self._live_versions()
+        return self.read_versions(self._live_versions())
+
+    def read_versions(self, live: list[Version]) -> DataFrame:
+        """The rows of a given snapshot and the changes after it."""
         if not live:
             raise MissingInputError(f"no complete table at {self.path}")
         snapshot = self._part(live[0]).read()
@@ -70,47 +75,58 @@ class KeyedTable:
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make `rows` the whole table, as the next version or as version `number`."""
         live = self._live_versions()
-        self._write(rows, _Version(self._next(number, live), _SNAPSHOT), live)
+        self._write(rows, Version(self._next(number, live), _SNAPSHOT), live)
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Insert `rows`, one per key, in place of any with the same key. Returns them as stored."""
         live = self._live_versions()
-        version = _Version(self._next(number, live), _CHANGES if live else _SNAPSHOT)
+        version = Version(self._next(number, live), _CHANGES if live else _SNAPSHOT)
         self._write(rows, version, live)
         if len(live) >= self.snapshot_every:
-            self._write(self.read(), _Version(version.number, _SNAPSHOT), [*live, version])
+            self._write(self.read(), Version(version.number, _SNAPSHOT), [*live, version])
         return self._part(version).read()
 
+    def stage(self, rows: DataFrame, number: int, live: list[Version]) -> list[Version]:
+        """Write `rows` on top of the `live` versions, if any, for a caller that keeps track of versions itself.
+
+        Returns the versions that make up the result.
+        """
+        version = Version(number, _CHANGES if live else _SNAPSHOT)
+        self._part(version).write(rows)
+        if len(live) < self.snapshot_every:
+            return [*live, version]
+        return self.stage(self.read_versions([*live, version]), number, [])
+
     def superseded_paths(self) -> list[str]:
         """The folders of the versions that `read` no longer needs, for a retention policy to expire."""
         return [self._part(version).path for version in sorted(set(self._versions()) - set(self._live_versions()))]
 
-    def _write(self, rows: DataFrame, version: _Version, live: list[_Version]) -> None:
+    def _write(self, rows: DataFrame, version: Version, live: list[Version]) -> None:
         announce_versions(self.spark, self.path, [*live, version])
         self._part(version).write(rows)
 
-    def _next(self, number: int | None, live: list[_Version]) -> int:
+    def _next(self, number: int | None, live: list[Version]) -> int:
         latest = live[-1].number if live else None
         following = 0 if latest is None else latest + 1
         if number is not None and number < following:
             raise ValueError(f"{self.path} is already at version {latest}")
         return following if number is None else number
 
-    def _part(self, version: _Version) -> StoredTable:
+    def _part(self, version: Version) -> StoredTable:
         path = filesystem.join(self.path, version.kind, f"version={version.number}")
         if self.bucketed and version.kind == _SNAPSHOT:
             return BucketedTable(self.spark, path, self.schema, key=self.key)
         return StoredTable(self.spark, path, self.schema)
 
-    def _versions(self) -> list[_Version]:
+    def _versions(self) -> list[Version]:
         return [
-            _Version(number, kind)
+            Version(number, kind)
             for kind in (_SNAPSHOT, _CHANGES)
             for number in completed_numbers(self.spark, filesystem.join(self.path, kind), "version")
         ]
 
-    def _live_versions(self) -> list[_Version]:
-        recent = [_Version(*version) for version in recent_versions(self.spark, self.path)]
+    def _live_versions(self) -> list[Version]:
+        recent = [Version(*version) for version in recent_versions(self.spark, self.path)]
         versions = [version for version in recent if self._part(version).exists()] or self._versions()
         snapshot = max((version for version in versions if version.kind == _SNAPSHOT), default=None)
         if snapshot is None:
