@@ -54,6 +54,9 @@ FIRST_SERIES_YEAR = 2013
 FIRST_NARRATIVE_YEAR = 2015
 LAST_COMPLETE_YEAR = 2025
 
+# Growth is measured against this year by default.
+LAST_YEAR_BEFORE_SURGE = 2022
+
 
 class ProductRule(NamedTuple):
     """Puts a product into a category, except for some of its sub-products."""
@@ -100,6 +103,7 @@ PRODUCT_RULES = (
     ProductRule("Credit card or prepaid card", CREDIT_CARD, PREPAID_SUB_PRODUCTS),
 )
 
+IN_PROGRESS = "In progress"
 NO_RELIEF = "No relief"
 OTHER_OUTCOME = "Other / in progress"
 
@@ -120,7 +124,7 @@ LISTED_RESPONSES = (
     "Closed without relief",
     "Closed with relief",
     "Closed",
-    "In progress",
+    IN_PROGRESS,
     "Untimely response",
 )
 

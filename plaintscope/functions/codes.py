@@ -44,6 +44,11 @@ def product_category(product: Column, rules: Sequence[ProductRule]) -> Column:
     return recode(product, {rule.product: rule.category for rule in rules})
 
 
+def studied_category(product: Column, sub_product: Column, rules: Sequence[ProductRule]) -> Column:
+    """The category of a complaint under study; null for any other."""
+    return F.when(in_scope(product, sub_product, rules), product_category(product, rules))
+
+
 def outcome3(response: Column, codes: Sequence[ResponseCode]) -> Column:
     """Monetary, non-monetary or no relief; null for open, unclear and missing responses."""
     return recode(response, {code.response: code.outcome3 for code in codes})

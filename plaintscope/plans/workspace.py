@@ -12,6 +12,7 @@ from plaintscope.session import run_together
 from plaintscope.sources import filesystem
 from plaintscope.sources.keyed_table import KeyedTable
 from plaintscope.sources.scratch import Scratch
+from plaintscope.sources.table_group import TableGroup
 from plaintscope.sources.tables import StoredTable, read_csv, write_csv
 
 log = logging.getLogger(__name__)
@@ -39,11 +40,18 @@ class Workspace:
         self.dashboard_facts = StoredTable(spark, self.path("dashboard_facts"), schemas.DASHBOARD_FACTS, ("year",))
         self.templated_cube = StoredTable(spark, self.path("templated_cube"), schemas.TEMPLATED_CUBE)
         self.templated_flag = StoredTable(spark, self.path("templated_flag"), schemas.TEMPLATED_FLAG)
+        self.campaigns = StoredTable(spark, self.path("campaigns"), schemas.CAMPAIGNS)
         self.predictions = StoredTable(spark, self.path("predictions"), schemas.PREDICTIONS)
         self.current_complaints = KeyedTable(
             spark, self.path("current"), schemas.CURRENT_COMPLAINTS, ("complaint_id",), bucketed=True
         )
         self.current_status = KeyedTable(spark, self.path("current_status"), schemas.CURRENT_STATUS, ("complaint_id",))
+        part = partial(self.path, "current_dashboard")
+        self.current_dashboard = TableGroup(spark, part("commits"), {
+            "facts": KeyedTable(spark, part("facts"), schemas.DASHBOARD_FACTS, ("complaint_id",), bucketed=True),
+            "cube": KeyedTable(spark, part("cube"), schemas.CURRENT_CUBE, ("cell",)),
+            "status": KeyedTable(spark, part("status"), schemas.CURRENT_STATUS, ("complaint_id",), bucketed=True),
+        })
         self.export_quarantine = StoredTable(spark, self.path("quarantine", "export"), schemas.EXPORT_QUARANTINE)
         self.complaint_quarantine = StoredTable(spark, self.path("quarantine", "complaints"), schemas.COMPLAINTS)
         self.update_quarantine = KeyedTable(

@@ -40,8 +40,15 @@ DASHBOARD_FACTS = (
 TEMPLATED_CUBE = "year bigint, category string, company string, is_templated boolean, n bigint"
 TEMPLATED_FLAG = "record_no bigint, complaint_id bigint, templated_status string"
 
+CAMPAIGNS = (
+    "first_record_no bigint, narrative_clean string, copies bigint, complaint_ids bigint, companies bigint, "
+    "states bigint, top_company string, first_month string, last_month string, peak_month string, "
+    "peak_copies bigint, relief_rate double"
+)
+
 VOCABULARY = "term string, term_index int, doc_count bigint, total_count bigint, idf double"
 PREDICTIONS = "record_no bigint, complaint_id bigint, category string, predicted string, agrees boolean"
 
 CURRENT_COMPLAINTS = f"complaint_id bigint, update_no bigint, action string, {_texts(EXPORT_COLUMNS[1:])}"
 CURRENT_STATUS = "complaint_id bigint, update_no bigint, text_key binary, status string, previous_status string"
+CURRENT_CUBE = f"cell string, {TEMPLATED_CUBE}"
