@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plaintscope.operators import duplicates, marts, outcomes, prepare
-from plaintscope.plans import dashboard_tables, training
+from plaintscope.plans import campaign_register, dashboard_tables, training
 from plaintscope.plans.workspace import Workspace
+from plaintscope.queries.preparation import prepared_workspace
 from plaintscope.session import run_together
 from plaintscope.sources.dataset import Dataset
 
@@ -92,3 +93,9 @@ def company_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     narratives = prepare.clean_narratives(data.subset, carry=["company"])
     return outcomes.company_scorecard(data.facts, narratives, data.response_codes, data.bureaus)
+
+
+def template_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored register of mass-filed texts: when, from where and against whom each was filed, and its success."""
+    data = Dataset(spark, data_dir)
+    return campaign_register.build_register(prepared_workspace(data), data.response_codes)
