@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaintscope.operators import outcomes, trends
+from plaintscope.operators import growth, outcomes, trends
 from plaintscope.plans.trend_report import write_trend_reports
 from plaintscope.queries.preparation import prepared_workspace
 from plaintscope.sources.dataset import Dataset
@@ -75,3 +75,9 @@ def untimely_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often companies answered late, per category, where timeliness is recorded."""
     data = Dataset(spark, data_dir)
     return outcomes.untimely_rate(data.facts, data.categories)
+
+
+def surge_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's growth from 2022 to 2025, broken down by company, issue, state, channel and mass filing."""
+    data = Dataset(spark, data_dir)
+    return growth.growth_by_dimension(data.dated_facts, data.narratives)
