@@ -109,13 +109,33 @@ def reconcile_dashboard_tables(
     n, is_templated, rows = F.col("n"), F.col("is_templated"), F.count("*")
     templated, unique = F.count_if(F.col("status") == TEMPLATED), F.count_if(F.col("status") == UNIQUE)
     in_cube = {"cube_templated": total_if(is_templated, n), "cube_unique": total_if(~is_templated, n)}
-    figures = stack([
+    return _compare([
         _figures(facts, "expected", structured_rows=rows, flag_rows=rows),
         _figures(status, "expected", cube_templated=templated, cube_unique=unique, cube_total=templated + unique),
         _figures(trimmed_facts, "actual", structured_rows=rows),
         _figures(flags, "actual", flag_rows=rows),
         _figures(cube, "actual", **in_cube, cube_total=in_cube["cube_templated"] + in_cube["cube_unique"]),
     ])
+
+
+def compare_checksums(**pairs: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """One check per named pair of an actual and an expected table of distinct rows, over the columns of the first.
+
+    It notices a row in the wrong group, which totals cannot, and shuffles only one number per task.
+    """
+
+    def checksum(columns: Sequence[str]) -> Column:
+        return F.coalesce(F.bit_xor(F.xxhash64(F.to_json(F.struct(*columns)))), F.lit(0))
+
+    return _compare([
+        _figures(table, side, **{name: checksum(actual.columns)})
+        for name, (actual, expected) in pairs.items()
+        for side, table in (("actual", actual), ("expected", expected))
+    ])
+
+
+def _compare(parts: Sequence[DataFrame]) -> DataFrame:
+    figures = stack(parts)
     sides = [total_if(F.col("side") == side, F.col("figure")).alias(side) for side in ("actual", "expected")]
     return figures.groupBy("check_name").agg(*sides).withColumn("status", verdict(F.col("actual") == F.col("expected")))
 
