@@ -96,6 +96,11 @@ def test_short_and_broken_series_keep_their_rows(spark):
     assert found[48:] == [("steady", True, pytest.approx(5), pytest.approx(1))] * 24
 
 
+def test_two_cycles_keep_their_exact_fit(spark):
+    counts = {f"Firm {seed}": dict(enumerate(np.random.default_rng(seed).integers(1, 500, 24))) for seed in range(20)}
+    assert rows(components_of(spark, counts), "residual_factor") == [(pytest.approx(1, abs=1e-9),)] * 480
+
+
 def test_series_do_not_influence_each_other(spark):
     counts = {f"Firm {seed}": dict(enumerate(np.exp(planted(60 + seed % 2, seed, 0.1)))) for seed in range(150)}
     alone = components_of(spark, {"Firm 149": counts["Firm 149"]})
