@@ -7,9 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from plaintscope import schemas
-from plaintscope.operators import dashboard
+from plaintscope.domain import LAST_COMPLETE_YEAR, LAST_YEAR_BEFORE_SURGE
+from plaintscope.operators import dashboard, growth, publication
 from plaintscope.plans import (
-    dashboard_tables, deliveries, inspection, preparation, rebuild, statistics_report, subset, training, trend_report,
+    campaign_register, dashboard_refresh, dashboard_tables, deliveries, inspection, preparation, rebuild,
+    statistics_report, subset, training, trend_report,
 )
 from plaintscope.plans.workspace import ReconciliationError, Workspace
 from plaintscope.session import build_session
@@ -81,6 +83,26 @@ def _trends(options: Options, workspace: Workspace, lookups: Lookups) -> DataFra
     return trend_report.write_trend_reports(workspace, lookups).orderBy("metric", "subject")
 
 
+def _campaigns(options: Options, workspace: Workspace, lookups: Lookups) -> DataFrame:
+    """Write the register of mass-filed texts."""
+    return campaign_register.build_register(workspace, lookups.response_codes).orderBy("copies", ascending=False)
+
+
+def _growth(options: Options, workspace: Workspace, lookups: Lookups) -> DataFrame:
+    """Break each category's growth between two years down by company, issue and other dimensions."""
+    facts, narratives = workspace.facts.read(), workspace.narratives.read()
+    report = growth.growth_by_dimension(facts, narratives, options.before, options.after, options.by)
+    return workspace.publish("growth", by_dimension=report)["by_dimension"].orderBy("difference", ascending=False)
+
+
+def _publication_lag(options: Options, workspace: Workspace, lookups: Lookups) -> DataFrame:
+    """Report how many narratives were published only after the export, and how late."""
+    raw = read_parquet(workspace.spark, options.complaints, schemas.COMPLAINTS)
+    published = read_parquet(workspace.spark, options.updates, schemas.COMPLAINT_UPDATES)
+    report = publication.publication_lag(raw, published, lookups.product_rules)
+    return workspace.publish("publication", lag=report)["lag"].orderBy("year_month", ascending=False)
+
+
 def _statistics(options: Options, workspace: Workspace, lookups: Lookups) -> DataFrame:
     """Write the association tests and the seasonal decomposition."""
     return statistics_report.write_statistics_reports(workspace, lookups).orderBy("position")
@@ -102,14 +124,15 @@ def _score(options: Options, workspace: Workspace, lookups: Lookups) -> DataFram
 def _view(options: Options, workspace: Workspace, lookups: Lookups) -> DataFrame:
     """Answer a dashboard view from the stored dashboard tables."""
     chosen = [dashboard.Selection("selected", options.category, options.first_year, options.last_year, options.company)]
-    facts = workspace.dashboard_facts.read()
+    current = dashboard_refresh.read_tables(workspace) if options.current else None
+    facts = current.facts if current else workspace.dashboard_facts.read()
     views = {
         "filters": lambda: dashboard.filter_domains(facts).orderBy("position"),
         "overview": lambda: dashboard.overview(facts, chosen),
         "volumes": lambda: dashboard.volume_views(facts, chosen, options.top).orderBy("view_name", "category", "item"),
         "companies": lambda: dashboard.top_companies(facts, chosen, lookups.bureaus, options.top).orderBy("position"),
         "templated": lambda: dashboard.templated_share(
-            workspace.templated_cube.read(), chosen, options.include_incomplete
+            current.cube if current else workspace.templated_cube.read(), chosen, options.include_incomplete
         ).orderBy("category", "year"),
         "outcomes": lambda: dashboard.outcome_shares(facts, chosen, lookups.response_codes),
         "timely": lambda: dashboard.timely_rate(facts, chosen),
@@ -122,13 +145,29 @@ def _start_current(options: Options, workspace: Workspace, lookups: Lookups) ->
     raw = read_parquet(workspace.spark, options.complaints, schemas.COMPLAINTS)
     deliveries.start_current_table(raw, workspace)
     deliveries.start_status_table(raw, workspace, lookups.product_rules)
+    if workspace.current_dashboard.version() is not None:
+        dashboard_refresh.start_tables(workspace, lookups.product_rules)
     return workspace.current_status.read().groupBy("status").count()
 
 
+def _start_dashboard(options: Options, workspace: Workspace, lookups: Lookups) -> DataFrame:
+    """Write dashboard tables from the current complaints, for every later merge to keep up to date."""
+    dashboard_refresh.start_tables(workspace, lookups.product_rules)
+    return dashboard_refresh.read_tables(workspace).flags.groupBy("templated_status").count()
+
+
+def _check_dashboard(options: Options, workspace: Workspace, lookups: Lookups) -> DataFrame:
+    """Reconcile the merged dashboard tables with the current complaints."""
+    return dashboard_refresh.reconcile(workspace, lookups.product_rules).orderBy("check_name")
+
+
 def _merge(options: Options, workspace: Workspace, lookups: Lookups) -> DataFrame:
-    """Merge a delivery of updates into both current tables and list the status changes."""
+    """Merge a delivery of updates into the current tables and list the status changes."""
     delivery = read_parquet(workspace.spark, options.updates, schemas.COMPLAINT_UPDATES)
-    deliveries.merge_delivery(delivery, workspace)
+    if workspace.current_dashboard.version() is None:
+        deliveries.merge_delivery(delivery, workspace)
+    else:
+        dashboard_refresh.merge_delivery(delivery, workspace, lookups.product_rules)
     return deliveries.refresh_status(delivery, workspace, lookups.product_rules)
 
 
@@ -177,15 +216,28 @@ def _parser() -> argparse.ArgumentParser:
         command(name, run, reads_csv=True).add_argument("csv", help="a CSV file or a folder of them")
     command("prepare", _prepare)
     command("trends", _trends)
+    command("campaigns", _campaigns)
     command("statistics", _statistics)
     command("train", _train)
     command("score", _score)
     command("dashboard-tables", _dashboard_tables).add_argument("--source", help="another workspace to read from")
     command("start-current", _start_current).add_argument("complaints", help="Parquet table of raw complaints")
     command("merge", _merge).add_argument("updates", help="Parquet table of updates")
+    command("start-dashboard", _start_dashboard)
+    command("check-dashboard", _check_dashboard)
+
+    breakdown = command("growth", _growth)
+    breakdown.add_argument("--before", type=int, default=LAST_YEAR_BEFORE_SURGE, help="the year to compare with")
+    breakdown.add_argument("--after", type=int, default=LAST_COMPLETE_YEAR, help="the year to explain")
+    breakdown.add_argument("--by", nargs="+", default=growth.DIMENSIONS, help="fact columns, or templated_status")
+
+    lag = command("publication-lag", _publication_lag)
+    lag.add_argument("complaints", help="Parquet table of raw complaints")
+    lag.add_argument("updates", help="Parquet table of all updates since")
 
     view = command("view", _view)
     view.add_argument("view", choices=_VIEWS)
+    view.add_argument("--current", action="store_true", help="read the tables that merges keep up to date")
     view.add_argument("--category", action="append", default=[], help="may be repeated; all by default")
     view.add_argument("--company", action="append", default=[], help="may be repeated; all by default")
     view.add_argument("--first-year", type=int)

@@ -113,3 +113,22 @@ def test_command_line_for_deliveries(run, tmp_path):
     assert "|unique|1|" in run("start-current", tmp_path / "raw.parquet")[1]
     assert "|1|unique|templated|false|" in run("merge", tmp_path / "landing")[1]
     assert "|1970-01-01|1|1|0|0|1|0|" in run("stream", "delivery-audit", tmp_path / "landing")[1]
+
+
+def test_command_line_keeps_a_dashboard_current(run, tmp_path):
+    delivery = update_table([{"update_no": 1, "complaint_id": "2", "narrative": "same"}])
+    write_tables(tmp_path, raw=complaint_table([{"narrative": "same"}]), updates=delivery)
+    raw, updates = tmp_path / "raw.parquet", tmp_path / "updates.parquet"
+    assert run("start-dashboard")[0] == 1
+    run("start-current", raw)
+    assert "|unique|1|" in run("start-dashboard")[1]
+    run("merge", updates)
+    assert run("check-dashboard")[1].count("|OK|") == 8
+    assert "|2|2|1.0|" in run("view", "templated", "--current")[1]
+    assert "|2024-03|2|1|1|2|" in run("publication-lag", raw, updates)[1]
+
+
+def test_command_line_for_campaigns_and_growth(spark, run, workspace):
+    preparation.store_tables(subset_of(spark, [{"narrative": "same", "company": "A"}] * 2), workspace)
+    assert "|1|same|2|2|1|0|A|" in run("campaigns")[1]
+    assert "|company|A|0|2|2|NULL|1.0|" in run("growth", "--after", 2024, "--by", "company")[1]
