@@ -168,3 +168,10 @@ def test_the_modelling_stage_beats_the_baseline_on_held_out_texts(spark, sample_
     assert written >= {"duplicates", "set_sizes", "class_report", "confusion", "top_terms", "summary"}
     agrees = [each for (each,) in rows(training.score_narratives(data.narratives, workspace), "agrees")]
     assert sum(agrees) / len(agrees) >= 0.7
+
+
+def test_more_texts_bring_no_more_gradients_to_shuffle_until_the_tasks_are_full(spark, monkeypatch):
+    monkeypatch.setattr(classify, "_TEXTS_PER_TASK", 1)
+    examples = prepare_training(documents(spark, ["late fee"] * 40), []).examples
+    assert (examples.rdd.getNumPartitions(), examples.count()) == (5, 40)
+    assert [classify._training_tasks(texts) for texts in (400_000, 2_000_000)] == [5, 20]
