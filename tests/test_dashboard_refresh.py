@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plaintscope.domain import CREDIT_REPORTING, MORTGAGE
 from plaintscope.operators.mart_changes import company_year_summary
+from plaintscope.operators.marts import compare_checksums
 from plaintscope.plans import dashboard_refresh, deliveries
 from plaintscope.sources import filesystem
 from plaintscope.sources.dataset import Dataset
@@ -97,3 +98,11 @@ def test_a_stopped_batch_shows_in_no_table(spark, tmp_path, monkeypatch, stop_at
 
     group.upsert(a=spark.range(2, 3), b=spark.range(2, 3))
     assert [rows(table) for table in group.read().values()] == [[(0,), (2,)]] * 2
+
+
+def test_a_checksum_notices_where_a_null_stands_without_printing_rows(spark, capsys):
+    left, right = (spark.sql(f"SELECT string({a}) a, string({b}) b") for a, b in [("1", "null"), ("null", "1")])
+    checks = compare_checksums(equal=(left, left), swapped=(left, right))
+    assert rows(checks, "check_name", "status") == [("equal", "OK"), ("swapped", "DIFF")]
+    checks.explain("extended")
+    assert "to_json" not in capsys.readouterr().out

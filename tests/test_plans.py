@@ -106,3 +106,13 @@ def test_buckets_spare_a_snapshot_its_shuffle(spark, tmp_path, plan_of, bucketed
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert len(re.findall(r"\) Exchange\nInput .*\bnote#", plan_of(table.read()))) == shuffles_of_notes
         assert dict(table.read().groupBy("note").count().collect()) == {"old": 15, "new": 10}
+
+
+def test_a_merged_table_reads_only_the_wanted_columns_of_its_changes(spark, tmp_path, plan_of):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, state string, note string", ("id",))
+    table.replace(spark.range(2).selectExpr("id", "'open' AS state", "'old' AS note"))
+    for state in ("'closed'", "string(null)"):
+        table.upsert(spark.range(1, 2).selectExpr("id", f"{state} AS state", "'new' AS note"))
+    states = table.read().select("id", "state")
+    assert "note" not in columns_read(plan_of(states))
+    assert dict(states.collect()) == {0: "open", 1: None}
