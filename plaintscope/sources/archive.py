@@ -8,8 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plaintscope.session import temporary_settings
 from plaintscope.sources import filesystem
 
+# Each row is a whole file, so Spark's usual batch of thousands of rows would fill a Python worker.
+_BATCH_BYTES = 2 * 1024 * 1024
+
 
 def unpack(archive: DataFrame, folder: str, *subfolders: str) -> None:
     """Have the executors write each row's `csv_text` as a file named after its `file_no`.
@@ -35,14 +39,15 @@ def _write_directly(files: DataFrame, folder: Path, subfolders: tuple[str, ...])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row, content in zip(batch.drop_columns("csv_text").to_pylist(), batch["csv_text"]):
                 parent = folder.joinpath(*[f"{column}={row[column]}" for column in subfolders])
                 parent.mkdir(exist_ok=True, parents=True)
                 # Readers skip hidden files.
                 draft = parent / f".{uuid.uuid4().hex}"
-                draft.write_bytes(row["csv_text"].encode())
+                draft.write_bytes(content.as_buffer())
                 draft.rename(parent / f"file_no={row['file_no']}.csv")
             yield batch.select(["file_no"])
 
     folder.mkdir(parents=True)
-    files.mapInArrow(write, "file_no bigint").write.format("noop").mode("append").save()
+    with temporary_settings(files.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES}):
+        files.mapInArrow(write, "file_no bigint").write.format("noop").mode("append").save()

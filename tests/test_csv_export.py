@@ -197,6 +197,25 @@ def test_an_archive_unpacks_to_the_same_records(spark, tmp_path, monkeypatch, mo
     assert dict(rows(line_reconciliation(spark, folder, export.files()), "file_no", "data_lines")) == data_lines
 
 
+def test_an_archive_reaches_python_a_few_files_at_a_time(spark, tmp_path, monkeypatch):
+    files = spark.range(0, 12, 1, 1).selectExpr("id AS file_no", "concat(id, repeat('é', 500000 + id)) AS csv_text")
+    map_in_arrow = type(files).mapInArrow
+
+    def small_only(batches):
+        for batch in batches:
+            if batch.nbytes > 4_000_000:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    def watched(frame, write, schema):
+        return map_in_arrow(frame, lambda batches: write(small_only(batches)), schema)
+
+    monkeypatch.setattr(type(files), "mapInArrow", watched)
+    archive.unpack(files, str(tmp_path / "csv"))
+    written = {path.name: path.read_bytes() for path in (tmp_path / "csv").iterdir()}
+    assert written == {f"file_no={n}.csv": (str(n) + "é" * (500_000 + n)).encode() for n in range(12)}
+
+
 def test_standardize_columns(spark):
     loaded = spark.createDataFrame(pa.table({"PRODUCT": ["Mortgage"], "complaint-id": [7], "Other": ["x"]}))
     assert rows(standardize_columns(loaded)) == [("7", None, None, "Mortgage", *[None] * 12)]
