@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.ml import Estimator
 
 from plaintscope.domain import CATEGORIES
 from plaintscope.queries import modelling, streams
@@ -63,3 +64,25 @@ def test_redelivered_narratives_are_labelled_once(spark, data_dir):
     labels = rows(streams.stream_classify_narratives(spark, data_dir), "update_no", "category", "predicted")
     assert [number for number, _, _ in labels] == list(range(20))
     assert all(filed == predicted for _, filed, predicted in labels)
+
+
+@pytest.mark.parametrize("query", [
+    modelling.linear_svm_predictions,
+    modelling.train_category_classifier,
+])
+def test_solvers_share_one_shuffle_of_the_examples_until_training_ends(spark, data_dir, query, monkeypatch, capsys):
+    handed = []
+
+    def explain_and_stop(_, examples):
+        handed.append(examples)
+        examples.select("label", "features").explain()
+        raise InterruptedError
+
+    monkeypatch.setattr(Estimator, "fit", explain_and_stop)
+    with pytest.raises(InterruptedError):
+        query(spark, data_dir)
+    _, *plans = capsys.readouterr().out.split("== Physical Plan ==")
+    assert len(plans) == len(handed)
+    assert not any("Exchange" in plan.partition("InMemoryRelation")[0] for plan in plans)
+    handed[0].select("label", "features").explain()
+    assert "InMemoryRelation" not in capsys.readouterr().out
