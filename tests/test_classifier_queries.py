@@ -72,6 +72,7 @@ def test_redelivered_narratives_are_labelled_once(spark, data_dir):
     modelling.score_with_saved_model,
     streams.stream_classify_narratives,
     modelling.logistic_predictions,
+    modelling.top_terms,
 ])
 def test_solvers_share_one_shuffle_of_the_examples_until_training_ends(spark, data_dir, query, monkeypatch, capsys):
     handed = []
