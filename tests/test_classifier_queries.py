@@ -1,9 +1,12 @@
 """The classifier queries from end to end, on made-up complaints in which one word gives the category away."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import Estimator
+from pyspark.sql import DataFrameWriter
 
 from plaintscope.domain import CATEGORIES
 from plaintscope.queries import modelling, streams
@@ -38,6 +41,29 @@ def data_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("planted"), **tables)
 
 
+@pytest.fixture
+def stored_rows(monkeypatch):
+    """Tells the number of rows of each Parquet table that has been written with a given column."""
+    tables = []
+
+    def noting(write):
+        def write_and_note(writer, path, **options):
+            write(writer, path, **options)
+            if parts := list(Path(path.removeprefix("file:")).rglob("*.parquet")):
+                tables.append(pq.read_table(parts))
+
+        return write_and_note
+
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, noting(getattr(DataFrameWriter, method)))
+    return lambda column: [len(table) for table in tables if column in table.column_names]
+
+
+@pytest.fixture(scope="module")
+def sample_size(spark, data_dir) -> int:
+    return modelling.balanced_training_sample(spark, data_dir).where("chosen").count()
+
+
 @pytest.mark.parametrize("query", [modelling.logistic_predictions, modelling.linear_svm_predictions])
 def test_every_text_is_labelled_and_held_out_ones_rightly(spark, data_dir, query):
     answers = rows(query(spark, data_dir), "record_no", "side", "category", "predicted")
@@ -90,3 +116,9 @@ def test_solvers_share_one_shuffle_of_the_examples_until_training_ends(spark, da
     assert not any("Exchange" in plan.partition("InMemoryRelation")[0] for plan in plans)
     handed[0].select("label", "features").explain()
     assert "InMemoryRelation" not in capsys.readouterr().out
+
+
+def test_scoring_stores_one_copy_of_the_cleaned_texts_and_the_sample(spark, data_dir, sample_size, stored_rows):
+    modelling.score_with_saved_model(spark, data_dir)
+    assert stored_rows("narrative_clean") == [len(sql_rows(data_dir, "build_narratives")), sample_size]
+    assert stored_rows("narrative") == []

@@ -7,11 +7,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from plaintscope.domain import CATEGORIES
 from plaintscope.operators import classify, metrics
 from plaintscope.operators.classify import LogisticClassifier, SupportVectorClassifier, prepare_training
 from plaintscope.operators.features import VocabularySettings, fit_vocabulary
+from plaintscope.operators.sampling import TRAIN, SplitSettings, in_balanced_sample
 from plaintscope.operators.shaping import constant_rows
 from plaintscope.plans import training
 from plaintscope.session import temporary_settings
@@ -175,3 +177,15 @@ def test_more_texts_bring_no_more_gradients_to_shuffle_until_the_tasks_are_full(
     examples = prepare_training(documents(spark, ["late fee"] * 40), []).examples
     assert (examples.rdd.getNumPartitions(), examples.count()) == (5, 40)
     assert [classify._training_tasks(texts) for texts in (400_000, 2_000_000)] == [5, 20]
+
+
+def test_the_sample_drawn_on_keys_is_that_of_the_whole_corpus(spark):
+    texts = ["XXXX", *(f"{first} {second}" for first in "abcdefgh" for second in "abcdefgh")]
+    records = [{"narrative": text, "product": CATEGORIES[n % 4]} for n, text in enumerate(texts + texts[:30])]
+    shared_or_null = F.when(F.col("record_no") % 11 > 0, F.floor(F.col("record_no") / 2))
+    narratives = narratives_of(spark, records).withColumn("record_no", shared_or_null)
+    narratives, settings = narratives.union(narratives), SplitSettings(max_train_per_class=6)
+    columns = ("record_no", "category", "narrative_clean", "mult")
+    expected = rows(training.split_corpus(narratives, settings).where(in_balanced_sample(TRAIN)), *columns)
+    assert len(expected) == 24
+    assert rows(training.training_sample(narratives, settings), *columns) == expected
