@@ -122,3 +122,9 @@ def test_scoring_stores_one_copy_of_the_cleaned_texts_and_the_sample(spark, data
     modelling.score_with_saved_model(spark, data_dir)
     assert stored_rows("narrative_clean") == [len(sql_rows(data_dir, "build_narratives")), sample_size]
     assert stored_rows("narrative") == []
+
+
+def test_the_stream_stores_only_the_sample_and_the_columns_it_reads(spark, data_dir, sample_size, stored_rows):
+    streams.stream_classify_narratives(spark, data_dir)
+    assert stored_rows("narrative_clean") == [sample_size]
+    assert stored_rows("company") == []

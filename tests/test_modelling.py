@@ -189,3 +189,13 @@ def test_the_sample_drawn_on_keys_is_that_of_the_whole_corpus(spark):
     expected = rows(training.split_corpus(narratives, settings).where(in_balanced_sample(TRAIN)), *columns)
     assert len(expected) == 24
     assert rows(training.training_sample(narratives, settings), *columns) == expected
+
+
+def test_only_the_sample_is_cleaned_a_second_time(spark, awkward_dir, capsys):
+    data, columns = Dataset(spark, awkward_dir), ("record_no", "category", "narrative_clean")
+    sample = training.training_sample(data.narratives, subset=data.subset)
+    sample.explain()
+    after_the_join, before_the_join = capsys.readouterr().out.split("LeftSemi")
+    assert "moneyamt" in after_the_join and "moneyamt" not in before_the_join
+    expected = rows(training.split_corpus(data.narratives).where(in_balanced_sample(TRAIN)), *columns)
+    assert expected and rows(sample, *columns) == expected
