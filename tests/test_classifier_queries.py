@@ -128,3 +128,8 @@ def test_the_stream_stores_only_the_sample_and_the_columns_it_reads(spark, data_
     streams.stream_classify_narratives(spark, data_dir)
     assert stored_rows("narrative_clean") == [sample_size]
     assert stored_rows("company") == []
+
+
+def test_the_top_terms_need_no_stored_text_beyond_the_sample(spark, data_dir, sample_size, stored_rows):
+    modelling.top_terms(spark, data_dir)
+    assert stored_rows("narrative_clean") == [sample_size]
