@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from plaintscope.session import temporary_settings
+from plaintscope.session import brief_listing, temporary_settings
 from plaintscope.sources.scratch import Scratch
 
 # Tasks receive this module with their closure, so executors need not have the package installed.
@@ -62,20 +62,21 @@ class CsvFiles:
     """Some CSV files, or all below a folder.
 
     What is collected and broadcast is a few numbers per file and block, as in Spark's own list of splits.
+    Unless the files are `indexed`, tasks are told only about the split ones, and `file_index` is null.
     """
 
-    def __init__(self, paths: str | list[str], csv: CsvFormat, scratch: Scratch):
+    def __init__(self, paths: str | list[str], csv: CsvFormat, scratch: Scratch, indexed: bool = True):
         self._spark, self._csv, self._scratch = scratch.spark, csv, scratch
         scan = scan_lines(self._spark, paths)
         found = [(path, file_number(path)) for path in (name.replace(":///", ":/", 1) for name in scan.inputFiles())]
-        in_order = sorted(found, key=lambda file: (file[1] is not None, file[1], file[0]))
-        self._files = {path: (index, number) for index, (path, number) in enumerate(in_order)}
+        self._files = dict(sorted(found, key=lambda file: (file[1] is not None, file[1], file[0])))
+        self._indexes = {path: index for index, path in enumerate(self._files)} if indexed else None
         self._is_split = F.col("_metadata.file_size") > csv.split_above_bytes
         self._scan = scan
 
     def listing(self) -> DataFrame:
         """The `path` and `file_no` of every file, also of those without a byte."""
-        numbers = pa.array([number for _, number in self._files.values()], pa.int64())
+        numbers = pa.array(self._files.values(), pa.int64())
         return self._spark.createDataFrame(pa.table({"path": pa.array(self._files, pa.string()), "file_no": numbers}))
 
     def headers(self) -> DataFrame:
@@ -91,24 +92,24 @@ class CsvFiles:
         """
         csv, split_headers = self._csv, self._headers(self._lines(self._is_split)).collect() if self._starts else []
         layouts = {path: _layout(header, names) for path, header in split_headers}
-        known = self._spark.sparkContext.broadcast((self._files, self._starts, layouts))
+        known = self._spark.sparkContext.broadcast((self._indexes, self._starts, layouts))
 
         def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            files, starts, layouts = known.value
+            indexes, starts, layouts = known.value
             for (path, block, is_split), lines in _blocks(batches, csv):
-                layout = layouts.get(path)
+                file, layout = _identify(path, indexes), layouts.get(path)
                 for number, text, whole in _assemble(lines, *starts.get((path, block), _FILE_START)):
                     if is_split and not whole:
-                        yield path, *files[path], number, None, None, None, block, text
+                        yield *file, number, None, None, None, block, text
                     else:
                         fields = _split_fields(text, csv)
                         layout = layout or _layout(fields, names)
-                        yield path, *files[path], number, fields, *layout, None, None
+                        yield *file, number, fields, *layout, None, None
 
         def mend(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            files, _, layouts = known.value
+            indexes, _, layouts = known.value
             for path, number, fields in _parse_fragments(batches, csv):
-                yield path, *files[path], number, fields, *layouts[path], None, None
+                yield *_identify(path, indexes), number, fields, *layouts[path], None, None
 
         kept = ["path", "record_in_file", *columns]
         stored = self._store(_map_rows(self._lines(), parse, _PARSED).select(*kept, "block", "fragment"))
@@ -178,13 +179,13 @@ class CsvFiles:
 
 def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The physical lines of the given files, or of all files below a folder, without a byte order mark."""
-    with _brief_listing(spark):
+    with brief_listing(spark):
         return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `path`, `length` and `modificationTime` of each file below a folder that has at least one byte."""
-    with _brief_listing(spark):
+    with brief_listing(spark):
         return with_path(spark.read.load(folder, "binaryFile", recursiveFileLookup=True)).drop("content")
 
 
@@ -206,6 +207,10 @@ def header_key(name: str) -> str:
     return re.sub(IGNORED_IN_HEADERS, "", name).lower()
 
 
+def _identify(path: str, indexes: dict[str, int] | None) -> tuple[str, int | None, int | None]:
+    return path, None if indexes is None else indexes[path], file_number(path)
+
+
 def _layout(header: list[str], names: Sequence[str]) -> tuple[int, list[int]]:
     keys = list(map(header_key, header))
     return len(keys), [keys.index(key) if key in keys else -1 for key in map(header_key, names)]
@@ -278,9 +283,3 @@ def _map_rows(rows: DataFrame, convert: Callable[[Iterator], Iterator[tuple]], s
             yield pa.RecordBatch.from_struct_array(pa.array(batch, row_type))
 
     return rows.mapInArrow(in_batches, schema)
-
-
-def _brief_listing(spark: SparkSession):
-    """List many subfolders in one task per core; by default Spark starts a task for each subfolder."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return temporary_settings(spark, {setting: spark.sparkContext.defaultParallelism})

@@ -40,6 +40,7 @@ class CsvExport:
         """The sound records of the accepted files: `file_no` and the wanted columns, all as text.
 
         If `numbered`, they also get a `record_no` that rises with the file number and the place in the file.
+        That needs `indexed` files.
         """
         if unknown := set(columns) - set(EXPORT_COLUMNS):
             raise ValueError(f"the export has no columns {sorted(unknown)}")

@@ -41,7 +41,7 @@ def export_ingest(
     def load(arrivals: DataFrame, batch_id: int) -> None:
         paths = _files_of_batch(spark, checkpoint_folder(folder, _QUERY), batch_id)
         with Scratch(arrivals.sparkSession, "ingest") as scratch:
-            export = CsvExport(CsvFiles(paths, csv, scratch))
+            export = CsvExport(CsvFiles(paths, csv, scratch, indexed=False))
             run_together(
                 spark,
                 lambda: subset.append(select_categories(export.records(), rules), batch_id),

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import pickle
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from plaintscope.sources.keyed_table import KeyedTable
 from plaintscope.sources.tables import StoredTable
 from plaintscope.streaming import complaints, updates
 from plaintscope.streaming.export import export_ingest, read_ingested
-from plaintscope.streaming.job import parquet_stream
+from plaintscope.streaming.job import StreamJob, parquet_stream
 from tests.helpers import complaint_table, rows, update_table
 
 
@@ -137,6 +138,30 @@ def test_each_csv_file_is_loaded_once(spark, landing, crash, split_above):
     assert rows(quarantine, "file_no", "reason") == [(1, TOO_MANY_FIELDS), (3, NO_PRODUCT_COLUMN)]
 
 
+def test_more_csv_files_give_the_python_workers_no_more_to_hold(spark, landing, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    job = export_ingest(spark, str(landing.folder), landing.output)
+    for delivery in (range(2), range(2, 50)):
+        for number in delivery:
+            (landing.folder / f"export {number}.csv").write_text("Product\nMortgage\n")
+        job.catch_up()
+    few, many = (len(pickle.dumps(value)) for value in sent)
+    assert many == few
+    assert rows(job.result(), "file_no") == rows(spark.range(50))
+
+
+def test_a_backlog_is_listed_in_one_task_per_core(spark, landing, monkeypatch):
+    started, start = [], StreamJob.start
+    monkeypatch.setattr(StreamJob, "start", lambda job, **trigger: started.extend(start(job, **trigger)) or started)
+    for number in range(50):
+        (landing.folder / f"export {number}.csv").write_text("Product\nMortgage\n")
+    export_ingest(spark, str(landing.folder), landing.output).catch_up()
+    tracker = spark.sparkContext.statusTracker()
+    (listing,) = tracker.getJobInfo(min(tracker.getJobIdsForGroup(started[0].runId))).stageIds
+    assert tracker.getStageInfo(listing).numTasks == spark.sparkContext.defaultParallelism
+
+
 def test_streamed_labels_equal_those_of_the_model(spark, landing, tmp_path, crash):
     texts = spark.createDataFrame(pa.table({
         "record_no": range(12),
